@@ -74,25 +74,37 @@ def _matchable(word: Column) -> Column:
     return F.when(F.length(word) > 0, word)
 
 
+def _fold_hits(hits: Column, first: Column, second: Column) -> Column:
+    """Minimum distance over (pos, w) hits in position order; -1 when a word is missing."""
+    init = F.struct(F.lit(None).cast("int").alias("a"), F.lit(None).cast("int").alias("b"),
+                    F.lit(None).cast("int").alias("best"))
+
+    def step(acc, h):
+        a = F.when(h["w"] == first, h["pos"]).otherwise(acc["a"])
+        b = F.when(h["w"] == second, h["pos"]).otherwise(acc["b"])
+        return F.struct(a.alias("a"), b.alias("b"), F.least(acc["best"], F.abs(a - b)).alias("best"))
+
+    return F.coalesce(F.aggregate(hits, init, step)["best"], F.lit(-1))
+
+
 def _pair_distances_inline(lists: DataFrame, pairs: DataFrame, id_col: str, words_col: str) -> DataFrame:
-    pair_struct = F.struct(
-        F.col("pair_id"),
-        _matchable(F.col("first_word")).alias("first_word"),
-        _matchable(F.col("second_word")).alias("second_word"),
-    )
+    first = _matchable(F.col("first_word"))
+    second = _matchable(F.col("second_word"))
+    pair_struct = F.struct(F.col("pair_id"), first.alias("first_word"), second.alias("second_word"))
     all_pairs = pairs.select(F.sort_array(F.collect_list(pair_struct))).scalar()
-    # The constant pair array is materialized as a column first: a subquery
-    # cannot be referenced from inside a lambda.
-    with_pairs = lists.select(F.col(id_col), F.col(words_col), all_pairs.alias("_pairs"))
-    per_list = with_pairs.select(
-        F.col(id_col),
-        F.transform(F.col("_pairs"), lambda p: F.struct(
-            p["pair_id"].alias("pair_id"),
-            min_distance_expr(F.col(words_col), p["first_word"], p["second_word"]).alias("d"),
-        )).alias("r"),
-    )
-    return per_list.select(F.col(id_col), F.inline("r")).select(
-        F.col(id_col), F.col("pair_id").cast("int"), F.col("d").cast("int").alias("min_distance"))
+    pair_words = pairs.select(F.array_distinct(F.flatten(F.collect_list(F.array(first, second))))).scalar()
+    # Constants from the pair table are materialized as columns first: a
+    # subquery cannot be referenced from inside a lambda.
+    consts = lists.select(F.col(id_col), F.col(words_col), pair_words.alias("_pw"))
+    # One pass over each list keeps only the positions holding some pair word.
+    hits = F.filter(F.transform(F.col(words_col), lambda w, i: F.struct(i.alias("pos"), w.alias("w"))),
+                    lambda h: F.array_contains(F.col("_pw"), h["w"]))
+    with_hits = consts.select(F.col(id_col), hits.alias("_hits"))
+    # Generating one row per pair keeps the short hit array computed once per list.
+    per_pair = with_hits.select(F.col(id_col), F.col("_hits"), F.inline(all_pairs))
+    return per_pair.select(
+        F.col(id_col), F.col("pair_id").cast("int"),
+        _fold_hits(F.col("_hits"), F.col("first_word"), F.col("second_word")).cast("int").alias("min_distance"))
 
 
 def word_pair_distances(lists: DataFrame, pairs: DataFrame, id_col: str = "list_id",

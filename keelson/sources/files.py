@@ -25,7 +25,13 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+# On read, an unquoted empty field yields the parser's null marker and a
+# quoted empty field ("") yields the empty string. Spark turns a field equal
+# to the null marker into null, so the marker must differ from the empty
+# string: a NUL character, which the writer never produces for an empty field.
+CSV_READ_NULL_MARKER = "\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": "",
+                    "nullValue": CSV_READ_NULL_MARKER}
 
 
 def parquet_write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
