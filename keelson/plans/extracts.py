@@ -7,10 +7,13 @@ landed files gets.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import catalog as C
+from keelson.operators import incremental as INC
 from keelson.plans import AS_OF
 from keelson.session import new_run_folder
 from keelson.sources import files as FS
@@ -83,3 +86,15 @@ def extract_reconciliation(spark: SparkSession, folder: str, out: str | None = N
     out = out or new_run_folder(spark, "reconcile")
     FS.parquet_write(cat, out)
     return C.reconcile(cat, FS.parquet_read(spark, out))
+
+
+def incremental_catalog_extract(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
+    """Land the catalog incrementally by ``last_analyzed``: a run as of one month before ``AS_OF``,
+    then a run up to the newest statistics; return the rows of all committed runs."""
+    cat = read_table(spark, folder, "catalog_tables")
+    landing = landing or new_run_folder(spark, "incremental-catalog")
+    first_cut = dt.datetime.combine(AS_OF, dt.time(), dt.timezone.utc) - dt.timedelta(days=30)
+    if INC.last_high_mark(spark, landing) is None:
+        INC.extract_increment(spark, cat, landing, "last_analyzed", high_mark=first_cut)
+    INC.extract_increment(spark, cat, landing, "last_analyzed")
+    return INC.landed_rows(spark, landing).select(*cat.columns)

@@ -92,7 +92,7 @@ def spark_rows(df) -> list:
 
 
 def duck_rows(con, sql: str) -> list:
-    tbl = con.execute(sql).to_arrow_table()
+    tbl = con.sql(sql).to_arrow_table()
     rows = []
     for r in tbl.to_pylist():
         rows.append(tuple(r.values()))

@@ -138,3 +138,14 @@ def test_inventory_merge_is_idempotent_and_resumes(spark, sf0001, scratch_dir):
     want = snapshot_current_state(snaps).select(*SNAPSHOT_STATE_COLUMNS)
     assert norm_rows(final.collect()) == norm_rows(want.collect())
     assert norm_rows(again.collect()) == norm_rows(read_inventory(spark, store).collect())
+
+
+def test_incremental_extract_survives_an_interrupted_run(spark, sf0001, scratch_dir):
+    from keelson.operators import incremental as INC
+    cat = spark.read.parquet(os.path.join(sf0001, "catalog_tables.parquet"))
+    landing = os.path.join(scratch_dir, "landing")
+    INC.extract_increment(spark, cat, landing, "last_analyzed", high_mark=dt.datetime(2026, 6, 1, tzinfo=UTC))
+    INC.extract_increment(spark, cat, landing, "last_analyzed", commit=False)  # stopped before its commit
+    INC.extract_increment(spark, cat, landing, "last_analyzed")
+    INC.extract_increment(spark, cat, landing, "last_analyzed")  # nothing new
+    assert multiset_difference(cat, INC.landed_rows(spark, landing).select(*cat.columns)).count() == 0
