@@ -181,11 +181,13 @@ def _purge_candidates(instances: DataFrame, snapshots: DataFrame, as_of: dt.date
     cur = cur.where(F.col("region").isin(*BACKUP_REGIONS))
     inst = named_instances(instances, as_of, instance_cols).select(
         "instance_id", F.col("instance_name").alias("i_name"), *instance_cols)
-    db = cur.where((F.col("kind") == "db") & (F.col("snapshot_type") == "manual")).select(
-        "snapshot_id", "kind", "region", "created_at", F.col("instance_name").alias("owner"))
-    vol = cur.where(F.col("kind") == "volume").select(
-        "snapshot_id", "kind", "region", "created_at", F.explode(marker_prefixes(F.col("name"))).alias("owner"))
-    snaps = db.unionByName(vol)
+    # One pass over current snapshots: each row lists the server names it can
+    # belong to (its instance for manual database snapshots, every name
+    # prefix before '-save-' for volume snapshots), then one equi-join.
+    owners = (F.when((F.col("kind") == "db") & (F.col("snapshot_type") == "manual"), F.array(F.col("instance_name")))
+              .when(F.col("kind") == "volume", marker_prefixes(F.col("name")))
+              .otherwise(F.array().cast("array<string>")))
+    snaps = cur.select("snapshot_id", "kind", "region", "created_at", F.explode(owners).alias("owner"))
     return snaps.join(inst, snaps.owner == inst.i_name).select(
         "instance_id", "snapshot_id", "kind", "region", "created_at", *instance_cols)
 
@@ -406,16 +408,20 @@ def snapshot_age_quantiles(current: DataFrame, as_of: dt.date | str, accuracy: i
 
 
 def orphan_snapshots(current: DataFrame, db_instances: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Current snapshots whose database or source volume is not in the inventory."""
-    dbs = db_instances.select(F.col("db_instance_id").alias("k")).distinct()
-    vols = volumes.select(F.col("volume_id").alias("k")).distinct()
-    db = current.where(F.col("kind") == "db")
-    no_db = db.join(dbs, db.instance_name == dbs.k, "left_anti").select(
-        "snapshot_id", "kind", "region", F.lit("no_database").alias("reason"))
-    vol = current.where((F.col("kind") == "volume") & F.col("volume_id").isNotNull())
-    no_vol = vol.join(vols, vol.volume_id == vols.k, "left_anti").select(
-        "snapshot_id", "kind", "region", F.lit("no_volume").alias("reason"))
-    return no_db.unionByName(no_vol)
+    """Current snapshots whose database or source volume is not in the inventory.
+
+    Both inventories become one distinct (kind, key) table, so the snapshots
+    are anti-joined once.
+    """
+    known = (db_instances.select(F.lit("db").alias("k_kind"), F.col("db_instance_id").alias("k"))
+             .unionByName(volumes.select(F.lit("volume").alias("k_kind"), F.col("volume_id").alias("k")))
+             .distinct())
+    key = F.when(F.col("kind") == "db", F.col("instance_name")).when(F.col("kind") == "volume", F.col("volume_id"))
+    snaps = (current.where((F.col("kind") == "db") | ((F.col("kind") == "volume") & F.col("volume_id").isNotNull()))
+             .select("snapshot_id", "kind", "region", key.alias("key")))
+    orphans = snaps.join(known, (known.k_kind == snaps.kind) & (known.k == snaps.key), "left_anti")
+    return orphans.select("snapshot_id", "kind", "region",
+                          F.when(F.col("kind") == "db", "no_database").otherwise("no_volume").alias("reason"))
 
 
 # ---------------------------------------------------------------- tagging

@@ -149,3 +149,20 @@ def test_incremental_extract_survives_an_interrupted_run(spark, sf0001, scratch_
     INC.extract_increment(spark, cat, landing, "last_analyzed")
     INC.extract_increment(spark, cat, landing, "last_analyzed")  # nothing new
     assert multiset_difference(cat, INC.landed_rows(spark, landing).select(*cat.columns)).count() == 0
+
+
+def test_readiness_and_freshness_streams_equal_batch_rules(spark, sf001, scratch_dir):
+    from keelson.operators.polling import resource_readiness
+    from keelson.operators.snapshots import snapshot_owner
+    from keelson.plans import streams
+    got = streams.readiness_stream(spark, sf001, out=os.path.join(scratch_dir, "r"))
+    want = resource_readiness(spark.read.parquet(os.path.join(sf001, "status_log.parquet")))
+    assert norm_rows(got.select(*want.columns).collect()) == norm_rows(want.collect())
+
+    snaps = spark.read.parquet(os.path.join(sf001, "snapshots.parquet"))
+    fresh = streams.backup_freshness_stream(spark, sf001, out=os.path.join(scratch_dir, "f"))
+    owned = snaps.select(snapshot_owner(F.col("kind"), F.col("instance_name"), F.col("name")).alias("owner_name"),
+                         "snapshot_id", "created_at").where(F.col("owner_name").isNotNull())
+    batch = owned.groupBy("owner_name").agg(F.max("created_at").alias("latest_created"),
+                                            F.countDistinct("snapshot_id").alias("n_snapshots"))
+    assert norm_rows(fresh.select(*batch.columns).collect()) == norm_rows(batch.collect())
