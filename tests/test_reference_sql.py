@@ -1,11 +1,14 @@
-"""Each job with a reference SQL statement returns exactly the statement's rows at sf0.01."""
+"""Each job with a reference SQL statement returns exactly the statement's rows, at sf0.01 and on
+the small copy of the tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
 import pytest
 
+import os
+
 from keelson.plans import backups, extracts, fleet, images, reference_sql, reference_sql_names, streams, words
-from tests.conftest import duck, duck_rows, norm_rows, spark_rows
+from tests.conftest import data_root, duck, duck_rows, norm_rows, spark_rows
 
 MODULES = [words, backups, fleet, images, extracts, streams]
 
@@ -17,10 +20,12 @@ def job(name: str):
     raise KeyError(name)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, sf001, name):
-    got = norm_rows(spark_rows(job(name)(spark, sf001)))
-    want = norm_rows(duck_rows(duck(sf001), reference_sql(name)))
+def test_matches_reference_sql(spark, tables, name):
+    folder = os.path.join(data_root(), tables)
+    got = norm_rows(spark_rows(job(name)(spark, folder)))
+    want = norm_rows(duck_rows(duck(folder), reference_sql(name)))
     assert len(got) == len(want), f"{name}: {len(got)} rows, reference {len(want)}"
     if got != want:
         missing = [r for r in want if r not in set(got)][:3]
