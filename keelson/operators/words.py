@@ -158,22 +158,22 @@ def word_positions_index(lists: DataFrame, id_col: str = "list_id", words_col: s
 def word_cooccurrence(lists: DataFrame, k: int = 3, words_col: str = "words") -> DataFrame:
     """Count position pairs within ``k`` of each other, per ordered word pair a < b.
 
-    Each row emits, for every offset 1..k, the pairs (words[i], words[i+d])
-    with distinct non-null words, ordered; then one aggregation counts them.
-    Work is O(length * k) per row, never all pairs of a list.
+    For each offset d in 1..k a list is zipped with itself shifted by d
+    (two slices), giving every position pair at that distance without a
+    lambda, so the work stays in generated code. Pairs of distinct non-null
+    words are ordered and counted with map-side partial aggregation. Work is
+    O(length * k) per list, never all pairs of a list.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     w = F.col(words_col)
     n = F.size(w)
-
-    def pairs_at(d: int) -> Column:
-        idx = F.when(n > d, F.sequence(F.lit(0), n - 1 - d)).otherwise(F.array().cast("array<int>"))
-        both = F.transform(idx, lambda i: F.struct(F.get(w, i).alias("x"), F.get(w, i + d).alias("y")))
-        kept = F.filter(both, lambda s: s["x"].isNotNull() & s["y"].isNotNull() & (s["x"] != s["y"]))
-        return F.transform(kept, lambda s: F.struct(F.least(s["x"], s["y"]).alias("word_a"),
-                                                    F.greatest(s["x"], s["y"]).alias("word_b")))
-
-    emitted = F.concat(*[pairs_at(d) for d in range(1, k + 1)]) if k >= 1 else F.array()
-    return (lists.where(w.isNotNull()).select(F.inline(emitted))
+    shifted = [F.arrays_zip(F.slice(w, 1, F.greatest(n - d, F.lit(0))).alias("x"),
+                            F.slice(w, d + 1, F.greatest(n - d, F.lit(0))).alias("y"))
+               for d in range(1, k + 1)]
+    pairs = (lists.where(w.isNotNull() & (n > 1)).select(F.inline(F.concat(*shifted)))
+             .where(F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("x") != F.col("y"))))
+    return (pairs.select(F.least("x", "y").alias("word_a"), F.greatest("x", "y").alias("word_b"))
             .groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n")))
 
 
