@@ -190,7 +190,7 @@ def top_words(lists: DataFrame, k: int = 50, words_col: str = "words") -> DataFr
     """The ``k`` most frequent non-null words with their counts.
 
     Counts are aggregated with map-side combine, and the top ``k`` are taken
-    with a distributed take-ordered, so no task or the driver sees all words.
+    with a distributed take-ordered, so no single task and not Spark's driver sees all words.
     """
     counts = (lists.select(F.explode(words_col).alias("word"))
               .where(F.col("word").isNotNull())
