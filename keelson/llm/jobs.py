@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from keelson.llm.exact_dedup import exact_duplicates
 from keelson.llm.mixing import mix_sources
 from keelson.llm.packing import pack_documents
+from keelson.llm.passage_dedup import remove_repeated_passages
+from keelson.llm.quality_model import score_quality
 from keelson.llm.quality_rules import apply_quality_rules
 from keelson.llm.sharding import shard_documents
+from keelson.llm.shingle_join import similar_documents
+from keelson.llm.suffix_dedup import remove_repeated_strings
 from keelson.sources.tables import Tables
 
 N_SHARDS = 24
@@ -24,6 +28,31 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return similar_documents(Tables(spark, folder).documents)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages of 50 words that an earlier one has."""
+    return remove_repeated_passages(Tables(spark, folder).documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without strings of 100 bytes that start earlier too."""
+    return remove_repeated_strings(Tables(spark, folder).documents).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is good, learned from two thirds of the labels."""
+    t = Tables(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scores = score_quality(t.documents, t.labels.where(~held_out), metadata_cols=("n_chars",))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Structure counts of every document, and whether the quality rules keep it."""
     t = Tables(spark, folder)
