@@ -5,26 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.session import cut_lineage
+from keelson.session import new_run_folder
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that its size is known to later joins."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every node of ``links`` (a, b): the smallest id that links reach.
 
-    Each round a node takes the smallest label among its neighbours and then the label of the node
-    that its label names, which halves the remaining distance. Nodes with very many links are joined
-    from checkpointed tables, so adaptive execution can split them.
+    Each round a node takes the smallest label among its neighbours and passes it to the node that its
+    own label names; then it takes that node's label. So whole groups merge in a round, and long chains
+    take few. Both inputs of every join are stored
+    tables, so adaptive execution can split nodes with very many links.
     """
+    folder = new_run_folder(links.sparkSession, "components")
     links = links.where("a <> b")
-    edges = cut_lineage(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = cut_lineage(edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near"))
-                         .select("id", F.least("id", "near").alias("component")))
+    edges = _stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
+                    f"{folder}/edges")
+    labels = _stored(edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near"))
+                     .select("id", F.least("id", "near").alias("component")), f"{folder}/0")
+    rounds = 0
     while True:
+        rounds += 1
         of = labels.select(F.col("id").alias("b"), "component")
         near = edges.join(of, "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        hooked = labels.join(near, "id").select("id", F.col("component").alias("was"), F.least("component", "near").alias("label"))
+        heard = labels.join(near, "id")
+        none = F.lit(None).cast("long")
+        offers = heard.select("id", F.col("component").alias("was"), F.least("component", "near").alias("label")).unionByName(
+            heard.select(F.col("component").alias("id"), none.alias("was"), F.col("near").alias("label")))
+        hooked = offers.groupBy("id").agg(F.max("was").alias("was"), F.min("label").alias("label"))
         named = labels.select(F.col("id").alias("label"), F.col("component").alias("beyond"))
-        moved = cut_lineage(hooked.join(named, "label").select("id", "was", F.least("label", "beyond").alias("component")))
+        moved = _stored(hooked.join(named, "label").select("id", "was", F.least("label", "beyond").alias("component")),
+                        f"{folder}/{rounds}")
         labels = moved.select("id", "component")
         if moved.where("component <> was").isEmpty():
             return labels

@@ -36,7 +36,7 @@ def _numbered(distinct: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _block_names(blocks: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """occurrences (row, n, pos, hash) with the name of each block; blocks (row, pos, hash, block)."""
+    """occurrences (row, text_sha256, n, pos, hash) with the name of each block; blocks (text_sha256, pos, hash, block)."""
     distinct = blocks.select("hash", "block").distinct()
     names = cut_lineage(_numbered(distinct, ["hash", "block"]).select("hash", "name"))
     clashing = cut_lineage(names.groupBy("hash").count().where("count > 1").select("hash"))
@@ -47,9 +47,9 @@ def _block_names(blocks: DataFrame, occurrences: DataFrame) -> DataFrame:
     unclear = blocks.join(clashing, "hash", "left_semi")
     by_content = cut_lineage(_numbered(unclear.select("block").distinct(), ["block"])
                              .select("block", (-1 - F.col("name")).alias("name")))
-    exact = unclear.join(by_content, "block").select("row", "pos", "name")
+    exact = unclear.join(by_content, "block").select("text_sha256", "pos", "name").distinct()
     clear = named.join(clashing, "hash", "left_anti").select("row", "n", "pos", "name")
-    rest = occurrences.join(clashing, "hash", "left_semi").join(exact, ["row", "pos"])
+    rest = occurrences.join(clashing, "hash", "left_semi").join(exact, ["text_sha256", "pos"])
     return clear.unionByName(rest.select("row", "n", "pos", "name"))
 
 
@@ -68,8 +68,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = cut_lineage(blocks.select("id", "row", F.sha2("text", 256).alias("text_sha256"),
                                      F.transform("blocks", lambda b: block_hash(b)).alias("hashes")))
 
-    placed = blocks.select("row", F.posexplode("blocks").alias("pos", "block"))
-    occurrences = rows.select("row", F.size("hashes").alias("n"), F.posexplode("hashes").alias("pos", "hash"))
+    placed = blocks.select(F.sha2("text", 256).alias("text_sha256"), F.posexplode("blocks").alias("pos", "block"))
+    occurrences = rows.select("row", "text_sha256", F.size("hashes").alias("n"), F.posexplode("hashes").alias("pos", "hash"))
     state = cut_lineage(_block_names(placed.withColumn("hash", block_hash(F.col("block"))), occurrences))
     done = [state.where("n = 1").select("row", F.lit(0).alias("level"), "name")]
     level, open_ = 0, state.where("n > 1")

@@ -6,8 +6,8 @@
    that only one document has before anything is shuffled.
 2. Clusters. Documents that agree in a part form clusters; linked documents are always in one cluster.
 3. Signature trees. The texts of a cluster meet in one task, where a dual tree traversal compares
-   exact shingle sets. A large cluster is split into chunks that share some common members; documents
-   that are then still apart from the cluster's main group are compared with every chunk.
+   exact shingle sets. A large cluster is split into chunks that share some common members. Of its
+   documents, those that agree in a part and are still in different groups then meet once more.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.arrays import Texts, mix, owners, range_hashes, slices
@@ -108,8 +109,9 @@ def _settle(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         pa.array(np.concatenate([ids[new], pairs[:, 1]]), mask=np.repeat([True, False], [n, m]))], names=["key", "id", "with"])
 
 
-def clusters(source: DataFrame, n: int, percent: int) -> DataFrame:
-    """(id, component) of the documents of ``source`` (id, text) that agree in a part with another one."""
+def clusters(source: DataFrame, n: int, percent: int) -> tuple[DataFrame, Broadcast]:
+    """(id, component) of the documents of ``source`` (id, text) that agree in a part with another one,
+    and the sketch of the parts' keys."""
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in slices(batches, "text"):
             yield part_keys(*shingle_sets(Texts(batch.column("text")), n), percent)[0]
@@ -133,7 +135,36 @@ def clusters(source: DataFrame, n: int, percent: int) -> DataFrame:
     rows = source.mapInArrow(meet, "key long, id long, with long")
     smallest = F.min(F.when(F.col("with").isNull(), F.col("id"))).over(Window.partitionBy("key"))
     met = rows.withColumn("b", F.coalesce("with", smallest))
-    return connected_components(met.select(F.col("id").alias("a"), "b"))
+    return connected_components(met.select(F.col("id").alias("a"), "b")), sketch
+
+
+def _texts_of(source: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``source`` with an id in ``ids``, and a few others, found without a shuffle by a sketch."""
+    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield np.repeat(batch.column("id").to_numpy().view(np.uint64), 2)
+
+    sketch = source.sparkSession.sparkContext.broadcast(count_keys(ids.select("id"), twice))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(maybe_repeated(sketch.value, batch.column("id").to_numpy().view(np.uint64))))
+
+    return source.where("id is not null").mapInArrow(wanted, "id long, text string")
+
+
+def _keys_of(source: DataFrame, ids: DataFrame, sketch: Broadcast, n: int, percent: int) -> DataFrame:
+    """(id, key, bytes) of the parts that documents in ``ids`` may share with others."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            texts = Texts(batch.column("text"))
+            found, sets = part_keys(*shingle_sets(texts, n), percent)
+            again = maybe_repeated(sketch.value, found)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id").take(pa.array(sets[again])), pa.array(found[again].view(np.int64)),
+                pa.array(np.diff(texts.bounds)[sets[again]])], names=["id", "key", "bytes"])
+
+    return _texts_of(source, ids).mapInArrow(keys, "id long, key long, bytes long")
 
 
 def _linked(rows: DataFrame, n: int, percent: int) -> DataFrame:
@@ -163,31 +194,41 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     are documents without words. Repeated rows get the same result.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    near = clusters(source.where("id is not null"), shingle_words, percent).withColumnRenamed("component", "cluster")
-    members = cut_lineage(source.join(near, "id").withColumn("label", F.col("id")))
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("docs"), F.sum(F.octet_length("text")).alias("bytes"))
-    chunks = F.ceil(F.greatest(F.col("docs") / CHUNK_DOCS, F.col("bytes") / CHUNK_BYTES)).cast("int")
-    sizes = cut_lineage(sizes.select("cluster", "docs", chunks.alias("chunks")))
+    near, sketch = clusters(source.where("id is not null"), shingle_words, percent)
+    near = near.withColumnRenamed("component", "cluster")
+    members = cut_lineage(source.select("id", F.octet_length("text").alias("bytes")).join(near, "id").dropDuplicates(["id"]))
+    chunks = F.ceil(F.greatest(F.count("*") / CHUNK_DOCS, F.sum("bytes") / CHUNK_BYTES)).cast("int")
+    sizes = cut_lineage(members.groupBy("cluster").agg(F.count("*").alias("docs"), chunks.alias("chunks")))
 
-    def dealt(rows: DataFrame, everywhere) -> DataFrame:
+    def dealt(rows: DataFrame, everywhere: Column) -> DataFrame:
         """Rows with a chunk each; those that ``everywhere`` holds for go to all chunks of their cluster."""
         own = F.array(F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
-        return rows.withColumn("chunk", F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(own)))
+        return cut_lineage(rows.select("id", "label", "cluster", F.explode(
+            F.when(everywhere, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(own)).alias("chunk")))
 
     shared = F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("docs") / SHARED_DOCS)) == 0
-    links = cut_lineage(_linked(dealt(members.join(sizes, "cluster"), shared), shingle_words, percent))
+    placed = dealt(members.withColumn("label", F.col("id")).join(sizes, "cluster"), shared)
+    links = cut_lineage(_linked(_texts_of(source, placed).join(placed, "id"), shingle_words, percent))
     groups = connected_components(links)
 
     large = sizes.where("chunks > 1")
     if not large.isEmpty():
-        apart = members.drop("label").join(large, "cluster").join(groups, "id", "left").withColumn(
-            "label", F.coalesce("component", "id")).drop("component")
-        apart = cut_lineage(apart)
-        counts = apart.groupBy("cluster", "label").count()
-        main = cut_lineage(counts.groupBy("cluster").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("groups")))
-        rest = dealt(apart.join(main.where("groups > 1"), "cluster"), F.col("label") != F.col("main"))
-        links = links.unionByName(_linked(rest, shingle_words, percent))
-        groups = connected_components(links)
+        # Whoever is linked shares a part: only parts whose documents are in different groups are left.
+        known = cut_lineage(members.join(large, "cluster").join(groups, "id", "left").select(
+            "id", F.coalesce("component", "id").alias("label")))
+        parts = cut_lineage(_keys_of(source, known, sketch, shingle_words, percent).withColumnRenamed("key", "cluster")
+                            .dropDuplicates(["id", "cluster"]).join(known, "id"))
+        mixed = parts.groupBy("cluster").agg(
+            F.min("label").alias("main"), F.max("label").alias("other"), chunks.alias("chunks"), F.count("*").alias("docs"),
+            F.bit_xor(F.xxhash64("id")).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("check")).where("main <> other")
+        # Similar documents agree in many parts: those that meet in several parts meet once.
+        mixed = cut_lineage(mixed.groupBy("docs", "who", "check").agg(
+            F.min("cluster").alias("cluster"), F.first("main").alias("main"), F.first("chunks").alias("chunks"))
+            .select("cluster", "main", "chunks"))
+        placed = dealt(parts.join(mixed, "cluster"), F.col("label") != F.col("main"))
+        if not placed.isEmpty():
+            links = links.unionByName(_linked(_texts_of(source, placed).join(placed, "id"), shingle_words, percent))
+            groups = connected_components(links)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

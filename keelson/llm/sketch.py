@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -38,16 +37,6 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), dtype=np.uint8)
 
 
-def _add(group: pd.DataFrame) -> tuple[bytes, bytes]:
-    once = np.zeros(1 << SEGMENT_BITS - 3, dtype=np.uint8)
-    again = once.copy()
-    for one, more in zip(group["once"], group["again"]):
-        one = _unpack(one)
-        again |= _unpack(more) | (once & one)
-        once |= one
-    return zlib.compress(once.tobytes(), 1), zlib.compress(again.tobytes(), 1)
-
-
 def maybe_repeated(again: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Flags of the keys that the merged sketch may have seen more than once."""
     out = np.ones(len(keys), dtype=bool)
@@ -65,7 +54,6 @@ def count_keys(source: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]],
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = list(keys_of(batches))
         keys = np.concatenate(found) if found else np.zeros(0, np.uint64)
-        task = int(keys[0] % np.uint64(256)) if len(keys) else 0
         for row in range(ROWS if len(keys) else 0):
             at, n = np.unique(cells(keys, row), return_counts=True)
             bounds = np.searchsorted(at, np.arange((1 << CELL_BITS - SEGMENT_BITS) + 1) << SEGMENT_BITS)
@@ -74,20 +62,26 @@ def count_keys(source: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]],
                 offsets = at[own] & ((1 << SEGMENT_BITS) - 1)
                 yield pa.RecordBatch.from_pydict({
                     "row": pa.array([row], pa.int32()), "segment": pa.array([segment], pa.int32()),
-                    "task": pa.array([task], pa.int32()), "once": pa.array([_pack(offsets)], pa.binary()),
+                    "once": pa.array([_pack(offsets)], pa.binary()),
                     "again": pa.array([_pack(offsets[n[own] > 1])], pa.binary())})
 
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        once, again = _add(group)
-        return group.iloc[:1].assign(once=once, again=again)
-
-    schema = "row int, segment int, task int, once binary, again binary"
-    partials = source.mapInArrow(partial, schema)
-    # In two steps, so that no task gets the partial sketches of all others.
-    merged = partials.groupBy("row", "segment", "task").applyInPandas(merge, schema).groupBy(
-        "row", "segment").applyInPandas(merge, schema).select("row", "segment", "again")
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[tuple[int, int], list[np.ndarray]] = {}
+        for batch in batches:
+            for row, segment, once, again in zip(*(c.to_pylist() for c in batch.columns)):
+                have = merged.setdefault((row, segment), [np.zeros(1 << SEGMENT_BITS - 3, np.uint8) for _ in range(2)])
+                once = _unpack(once)
+                have[1] |= _unpack(again) | (have[0] & once)
+                have[0] |= once
+        for (row, segment), (_, again) in merged.items():
+            yield pa.RecordBatch.from_pydict({"row": pa.array([row], pa.int32()), "segment": pa.array([segment], pa.int32()),
+                                              "again": pa.array([zlib.compress(again.tobytes(), 1)], pa.binary())})
+
+    # Partial sketches are added up as they arrive, so their number doesn't matter.
+    partials = source.mapInArrow(partial, "row int, segment int, once binary, again binary")
+    merged = partials.repartition("row", "segment").mapInArrow(merge, "row int, segment int, again binary")
     flags = np.zeros((ROWS, 1 << CELL_BITS - 3), dtype=np.uint8)
     width = 1 << SEGMENT_BITS - 3
-    for r in merged.toLocalIterator():  # a fixed number of rows, whatever the input
+    for r in merged.collect():  # a fixed number of rows, whatever the input
         flags[r["row"], r["segment"] * width:(r["segment"] + 1) * width] = _unpack(r["again"])
     return flags
