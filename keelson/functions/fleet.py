@@ -37,16 +37,10 @@ def daily_name(instance_name: Column, day: dt.date) -> Column:
 
 def owner_of_dated_name(name: Column) -> Column:
     """The server of a name shaped ``<server>-save-<8 digits>``; null otherwise."""
-    pattern = r"(?s)^(.*)-save-([0-9]{8})$"
+    pattern = r"(?s)^(.*)-save-([0-9]{8})\z"
     return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, 1))
 
 
-def date_of_dated_name(name: Column) -> Column:
-    """The 8-digit date text of a name shaped ``<server>-save-<8 digits>``."""
-    pattern = r"(?s)^(.*)-save-([0-9]{8})$"
-    return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, 2))
-
-
 def owner_before_last_marker(name: Column) -> Column:
     """Text before the last ``-save-`` of a name; null when the marker is absent."""
     return F.when(name.contains(SAVE_MARKER), F.regexp_extract(name, r"(?s)^(.*)-save-", 1))
@@ -59,10 +53,12 @@ def marker_prefixes(name: Column) -> Column:
     these, so a literal prefix match becomes an equi-join on this array's
     elements. Names usually hold the marker once, so the array is short.
     """
-    parts = F.split(name, SAVE_MARKER, -1)
+    # The last '-' may begin the next marker, as in 'a-save-save-20261201'.
+    marker = SAVE_MARKER[:-1]
+    parts = F.split(name, f"{marker}(?=-)", -1)
     n = F.size(parts)
     prefixes = F.transform(F.sequence(F.lit(1), n - 1),
-                           lambda k: F.array_join(F.slice(parts, 1, k), SAVE_MARKER))
+                           lambda k: F.array_join(F.slice(parts, 1, k), marker))
     return F.when(name.isNotNull() & (n > 1), prefixes).otherwise(F.array().cast("array<string>"))
 
 

@@ -1,13 +1,9 @@
-"""Incremental extract of a table by a change timestamp, safe to interrupt and resume.
-
-Each run lands the rows whose timestamp lies after the last committed run's
-high mark and at or before its own high mark, into ``<landing>/data/run=<id>``,
-and only then commits by writing its log row to ``<landing>/log/run=<id>``.
-Readers see the data of committed runs only, so a run that stops before its
-commit leaves nothing visible, and the next run covers the same range again:
-no row is lost and none is landed twice. The first run also lands rows with
-no timestamp. A row whose timestamp moves forward (a table analyzed again)
-is landed again as its new version.
+"""Incremental extract of a table by its keys and a change timestamp, safe to interrupt and resume.
+
+Each run lands the rows whose keys and timestamp no committed run has landed yet, into
+``<landing>/data/run=<id>``, and only then commits by writing its log row to ``<landing>/log/run=<id>``.
+Readers see committed runs only. Rows without a timestamp and rows that arrive late are therefore landed
+once, like all others, and a row whose timestamp moves on is landed again as its new version.
 """
 
 from __future__ import annotations
@@ -27,26 +23,20 @@ def committed_runs(spark: SparkSession, landing: str) -> DataFrame | None:
         return None
 
 
-def last_high_mark(spark: SparkSession, landing: str):
-    log = committed_runs(spark, landing)
-    return None if log is None else log.agg(F.max("high_mark")).first()[0]
-
-
-def extract_increment(spark: SparkSession, source: DataFrame, landing: str, ts_col: str,
+def extract_increment(spark: SparkSession, source: DataFrame, landing: str, keys: list[str], ts_col: str,
                       high_mark: dt.datetime | None = None, commit: bool = True) -> str:
-    """Land one increment of ``source``; return the run id."""
-    low = last_high_mark(spark, landing)
-    high = high_mark if high_mark is not None else source.agg(F.max(ts_col)).first()[0]
-    ts = F.col(ts_col)
-    if low is None:
-        rows = source.where(ts.isNull() | (ts <= F.lit(high)) if high is not None else F.lit(True))
-    else:
-        rows = source.where((ts > F.lit(low)) & (ts <= F.lit(high)))
+    """Land the rows of ``source`` that are new, up to ``high_mark`` if given; return the run id."""
+    rows = source if high_mark is None else source.where(F.col(ts_col).isNull() | (F.col(ts_col) <= F.lit(high_mark)))
+    if committed_runs(spark, landing) is not None:
+        version = [*keys, ts_col]
+        landed = landed_rows(spark, landing).select(*[F.col(c).alias(f"landed_{c}") for c in version]).distinct()
+        same = [rows[c].eqNullSafe(landed[f"landed_{c}"]) for c in version]
+        rows = rows.join(landed, same, "left_anti")
     run_id = uuid.uuid4().hex
     rows.write.mode("errorifexists").parquet(f"{landing}/data/run={run_id}")
     if commit:
-        log = spark.createDataFrame([(run_id, low, high, dt.datetime.now(dt.timezone.utc))],
-                                    "run_id string, low_mark timestamp, high_mark timestamp, committed_at timestamp")
+        log = spark.createDataFrame([(run_id, high_mark, dt.datetime.now(dt.timezone.utc))],
+                                    "run_id string, high_mark timestamp, committed_at timestamp")
         log.write.mode("errorifexists").parquet(f"{landing}/log/run={run_id}")
     return run_id
 
@@ -58,3 +48,10 @@ def landed_rows(spark: SparkSession, landing: str) -> DataFrame:
     if log is None:
         return data.limit(0).drop("run")
     return data.join(log.select(F.col("run_id").alias("run")), "run", "left_semi").drop("run")
+
+
+def newest_rows(spark: SparkSession, landing: str, keys: list[str], ts_col: str) -> DataFrame:
+    """The newest landed version of each key."""
+    landed = landed_rows(spark, landing)
+    newest = landed.groupBy(*keys).agg(F.max_by(F.struct(*landed.columns), F.struct(ts_col)).alias("r"))
+    return newest.select("r.*")

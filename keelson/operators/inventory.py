@@ -1,18 +1,10 @@
-"""Daily merge of snapshot listings into a stored current-state inventory.
-
-The store keeps, per listing day, one reduced batch: the current row of each
-snapshot among that day's listings (``<store>/batches/run=<id>/day=<date>``).
-The inventory is read by taking, per snapshot, the row with the greatest
-(listed_at, state) over all stored batches, which equals merging the
-batches one after another in date order, because keeping the greatest row
-does not depend on the order of merges.
-
-A merge writes every day not yet stored, in one job partitioned by day, into
-a fresh ``run=<id>`` folder; days already stored are skipped, so rerunning a
-merged day changes nothing, and a run cut short leaves no visible files and
-is resumed by the next one. Nothing in the store is ever rewritten or
-deleted. ``compact`` folds all batches into a single version when the number
-of stored days grows.
+"""Stored current-state inventory of snapshots, one row per snapshot.
+
+A merge joins any listing rows with the last version and keeps, per snapshot, the row with the greatest
+(listed_at, state). That choice doesn't depend on the order or number of merges, so late rows, repeated
+rows and reruns are all safe. The new version goes to ``<store>/data/run=<id>`` and counts only once its
+log row under ``<store>/log`` is written; a run cut short before that leaves nothing that readers see.
+One merge runs at a time.
 """
 
 from __future__ import annotations
@@ -23,39 +15,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from keelson.functions.timefn import utc_date
 from keelson.operators.snapshots import SNAPSHOT_STATE_COLUMNS, current_rows
 
 
-def _stored(spark: SparkSession, store: str) -> DataFrame | None:
+def last_version(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """Number and run of the last committed version; None for an empty store."""
     try:
-        return spark.read.parquet(f"{store}/batches")
+        last = spark.read.parquet(f"{store}/log").agg(F.max(F.struct("number", "run_id")).alias("last")).first()["last"]
     except AnalysisException:
         return None
-
-
-def stored_days(spark: SparkSession, store: str) -> DataFrame | None:
-    """Distinct days held in the store, as a one-column DataFrame (None for an empty store)."""
-    stored = _stored(spark, store)
-    return None if stored is None else stored.select("day").distinct()
-
-
-def merge_listings(spark: SparkSession, listings: DataFrame, store: str) -> DataFrame:
-    """Merge every listing day not yet stored into ``store``; return the inventory."""
-    dated = listings.select(*SNAPSHOT_STATE_COLUMNS).withColumn("day", utc_date(F.col("listed_at")))
-    done = stored_days(spark, store)
-    pending = dated if done is None else dated.join(done, "day", "left_anti")
-    reduced = (pending.groupBy("day", "snapshot_id")
-               .agg(F.max_by(F.struct(*SNAPSHOT_STATE_COLUMNS), F.struct("listed_at", "state")).alias("r"))
-               .select("day", "r.*"))
-    (reduced.repartition("day").write.mode("errorifexists").partitionBy("day")
-     .parquet(f"{store}/batches/run={uuid.uuid4().hex}"))
+    return last["number"], last["run_id"]
+
+
+def merge_listings(spark: SparkSession, listings: DataFrame, store: str, commit: bool = True) -> DataFrame:
+    """Merge listing rows into ``store``; return the inventory."""
+    rows, last = listings.select(*SNAPSHOT_STATE_COLUMNS), last_version(spark, store)
+    if last is not None:
+        rows = rows.unionByName(read_inventory(spark, store))
+    run_id = uuid.uuid4().hex
+    current_rows(rows, SNAPSHOT_STATE_COLUMNS).write.mode("errorifexists").parquet(f"{store}/data/run={run_id}")
+    if commit:
+        spark.createDataFrame([(last[0] + 1 if last else 1, run_id)], "number long, run_id string").write.mode(
+            "append").parquet(f"{store}/log")
     return read_inventory(spark, store)
 
 
 def read_inventory(spark: SparkSession, store: str) -> DataFrame:
-    """The current row per snapshot over all stored batches."""
-    stored = _stored(spark, store)
-    if stored is None:
-        raise FileNotFoundError(f"no inventory batches under {store}")
-    return current_rows(stored.select(*SNAPSHOT_STATE_COLUMNS), SNAPSHOT_STATE_COLUMNS)
+    """The current row per snapshot in the last committed version."""
+    last = last_version(spark, store)
+    if last is None:
+        raise FileNotFoundError(f"no committed inventory under {store}")
+    return spark.read.parquet(f"{store}/data/run={last[1]}").select(*SNAPSHOT_STATE_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keelson.session import cut_lineage
 
 
-def copy_chain_origin(current: DataFrame, max_rounds: int = 64) -> DataFrame:
+def copy_chain_origin(current: DataFrame) -> DataFrame:
     """Per snapshot: the original it was copied from (through copies of copies) and the hops."""
     nodes = current.select("snapshot_id", "source_snapshot_id").dropDuplicates(["snapshot_id"])
     ids = nodes.select(F.col("snapshot_id").alias("pid"))
@@ -29,9 +29,7 @@ def copy_chain_origin(current: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("hops"),
         F.col("parent").isNull().alias("done")))
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         nxt = state.select(F.col("snapshot_id").alias("n_id"), F.col("ptr").alias("n_ptr"),
                            F.col("hops").alias("n_hops"), F.col("done").alias("n_done"))
         todo = state.where(~F.col("done"))

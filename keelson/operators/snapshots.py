@@ -262,8 +262,8 @@ def backup_coverage(instances: DataFrame, snapshots: DataFrame, as_of: dt.date |
     """Servers and kinds with no ready dated snapshot in the last ``days`` days."""
     as_of = as_date(as_of)
     cur = current if current is not None else current_rows(
-        snapshots, ["snapshot_id", "kind", "name", "state", "created_at", "listed_at"])
-    ready = (cur.where(is_ready(F.col("kind"), F.col("state")))
+        snapshots, ["snapshot_id", "kind", "region", "name", "state", "created_at", "listed_at"])
+    ready = (cur.where(is_ready(F.col("kind"), F.col("state")) & F.col("region").isin(*BACKUP_REGIONS))
              .select(F.col("kind").alias("r_kind"), owner_of_dated_name(F.col("name")).alias("owner"), "created_at")
              .where(F.col("owner").isNotNull())
              .groupBy("owner", "r_kind").agg(F.max("created_at").alias("last_ready")))
@@ -297,7 +297,7 @@ def backup_gap_days(instances: DataFrame, snapshots: DataFrame, start: dt.date |
     cur = current if current is not None else current_rows(snapshots, ["snapshot_id", "kind", "name", "listed_at", "state"])
     present = (cur.select(F.col("kind").alias("p_kind"),
                           owner_of_dated_name(F.col("name")).alias("owner"),
-                          F.regexp_extract(F.col("name"), r"([0-9]{8})$", 1).alias("day_text"))
+                          F.regexp_extract(F.col("name"), r"([0-9]{8})\z", 1).alias("day_text"))
                .where(F.col("owner").isNotNull())
                .distinct())
     inst = _with_kinds(instances.where(F.col("instance_name").isNotNull()).select("instance_id", "instance_name"))
@@ -370,7 +370,7 @@ def name_prefix_filter(snapshots: DataFrame, instance_name: str) -> DataFrame:
 def retention_filter(snapshots: DataFrame, as_of: dt.date | str, days: int = DEFAULT_RETENTION_DAYS) -> DataFrame:
     """Snapshots whose UTC creation date is strictly before ``as_of - days``."""
     cutoff = as_date(as_of) - dt.timedelta(days=days)
-    return (snapshots.where(utc_date(F.col("created_at")) < F.lit(cutoff))
+    return (snapshots.where(F.col("created_at") < utc_midnight(cutoff))
             .select("snapshot_id", "name", "created_at"))
 
 

@@ -90,11 +90,12 @@ def extract_reconciliation(spark: SparkSession, folder: str, out: str | None = N
 
 def incremental_catalog_extract(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
     """Land the catalog incrementally by ``last_analyzed``: a run as of one month before ``AS_OF``,
-    then a run up to the newest statistics; return the rows of all committed runs."""
+    then a run up to the newest statistics; return the newest version of each table."""
     cat = read_table(spark, folder, "catalog_tables")
     landing = landing or new_run_folder(spark, "incremental-catalog")
     first_cut = dt.datetime.combine(AS_OF, dt.time(), dt.timezone.utc) - dt.timedelta(days=30)
-    if INC.last_high_mark(spark, landing) is None:
-        INC.extract_increment(spark, cat, landing, "last_analyzed", high_mark=first_cut)
-    INC.extract_increment(spark, cat, landing, "last_analyzed")
-    return INC.landed_rows(spark, landing).select(*cat.columns)
+    keys = ["table_name", "owner"]
+    if INC.committed_runs(spark, landing) is None:
+        INC.extract_increment(spark, cat, landing, keys, "last_analyzed", high_mark=first_cut)
+    INC.extract_increment(spark, cat, landing, keys, "last_analyzed")
+    return INC.newest_rows(spark, landing, keys, "last_analyzed").select(*cat.columns)

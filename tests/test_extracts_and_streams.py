@@ -132,7 +132,10 @@ def test_inventory_merge_is_idempotent_and_resumes(spark, sf0001, scratch_dir):
     snaps = spark.read.parquet(os.path.join(sf0001, "snapshots.parquet"))
     store = os.path.join(scratch_dir, "inventory")
     cutoff = dt.datetime(2026, 11, 1, tzinfo=UTC)
-    merge_listings(spark, snaps.where(F.col("listed_at") < F.lit(cutoff)), store)  # a run that stopped early
+    early = snaps.where(F.col("listed_at") < F.lit(cutoff))
+    merge_listings(spark, early.where(F.crc32(F.col("snapshot_id").cast("binary")) % 2 == 0), store)  # half of each day
+    merge_listings(spark, snaps, store, commit=False)  # stopped before its commit
+    assert read_inventory(spark, store).count() < early.select("snapshot_id").distinct().count()
     final = merge_listings(spark, snaps, store)
     again = merge_listings(spark, snaps, store)
     want = snapshot_current_state(snaps).select(*SNAPSHOT_STATE_COLUMNS)
@@ -143,14 +146,33 @@ def test_inventory_merge_is_idempotent_and_resumes(spark, sf0001, scratch_dir):
 def test_incremental_extract_survives_an_interrupted_run(spark, sf0001, scratch_dir):
     from keelson.operators import incremental as INC
     cat = spark.read.parquet(os.path.join(sf0001, "catalog_tables.parquet"))
-    landing = os.path.join(scratch_dir, "landing")
-    INC.extract_increment(spark, cat, landing, "last_analyzed", high_mark=dt.datetime(2026, 6, 1, tzinfo=UTC))
-    INC.extract_increment(spark, cat, landing, "last_analyzed", commit=False)  # stopped before its commit
-    INC.extract_increment(spark, cat, landing, "last_analyzed")
-    INC.extract_increment(spark, cat, landing, "last_analyzed")  # nothing new
+    landing, keys = os.path.join(scratch_dir, "landing"), ["table_name", "owner"]
+    INC.extract_increment(spark, cat, landing, keys, "last_analyzed", high_mark=dt.datetime(2026, 6, 1, tzinfo=UTC))
+    INC.extract_increment(spark, cat, landing, keys, "last_analyzed", commit=False)  # stopped before its commit
+    INC.extract_increment(spark, cat, landing, keys, "last_analyzed")
+    INC.extract_increment(spark, cat, landing, keys, "last_analyzed")  # nothing new
     assert multiset_difference(cat, INC.landed_rows(spark, landing).select(*cat.columns)).count() == 0
 
 
+def test_incremental_extract_of_null_late_and_changed_timestamps(spark, scratch_dir):
+    from keelson.operators import incremental as INC
+    day, schema = dt.datetime(2026, 6, 1, tzinfo=UTC), "name string, at timestamp"
+    steps = [[("a", None)], [("a", None), ("b", day)], [("a", None), ("b", day), ("late", day), ("new", None)],
+             [("a", day), ("b", day + dt.timedelta(1)), ("late", day), ("new", None)]]
+    for rows in steps:
+        INC.extract_increment(spark, spark.createDataFrame(rows, schema), scratch_dir, ["name"], "at")
+    assert INC.landed_rows(spark, scratch_dir).count() == 6
+    newest = INC.newest_rows(spark, scratch_dir, ["name"], "at")
+    assert norm_rows(newest.collect()) == norm_rows(spark.createDataFrame(steps[-1], schema).collect())
+
+
+def test_server_whose_name_ends_in_save(spark):
+    from keelson.functions.fleet import marker_prefixes, owner_of_dated_name
+    names = spark.createDataFrame([("a-save-save-20261201",), ("a-save-20261201\n",)], "name string")
+    got = names.select(marker_prefixes(F.col("name")).alias("p"), owner_of_dated_name(F.col("name")).alias("o")).collect()
+    assert got[0]["p"] == ["a", "a-save"] and got[0]["o"] == "a-save" and got[1]["o"] is None
+
+
 def test_readiness_and_freshness_streams_equal_batch_rules(spark, sf001, scratch_dir):
     from keelson.operators.polling import resource_readiness
     from keelson.operators.snapshots import snapshot_owner
