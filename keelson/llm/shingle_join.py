@@ -1,9 +1,10 @@
 """N-gram Jaccard join: groups of documents whose word shingles overlap, found without loss.
 
 1. Blocking. The shingles of a document are dealt by hash into so many parts that two linked documents
-   must agree in at least one whole part (their sets differ in fewer places than there are parts).
-   Documents of similar size meet under the hashes of their parts. A count-min sketch drops hashes
-   that only one document has before anything is shuffled.
+   must agree in several whole parts (their sets differ in fewer places than there are parts).
+   Documents of similar size meet under the hashes of their parts. Before anything is shuffled, a
+   count-min sketch drops hashes that only one document has. A document left with fewer hashes than a
+   link takes has none to send, so sharing a passage alone brings few documents together.
 2. Clusters. Documents that agree in a part form clusters; linked documents are always in one cluster.
 3. Signature trees. The texts of a cluster meet in one task, where a dual tree traversal compares
    exact shingle sets. A large cluster is split into chunks that share some common members. Of its
@@ -32,6 +33,7 @@ FLUSH_KEYS = 1 << 21
 CHUNK_BYTES = 8 << 20
 CHUNK_DOCS = 4000
 SHARED_DOCS = 64
+SPARE = 4
 
 
 def shingle_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,20 +62,22 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(first + [-(-100 * first[-1] // percent) + 1], dtype=np.int64)
 
 
-def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which each set meets all sets linked with it, and the set of each key.
+def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys under which each set meets all sets linked with it, the group of each key, and per group the
+    least number of its keys that a linked set has too.
 
     Level L joins sets of class L - 1 with those of class L - 1 or L, so every set has keys in two levels.
+    Of n sets, set i has the groups i and n + i, one for each level.
     """
     sizes = np.diff(bounds)
     owner = owners(bounds)
     first = size_classes(percent, int(sizes.max(initial=1)))
     size_class = np.searchsorted(first, sizes, side="right") - 1
-    keys, sets = [], []
-    for level in (size_class, size_class + 1):
+    keys, groups, least = [], [], []
+    for number, level in enumerate((size_class, size_class + 1)):
         smaller = first[level] - 1
         differ = (100 - percent) * (smaller + 100 * smaller // percent) // (100 + percent)
-        spare = 2 + differ // 16  # parts beyond the necessary one, so that empty parts can be left out
+        spare = 2 + differ // SPARE  # linked sets agree in so many parts at least
         parts = differ + spare
         part = ((hashes >> np.uint64(40)).astype(np.int64) * parts[owner]) >> 24
         new = np.ones(len(owner), dtype=bool)
@@ -81,15 +85,33 @@ def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
         at = np.flatnonzero(new)
         sums = np.add.reduceat(mix(hashes), at) if len(at) else np.zeros(0, np.uint64)
         of, part = owner[at], part[at]
-        # Linked sets agree in ``spare`` parts at least: sets with that many empty parts need those too.
-        filled = np.bincount(of, minlength=len(sizes))
-        for i in np.flatnonzero((parts - filled >= spare) & (sizes > 0)).tolist():
+        # Empty parts are left out, unless they alone may be what linked sets agree in.
+        empty_parts = parts - np.bincount(of, minlength=len(sizes))
+        least.append(np.maximum(spare - empty_parts, 1))
+        for i in np.flatnonzero((empty_parts >= spare) & (sizes > 0)).tolist():
             empty = np.setdiff1d(np.arange(parts[i]), part[of == i])
             of, part = np.append(of, np.full(len(empty), i)), np.append(part, empty)
             sums = np.append(sums, np.zeros(len(empty), np.uint64))
         keys.append(mix(sums + mix((level[of] << 32 | part).astype(np.uint64))))
-        sets.append(of)
-    return np.concatenate(keys), np.concatenate(sets)
+        groups.append(of + number * len(sizes))
+    return np.concatenate(keys), np.concatenate(groups), np.concatenate(least)
+
+
+def shared_keys(sketch: np.ndarray, keys: np.ndarray, groups: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys, with their groups, that other documents may have too, of groups with enough of them for a link."""
+    again = maybe_repeated(sketch, keys)
+    keys, groups = keys[again], groups[again]
+    enough = (np.bincount(groups, minlength=len(least)) >= least)[groups]
+    return keys[enough], groups[enough]
+
+
+def first_keys(keys: np.ndarray, groups: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest keys of each group, so many that groups with ``least`` common keys still have one in common."""
+    order = np.lexsort((keys, groups))
+    keys, groups = keys[order], groups[order]
+    left = np.searchsorted(groups, groups, side="right") - np.arange(len(groups))
+    kept = left >= least[groups]
+    return keys[kept], groups[kept]
 
 
 def _settle(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -122,10 +144,10 @@ def clusters(source: DataFrame, n: int, percent: int) -> tuple[DataFrame, Broadc
         waiting, size = [], 0
         for batch in slices(batches, "text"):
             ids = batch.column("id").to_numpy(zero_copy_only=False)
-            keys, sets = part_keys(*shingle_sets(Texts(batch.column("text")), n), percent)
-            again = maybe_repeated(sketch.value, keys)
-            waiting.append((keys[again], ids[sets[again]]))
-            size += int(again.sum())
+            keys, groups, least = part_keys(*shingle_sets(Texts(batch.column("text")), n), percent)
+            keys, groups = first_keys(*shared_keys(sketch.value, keys, groups, least), least)
+            waiting.append((keys, ids[groups % len(ids)]))
+            size += len(keys)
             if size >= FLUSH_KEYS:
                 yield _settle(waiting)
                 waiting, size = [], 0
@@ -154,17 +176,33 @@ def _texts_of(source: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _keys_of(source: DataFrame, ids: DataFrame, sketch: Broadcast, n: int, percent: int) -> DataFrame:
-    """(id, key, bytes) of the parts that documents in ``ids`` may share with others."""
+    """(id, level, key, least, bytes) of the parts that documents in ``ids`` may share with others.
+
+    A linked document shares ``least`` keys of the level, or more.
+    """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = Texts(batch.column("text"))
-            found, sets = part_keys(*shingle_sets(texts, n), percent)
-            again = maybe_repeated(sketch.value, found)
+            found, groups, least = part_keys(*shingle_sets(texts, n), percent)
+            found, groups = shared_keys(sketch.value, found, groups, least)
+            level, sets = np.divmod(groups, len(texts))
             yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array(sets[again])), pa.array(found[again].view(np.int64)),
-                pa.array(np.diff(texts.bounds)[sets[again]])], names=["id", "key", "bytes"])
+                batch.column("id").take(pa.array(sets)), pa.array(level), pa.array(found.view(np.int64)),
+                pa.array(least[groups]), pa.array(np.diff(texts.bounds)[sets])], names=["id", "level", "key", "least", "bytes"])
+
+    return _texts_of(source, ids).mapInArrow(keys, "id long, level long, key long, least long, bytes long")
+
 
-    return _texts_of(source, ids).mapInArrow(keys, "id long, key long, bytes long")
+def _rarest_keys(parts: DataFrame) -> DataFrame:
+    """Of ``parts`` (id, level, key, least, label, ...), what documents with different labels need to meet.
+
+    Linked documents with different labels share ``least`` keys that have several labels. So they still share
+    one when each document leaves out all but one of so many, its most frequent ones.
+    """
+    spread = parts.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("times"))
+    own = Window.partitionBy("id", "level")
+    return parts.join(spread.where("low <> high").select("key", "times"), "key").withColumn(
+        "left", F.row_number().over(own.orderBy(F.desc("times"), F.desc("key")))).where("left >= least").drop("left", "times")
 
 
 def _linked(rows: DataFrame, n: int, percent: int) -> DataFrame:
@@ -216,8 +254,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
         # Whoever is linked shares a part: only parts whose documents are in different groups are left.
         known = cut_lineage(members.join(large, "cluster").join(groups, "id", "left").select(
             "id", F.coalesce("component", "id").alias("label")))
-        parts = cut_lineage(_keys_of(source, known, sketch, shingle_words, percent).withColumnRenamed("key", "cluster")
-                            .dropDuplicates(["id", "cluster"]).join(known, "id"))
+        parts = cut_lineage(_keys_of(source, known, sketch, shingle_words, percent).dropDuplicates(["id", "key"]).join(known, "id"))
+        parts = cut_lineage(_rarest_keys(parts).withColumnRenamed("key", "cluster"))
         mixed = parts.groupBy("cluster").agg(
             F.min("label").alias("main"), F.max("label").alias("other"), chunks.alias("chunks"), F.count("*").alias("docs"),
             F.bit_xor(F.xxhash64("id")).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("check")).where("main <> other")
