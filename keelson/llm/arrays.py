@@ -1,7 +1,7 @@
 """Columnar text helpers for Arrow batches: words, rolling hashes and per-document sums in numpy.
 
-All functions work on whole batches of documents at once. A batch is cut into slices of a few
-megabytes first, so that temporary arrays stay small whatever the batch size; a single longer text
+All functions work on whole batches of documents at once. A batch is cut into slices of about
+a megabyte first, so that temporary arrays stay small whatever the batch size; a single longer text
 forms its own slice.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SPACES = b" \t\n\v\f\r"
 
 _BASE = 0x9E3779B97F4A7C15
