@@ -222,3 +222,17 @@ def test_empty_table(spark):
                pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
                scan_secrets(docs, spark.createDataFrame([], "id long, place int, is_secret int"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_a_sent_key(percent):
+    """Pairs just similar enough, of any size, still meet after each set leaves out its last keys."""
+    rng = np.random.default_rng(7)
+    for size in [1, 2, 5, 9, 10, 11, 30, 100, 333, 1000, 3000] * 8:
+        other = int(rng.integers(-(-percent * size // 100), size + 1))
+        common = min(other, -(-percent * (size + other) // (100 + percent)))
+        tokens = rng.integers(0, 1 << 64, size + other - common, dtype=np.uint64)
+        a, b = np.sort(tokens[:size]), np.sort(tokens[size - common:])
+        keys, groups, least = shingle_join.part_keys(np.concatenate([a, b]), np.array([0, size, size + other]), percent)
+        sent, groups = shingle_join.first_keys(keys, groups, least)
+        assert set(sent[groups % 2 == 0]) & set(sent[groups % 2 == 1])
