@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ CHUNK_BYTES = 8 << 20
 CHUNK_DOCS = 4000
 SHARED_DOCS = 64
 SPARE = 4
+MEMBER_BITS = 25
 
 
 def shingle_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,37 +161,51 @@ def clusters(source: DataFrame, n: int, percent: int) -> tuple[DataFrame, Broadc
     return connected_components(met.select(F.col("id").alias("a"), "b")), sketch
 
 
-def _texts_of(source: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``source`` with an id in ``ids``, and a few others, found without a shuffle by a sketch."""
+def _rows_of(source: DataFrame, ids: DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A filter for batches of ``source``: rows with an id in ``ids``, and a few others, found by a small sketch."""
     def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             yield np.repeat(batch.column("id").to_numpy().view(np.uint64), 2)
 
-    sketch = source.sparkSession.sparkContext.broadcast(count_keys(ids.select("id"), twice))
+    sketch = source.sparkSession.sparkContext.broadcast(count_keys(ids.select("id"), twice, MEMBER_BITS))
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(maybe_repeated(sketch.value, batch.column("id").to_numpy().view(np.uint64))))
+            found = batch.filter(pa.array(maybe_repeated(sketch.value, batch.column("id").to_numpy().view(np.uint64))))
+            if len(found):
+                yield found
+
+    return wanted
+
 
-    return source.where("id is not null").mapInArrow(wanted, "id long, text string")
+def _texts_of(source: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``source`` with an id in ``ids``, and a few others, found without a shuffle."""
+    return source.where("id is not null").mapInArrow(_rows_of(source, ids), "id long, text string")
 
 
 def _keys_of(source: DataFrame, ids: DataFrame, sketch: Broadcast, n: int, percent: int) -> DataFrame:
-    """(id, level, key, least, bytes) of the parts that documents in ``ids`` may share with others.
+    """(id, level, least, bytes, keys) of the parts that documents in ``ids`` may share with others.
 
-    A linked document shares ``least`` keys of the level, or more.
+    A linked document shares ``least`` keys of the level, or more. All keys of a level are one row, so that
+    a long document costs later joins no more rows than a short one.
     """
+    wanted = _rows_of(source, ids)
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(wanted(batches), "text"):
             texts = Texts(batch.column("text"))
             found, groups, least = part_keys(*shingle_sets(texts, n), percent)
             found, groups = shared_keys(sketch.value, found, groups, least)
-            level, sets = np.divmod(groups, len(texts))
+            found = found[np.argsort(groups, kind="stable")].view(np.int64)
+            own, sizes = np.unique(groups, return_counts=True)
+            level, sets = np.divmod(own, len(texts))
+            bounds = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
             yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array(sets)), pa.array(level), pa.array(found.view(np.int64)),
-                pa.array(least[groups]), pa.array(np.diff(texts.bounds)[sets])], names=["id", "level", "key", "least", "bytes"])
+                batch.column("id").take(pa.array(sets)), pa.array(level), pa.array(least[own]),
+                pa.array(np.diff(texts.bounds)[sets]), pa.ListArray.from_arrays(bounds, pa.array(found))],
+                names=["id", "level", "least", "bytes", "keys"])
 
-    return _texts_of(source, ids).mapInArrow(keys, "id long, level long, key long, least long, bytes long")
+    return source.where("id is not null").mapInArrow(keys, "id long, level long, least long, bytes long, keys array<long>")
 
 
 def _rarest_keys(parts: DataFrame) -> DataFrame:
@@ -254,7 +269,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
         # Whoever is linked shares a part: only parts whose documents are in different groups are left.
         known = cut_lineage(members.join(large, "cluster").join(groups, "id", "left").select(
             "id", F.coalesce("component", "id").alias("label")))
-        parts = cut_lineage(_keys_of(source, known, sketch, shingle_words, percent).dropDuplicates(["id", "key"]).join(known, "id"))
+        parts = _keys_of(source, known, sketch, shingle_words, percent).dropDuplicates(["id", "level"]).join(known, "id")
+        parts = cut_lineage(parts.select("id", "level", "least", "bytes", "label", F.explode("keys").alias("key")))
         parts = cut_lineage(_rarest_keys(parts).withColumnRenamed("key", "cluster"))
         mixed = parts.groupBy("cluster").agg(
             F.min("label").alias("main"), F.max("label").alias("other"), chunks.alias("chunks"), F.count("*").alias("docs"),

@@ -23,8 +23,8 @@ SEGMENT_BITS = 20
 ROWS = 2
 
 
-def cells(keys: np.ndarray, row: int) -> np.ndarray:
-    return (mix(keys + np.uint64(row + 1)) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+def cells(keys: np.ndarray, row: int, cell_bits: int) -> np.ndarray:
+    return (mix(keys + np.uint64(row + 1)) >> np.uint64(64 - cell_bits)).astype(np.int64)
 
 
 def _pack(offsets: np.ndarray) -> bytes:
@@ -40,23 +40,26 @@ def _unpack(data: bytes) -> np.ndarray:
 def maybe_repeated(again: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Flags of the keys that the merged sketch may have seen more than once."""
     out = np.ones(len(keys), dtype=bool)
+    cell_bits = (8 * again.shape[1]).bit_length() - 1
     for row in range(ROWS):
-        at = cells(keys, row)
+        at = cells(keys, row, cell_bits)
         out &= (again[row][at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
     return out
 
 
-def count_keys(source: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
+def count_keys(source: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+               cell_bits: int = CELL_BITS) -> np.ndarray:
     """The merged sketch, as flags of its cells, of the 64-bit keys that ``keys_of`` finds in the batches of each task.
 
-    A key that counts twice, such as one found in two documents, has to be given twice.
+    A key that counts twice, such as one found in two documents, has to be given twice. Each row of the
+    sketch has 2 ** ``cell_bits`` cells.
     """
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = list(keys_of(batches))
         keys = np.concatenate(found) if found else np.zeros(0, np.uint64)
         for row in range(ROWS if len(keys) else 0):
-            at, n = np.unique(cells(keys, row), return_counts=True)
-            bounds = np.searchsorted(at, np.arange((1 << CELL_BITS - SEGMENT_BITS) + 1) << SEGMENT_BITS)
+            at, n = np.unique(cells(keys, row, cell_bits), return_counts=True)
+            bounds = np.searchsorted(at, np.arange((1 << cell_bits - SEGMENT_BITS) + 1) << SEGMENT_BITS)
             for segment in np.flatnonzero(np.diff(bounds)).tolist():
                 own = slice(bounds[segment], bounds[segment + 1])
                 offsets = at[own] & ((1 << SEGMENT_BITS) - 1)
@@ -80,7 +83,7 @@ def count_keys(source: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]],
     # Partial sketches are added up as they arrive, so their number doesn't matter.
     partials = source.mapInArrow(partial, "row int, segment int, once binary, again binary")
     merged = partials.repartition("row", "segment").mapInArrow(merge, "row int, segment int, again binary")
-    flags = np.zeros((ROWS, 1 << CELL_BITS - 3), dtype=np.uint8)
+    flags = np.zeros((ROWS, 1 << cell_bits - 3), dtype=np.uint8)
     width = 1 << SEGMENT_BITS - 3
     for r in merged.collect():  # a fixed number of rows, whatever the input
         flags[r["row"], r["segment"] * width:(r["segment"] + 1) * width] = _unpack(r["again"])
