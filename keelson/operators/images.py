@@ -108,9 +108,11 @@ def volume_detach_plan(drift: DataFrame, instances: DataFrame, volumes: DataFram
     """Per drifted server and AMI_AUTOMATE volume: is the volume already detached (ready)?"""
     inst = drift.select("instance_id").join(instances.select("instance_id", "instance_name"), "instance_id")
     vols = detach_candidates(volumes)
-    ready = resource_readiness(status_log).select(F.col("resource_id").alias("rid"), "ready")
-    j = (inst.join(vols, F.col("owner") == F.col("instance_name"))
-         .join(ready, F.col("rid") == F.col("volume_id"), "left"))
+    planned = inst.join(vols, F.col("owner") == F.col("instance_name"))
+    # Only the polls of these volumes are reduced, not the whole log.
+    polls = status_log.join(planned.select(F.col("volume_id").alias("resource_id")), "resource_id", "left_semi")
+    ready = resource_readiness(polls).select(F.col("resource_id").alias("rid"), "ready")
+    j = planned.join(ready, F.col("rid") == F.col("volume_id"), "left")
     return j.select("instance_id", "volume_id", F.coalesce(F.col("ready"), F.lit(False)).alias("detached"))
 
 

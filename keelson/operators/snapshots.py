@@ -144,8 +144,12 @@ def replication_actions(instances: DataFrame, snapshots: DataFrame, as_of: dt.da
     """Cross-region copies of today's source snapshots: copy when ready, else wait."""
     as_of = as_date(as_of)
     suffix = SAVE_MARKER + yyyymmdd(as_of)
-    cur = current if current is not None else current_rows(
-        snapshots, ["snapshot_id", "kind", "region", "name", "state", "listed_at"])
+    if current is None:
+        # Only snapshots that carry today's name in some listing can matter: reduce these, not all history.
+        named = snapshots.where(F.col("name").endswith(suffix)).select("snapshot_id")
+        current = current_rows(snapshots.join(named, "snapshot_id", "left_semi"),
+                               ["snapshot_id", "kind", "region", "name", "state", "listed_at"])
+    cur = current
     todays = cur.where(F.col("name").endswith(suffix)).select(
         "snapshot_id", F.col("kind").alias("s_kind"), F.col("region").alias("s_region"),
         F.col("name").alias("s_name"), F.col("state").alias("s_state"))
@@ -424,6 +428,47 @@ def orphan_snapshots(current: DataFrame, db_instances: DataFrame, volumes: DataF
                           F.when(F.col("kind") == "db", "no_database").otherwise("no_volume").alias("reason"))
 
 
+# ---------------------------------------------------------------- storage and recovery
+
+def storage_by_server(snapshots: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per (server, kind): current ready snapshots, their known size in GiB, and how many have no known size."""
+    cur = current_rows(snapshots, ["snapshot_id", "kind", "instance_name", "name", "state", "listed_at"])
+    server = F.when(F.col("kind") == "db", F.col("instance_name")).otherwise(owner_of_dated_name(F.col("name")))
+    ready = cur.where(is_ready(F.col("kind"), F.col("state"))).select("snapshot_id", "kind", server.alias("server"))
+    return (ready.join(sizes.select("snapshot_id", "size_gib"), "snapshot_id", "left").groupBy("server", "kind")
+            .agg(F.count(F.lit(1)).alias("snapshots"), F.sum("size_gib").cast("long").alias("total_gib"),
+                 F.count_if(F.col("size_gib").isNull()).alias("unsized")))
+
+
+def recovery_plan(instances: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per server and backup region: the newest day with a ready database and volume snapshot, and which to restore.
+
+    Of several snapshots of a database or volume on a day the newest is taken; volume snapshots that name
+    no volume are all taken. Snapshots are reduced to one row per (name, region) before servers are joined.
+    """
+    cur = current_rows(snapshots, ["snapshot_id", "kind", "region", "name", "volume_id", "state", "created_at", "listed_at"])
+    day = F.try_to_timestamp(F.right(F.col("name"), F.lit(8)), F.lit("yyyyMMdd")).cast("date")
+    is_volume = F.col("kind") == "volume"
+    ready = cur.where(is_ready(F.col("kind"), F.col("state")) & F.col("region").isin(*BACKUP_REGIONS)).select(
+        owner_of_dated_name(F.col("name")).alias("owner"), "region", "name", "kind", "snapshot_id", "created_at",
+        F.when(is_volume, F.col("volume_id")).alias("volume"),
+        F.when(is_volume & F.col("volume_id").isNull(), F.col("snapshot_id")).alias("alone")).where("owner is not null")
+    newest = ready.groupBy("owner", "region", "name", "kind", "volume", "alone").agg(
+        F.max_by("snapshot_id", F.struct("created_at", "snapshot_id")).alias("chosen"))
+    days = newest.groupBy("owner", "region", "name").agg(
+        F.max(F.when(~is_volume, F.col("chosen"))).alias("db_snapshot_id"),
+        F.array_sort(F.collect_list(F.when(is_volume, F.col("chosen")))).alias("volume_snapshot_ids")).withColumn("recovery_day", day)
+    complete = days.where(F.col("recovery_day").isNotNull() & F.col("db_snapshot_id").isNotNull()
+                          & (F.size("volume_snapshot_ids") > 0))
+    plans = complete.groupBy(F.col("owner").alias("instance_name"), "region").agg(
+        F.max_by(F.struct("recovery_day", "db_snapshot_id", "volume_snapshot_ids"), "recovery_day").alias("p"))
+    servers = instances.where(F.col("instance_name").isNotNull()).select(
+        "instance_id", "instance_name", F.explode(F.array(*map(F.lit, BACKUP_REGIONS))).alias("region"))
+    return servers.join(plans, ["instance_name", "region"], "left").select(
+        "instance_id", "region", "p.recovery_day", "p.db_snapshot_id",
+        F.coalesce("p.volume_snapshot_ids", F.array().cast("array<string>")).alias("volume_snapshot_ids"))
+
+
 # ---------------------------------------------------------------- tagging
 
 BACKUP_TAG_KEYS = ("INSTANCE_GROUP", "ENV_LEVEL", "APP_OWNER", "Name")

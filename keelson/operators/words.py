@@ -69,6 +69,41 @@ def tokenize(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
+def find_passages(docs: DataFrame, words: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts that hold all ``words``, with the shortest passage that does: ``span``, ``start`` and ``passage``.
+
+    Words match whole runs between white space exactly. One pass over the matching positions keeps the last
+    place of each word: the passage that ends here starts at the earliest of them. Of equally short
+    passages the first is taken. Texts without one of the words are dropped before they are split.
+    """
+    words = list(dict.fromkeys(words))
+    if not words:
+        raise ValueError("at least one word is needed")
+    has_all = F.lit(True)
+    for w in words:
+        has_all = has_all & F.col(text_col).contains(w)
+    tokens = F.regexp_extract_all(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    split = docs.where(has_all).select(F.col(id_col), tokens.alias("tokens"))
+    hits = F.filter(F.transform("tokens", lambda w, i: F.struct(i.alias("pos"), w.alias("w"))), lambda h: h["w"].isin(*words))
+    none = F.lit(None).cast("int")
+    init = F.struct(*[none.alias(f"w{k}") for k in range(len(words))], none.alias("span"), none.alias("start"))
+
+    def step(acc, h):
+        last = [F.when(h["w"] == w, h["pos"]).otherwise(acc[f"w{k}"]) for k, w in enumerate(words)]
+        complete = F.lit(True)
+        for place in last:
+            complete = complete & place.isNotNull()
+        start = F.array_min(F.array(*last))
+        shorter = complete & (acc["span"].isNull() | (h["pos"] - start < acc["span"]))
+        return F.struct(*[x.alias(f"w{k}") for k, x in enumerate(last)],
+                        F.when(shorter, h["pos"] - start).otherwise(acc["span"]).alias("span"),
+                        F.when(shorter, start).otherwise(acc["start"]).alias("start"))
+
+    found = split.withColumn("best", F.aggregate(hits, init, step)).where("best.span is not null")
+    return found.select(id_col, "best.span", "best.start", F.array_join(
+        F.slice("tokens", F.col("best.start") + 1, F.col("best.span") + 1), " ").alias("passage"))
+
+
 def _matchable(word: Column) -> Column:
     """Pair words that are null or empty match nothing."""
     return F.when(F.length(word) > 0, word)

@@ -137,6 +137,16 @@ def apply_tags(spark: SparkSession, folder: str) -> DataFrame:
     return S.apply_tags(t.instances, t.snapshots)
 
 
+def snapshot_storage_by_server(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return S.storage_by_server(t.snapshots, t.snapshot_sizes)
+
+
+def stack_recovery_plan(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return S.recovery_plan(t.instances, t.snapshots)
+
+
 def daily_snapshot_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                        out: str | None = None) -> DataFrame:
     """The daily backup run over the whole fleet.

@@ -8,6 +8,7 @@ landed files gets.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,14 @@ from keelson.operators import incremental as INC
 from keelson.plans import AS_OF
 from keelson.session import new_run_folder
 from keelson.sources import files as FS
+from keelson.sources.jdbc import strip_sql_text
 from keelson.sources.tables import Tables, read_table
 
 CATALOG_REPORT_COLUMNS = ["table_name", "owner", "comments"]
+SNAPSHOTS_WITH_SIZES = """
+SELECT s.snapshot_id, s.kind, s.region, s.name, s.state, s.created_at, s.encrypted, s.description, z.size_gib
+FROM snapshots s LEFT JOIN snapshot_sizes z ON z.snapshot_id = s.snapshot_id
+"""
 
 
 def parquet_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -59,7 +65,7 @@ def text_unload(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 
 
 def spool_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Spool 'owner|table|comments' report lines, ordered, into one text file; lines over 1000 fail."""
+    """Spool 'owner|table|comments' report lines, ordered, into one text file; lines over 1000 are wrapped."""
     cat = Tables(spark, folder).catalog_tables
     out = out or new_run_folder(spark, "spool")
     line = F.concat(F.col("owner"), F.lit("|"), F.col("table_name"), F.lit("|"), F.coalesce(F.col("comments"), F.lit("")))
@@ -68,6 +74,19 @@ def spool_export(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return lines.select("line")
 
 
+def query_extract_landing(spark: SparkSession, folder: str, sql: str = SNAPSHOTS_WITH_SIZES, out: str | None = None) -> DataFrame:
+    """Run SQL text over the snapshot tables, land the result, log what landed, and export it as one CSV file."""
+    out = out or new_run_folder(spark, "query-extract")
+    # The tables are views of a session of their own, so that the caller's views stay as they are.
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    for table in ("snapshots", "snapshot_sizes"):
+        read_table(session, folder, table).createOrReplaceTempView(table)
+    report, exported = FS.land_and_export(session.sql(strip_sql_text(sql)), f"{out}/landed", f"{out}/csv")
+    logging.getLogger(__name__).info("landed extract: %s", report.first())
+    return exported
+
+
 def extract_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return C.row_count(read_table(spark, folder, "catalog_tables"))
 

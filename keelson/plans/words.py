@@ -44,3 +44,8 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return W.top_words(Tables(spark, folder).word_lists, k=50)
+
+
+def passage_search(spark: SparkSession, folder: str, words: tuple[str, ...] = ("the", "that", "from")) -> DataFrame:
+    """Documents that hold all of several words, each with the shortest passage that holds them."""
+    return W.find_passages(Tables(spark, folder).documents, list(words))

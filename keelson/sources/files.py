@@ -74,8 +74,6 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampType):
         # UTC wall-clock text, independent of the session time zone.
         return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return c.cast("decimal(38,6)").cast("string")
     return c.cast("string")
 
 
@@ -102,19 +100,31 @@ def text_write(lines: DataFrame, path: str) -> None:
 
 
 def spool_lines(df: DataFrame, line: Column, order_by: list[Column], linesize: int = 1000) -> DataFrame:
-    """Caller-built report lines, trailing spaces trimmed, ordered; a line over ``linesize`` fails the job."""
-    trimmed = F.rtrim(line)
-    checked = F.when(F.length(trimmed) > linesize,
-                     F.raise_error(F.concat(F.lit(f"line longer than {linesize} characters: "),
-                                            F.substring(trimmed, 1, 80))))\
-        .otherwise(trimmed)
-    return df.select(checked.alias("line"), *[o.alias(f"_k{i}") for i, o in enumerate(order_by)]) \
+    """Caller-built report lines, trailing spaces trimmed, ordered; what is wider than ``linesize`` is wrapped.
+
+    A line break follows each full ``linesize`` characters that have more text after them on their line.
+    """
+    wrapped = F.regexp_replace(F.rtrim(line), f"([^\\n]{{{linesize}}})(?=[^\\n])", "$1\n")
+    return df.select(wrapped.alias("line"), *[o.alias(f"_k{i}") for i, o in enumerate(order_by)]) \
         .orderBy(*[F.col(f"_k{i}") for i in range(len(order_by))], F.col("line"))
 
 
-def spool_write(ordered: DataFrame, path: str) -> None:
-    """Write spooled lines as one text file in order, replacing folder ``path``.
+def spool_write(lines: DataFrame, path: str) -> None:
+    """Write the result of :func:`spool_lines` as one text file in its order, replacing folder ``path``."""
+    order = [F.col(c) for c in lines.columns if c != "line"]
+    lines.repartition(1).sortWithinPartitions(*order, "line").select("line").write.mode("overwrite").text(path)
+
+
+def land_and_export(df: DataFrame, landing: str, csv_path: str) -> tuple[DataFrame, DataFrame]:
+    """Land ``df`` as Parquet in a new path, then export what landed as one headed CSV file.
 
-    The sort stays parallel (range partitions); only the final write is one task.
+    Returns a one-row report (row_count, schema, first_row as JSON; null without rows) and the exported
+    rows read back. An existing ``landing`` is an error; folder ``csv_path`` is replaced.
     """
-    ordered.select("line").coalesce(1).write.mode("overwrite").text(path)
+    parquet_write(df, landing)
+    landed = parquet_read(df.sparkSession, landing)
+    first = landed.limit(1).agg(F.first(F.to_json(F.struct(*landed.columns))).alias("first_row"))
+    report = landed.agg(F.count(F.lit(1)).alias("row_count")).join(first).select(
+        "row_count", F.lit(landed.schema.simpleString()).alias("schema"), "first_row")
+    csv_export(landed, csv_path)
+    return report, csv_read(df.sparkSession, csv_path, landed.schema)

@@ -18,7 +18,7 @@ DEFAULT_FETCHSIZE = 10_000
 
 
 def strip_sql_text(sql: str) -> str:
-    """SQL text without ``--`` comments, surrounding blanks or trailing semicolons.
+    """SQL text without comments (hints stay), surrounding blanks or trailing semicolons.
 
     A statement read from a file often ends in ``;`` or a comment; neither is
     allowed inside the derived table the statement becomes. Quoted text is
@@ -41,6 +41,10 @@ def strip_sql_text(sql: str) -> str:
         elif sql.startswith("--", i):
             j = sql.find("\n", i)
             i = n if j < 0 else j
+        elif sql.startswith("/*", i) and not sql.startswith("/*+", i):
+            j = sql.find("*/", i + 2)
+            out.append(" ")
+            i = n if j < 0 else j + 2
         else:
             out.append(ch)
             i += 1

@@ -64,19 +64,34 @@ def test_text_unload_marks_nulls_and_fails_on_separator(spark, scratch_dir):
         FS.delimited_lines(nl, ["a"]).collect()
 
 
-def test_spool_trims_orders_and_enforces_width(spark, scratch_dir):
+def test_spool_trims_orders_and_wraps(spark, scratch_dir):
     df = spark.createDataFrame([("b", " x  "), ("a", "y" * 1000 + "   ")], "k string, v string")
     lines = FS.spool_lines(df, F.col("v"), [F.col("k")])
     assert [r.line for r in lines.collect()] == ["y" * 1000, " x"]
     FS.spool_write(lines, os.path.join(scratch_dir, "spool"))
-    too_long = spark.createDataFrame([("a", "z" * 1001)], "k string, v string")
+    with open(next(os.path.join(scratch_dir, "spool", f) for f in os.listdir(os.path.join(scratch_dir, "spool"))
+                   if f.startswith("part-"))) as fh:
+        assert fh.read() == "y" * 1000 + "\n x\n"
+    wide = spark.createDataFrame([("a", "é" * 2000 + "\n" + "z" * 1001)], "k string, v string")
+    assert FS.spool_lines(wide, F.col("v"), [F.col("k")]).first().line == "\n".join(["é" * 1000, "é" * 1000, "z" * 1000, "z"])
+
+
+def test_query_result_is_landed_reported_and_exported(spark, scratch_dir):
+    df = spark.createDataFrame(awkward_rows(), AWKWARD)
+    landing, csv = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "csv")
+    report, exported = FS.land_and_export(df, landing, csv)
+    assert report.first().row_count == 10 and report.first().schema == "struct<i:int,s:string,t:timestamp>"
+    assert multiset_difference(df, exported).count() == 0
     with pytest.raises(Exception):
-        FS.spool_lines(too_long, F.col("v"), [F.col("k")]).collect()
+        FS.land_and_export(df, landing, csv)
+    empty, _ = FS.land_and_export(df.limit(0), f"{landing}2", csv)
+    assert empty.first().row_count == 0 and empty.first().first_row is None
 
 
 def test_sql_text_and_partition_options():
     assert strip_sql_text("SELECT a FROM t WHERE s = 'x;--y' ; -- note\n") == "SELECT a FROM t WHERE s = 'x;--y'"
     assert strip_sql_text("SELECT 1;\n") == "SELECT 1"
+    assert strip_sql_text("SELECT 1; /* the caller's note */") == "SELECT 1"
     assert partition_options("blocks", 4, 0, 100) == {"partitionColumn": "blocks", "lowerBound": "0",
                                                       "upperBound": "100", "numPartitions": "4"}
     assert partition_options("blocks", 4, 5, 5) == {}

@@ -138,3 +138,19 @@ def test_approximate_counts_are_close(spark):
 def test_tokenize_splits_on_white_space(spark):
     df = spark.createDataFrame([("a  b\tc\nd ",)], "text string")
     assert df.select(W.tokenize(F.col("text")).alias("w")).first()["w"] == ["a", "b", "c", "d"]
+
+
+def test_shortest_passages_match_brute_force(spark):
+    rng, words = random.Random(4), ["the", "of", "a"]
+    texts = [" ".join(rng.choice([*words, "The", "of.", "x", "y\t"]) for _ in range(rng.randint(0, 25))) for _ in range(60)]
+    rows = [*enumerate(texts), (60, None), (61, "the of"), (62, "a  of\nthe")]
+    for wanted in (words, ["of", "the", "of"], ["a"]):
+        want = []
+        for i, text in rows:
+            tokens = (text or "").split()
+            spans = [(e - s, s) for s in range(len(tokens)) for e in range(s, len(tokens)) if set(wanted) <= set(tokens[s:e + 1])]
+            if spans:
+                span, start = min(spans)
+                want.append((i, span, start, " ".join(tokens[start:start + span + 1])))
+        got = W.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), wanted)
+        assert sorted(tuple(r) for r in got.collect()) == want
