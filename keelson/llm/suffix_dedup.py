@@ -178,14 +178,16 @@ def repeated_strings(source: DataFrame, length: int, run: int) -> DataFrame:
         keys, ids, at, sums, sizes = (np.concatenate([p[i] for p in parts]) for i in range(5))
         content = [s for p in parts for s in p[5]]
         order = np.lexsort((at, ids, sizes, sums))
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = (sums[order][1:] != sums[order][:-1]) | (sizes[order][1:] != sizes[order][:-1])
-        repeat = np.zeros(len(order), dtype=bool)
-        repeat[order[~new]] = True
-        return pa.RecordBatch.from_arrays([
+        keys, ids, at, sums, sizes = (x[order] for x in (keys, ids, at, sums, sizes))
+        repeat, copy = np.zeros((2, len(order)), dtype=bool)
+        repeat[1:] = (sums[1:] == sums[:-1]) & (sizes[1:] == sizes[:-1])
+        # A stretch that is there twice at one place comes from a repeated row and repeats nothing.
+        copy[1:] = repeat[1:] & (ids[1:] == ids[:-1]) & (at[1:] == at[:-1])
+        rows = pa.RecordBatch.from_arrays([
             pa.array(np.where(repeat, mix(sums + ids.astype(np.uint64)), keys).view(np.int64)), pa.array(ids), pa.array(at),
-            pa.array(sizes - length + 1), pa.array([None if r else s for r, s in zip(repeat.tolist(), content)], pa.binary())],
+            pa.array(sizes - length + 1), pa.array([None if r else content[i] for r, i in zip(repeat.tolist(), order.tolist())], pa.binary())],
             names=["key", "id", "at", "n", "stretch"])
+        return rows.filter(pa.array(~copy))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0

@@ -110,6 +110,15 @@ def test_repeated_strings(docs, rows):
         assert bytes(got[i]["kept"]) == bytes(b for k, b in enumerate(data) if k not in gone)
 
 
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_repeated_rows_keep_their_strings(spark, partitions):
+    text = "".join(map(chr, range(40, 120)))
+    rows = [(1, text), (1, text), (2, "<" + text), (2, "<" + text), (3, text[::-1] * 2), (3, text[::-1] * 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    got = sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in remove_repeated_strings(docs, length=25).collect())
+    assert got == sorted([(1, text), (2, "<"), (3, text[::-1])] * 2)
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 100])
 def test_suffix_shards(shard_bytes):
     rng, seen = random.Random(1), set()
