@@ -6,6 +6,8 @@ smaller id or further up in the same one, is removed.
 1. Selection. Each such string is known by the smallest hash of the short runs inside it. A count-min
    sketch of these keys tells which strings may occur again; stretches of neighbouring strings with
    one key are cut out of the texts. A task settles equal stretches among its own documents first.
+   A sample shows which keys too many strings have for one task. Strings with such a key are cut out one
+   by one instead, and each is spread by the hash of all its bytes.
 2. Shards. Stretches are spread by their key, so equal strings meet. For each shard a suffix array is
    built by Larsson-Sadakane refinement, and common prefixes by Kasai's method show which strings are
    equal. More stretches than one shard may hold are split into several, and the strings of later
@@ -31,6 +33,9 @@ FLUSH_BYTES = 24 << 20
 SHARD_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 LANES = 8192
+FREQUENT_STRINGS = 1 << 23
+SAMPLED_STRINGS = 1 << 13
+FREQUENT_BITS = 22
 
 
 def string_keys(texts: Texts, length: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,8 +165,30 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
-def repeated_strings(source: DataFrame, length: int, run: int) -> DataFrame:
-    """Runs (id, at, n) of string starts in ``source`` (id long, text) that occur earlier too."""
+def frequent_keys(source: DataFrame, length: int, run: int) -> np.ndarray:
+    """A sketch of the keys that about ``FREQUENT_STRINGS`` different strings or more have, judged by a sample of the rows."""
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            texts = Texts(batch.column("text"))
+            starts, keys, _ = string_keys(texts, length, run)
+            sums = range_hashes(texts.byte_values(), starts, starts + length)
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys, sums)], names=["key", "string"])
+
+    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield np.repeat(batch.column("key").to_numpy().view(np.uint64), 2)
+
+    share = min(1.0, SAMPLED_STRINGS / FREQUENT_STRINGS)
+    strings = source.sample(share, seed=1).mapInArrow(sampled, "key long, string long").distinct()
+    frequent = strings.groupBy("key").count().where(F.col("count") >= share * FREQUENT_STRINGS)
+    return count_keys(frequent.select("key"), twice, FREQUENT_BITS)
+
+
+def open_stretches(source: DataFrame, length: int, run: int) -> DataFrame:
+    """Stretches (key, id, at, n, stretch, alone) of ``source`` whose ``n`` strings may occur in others with that key.
+
+    Those without a ``stretch`` are known to occur earlier.
+    """
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in slices(batches, "text"):
             starts, keys, hashes = string_keys(Texts(batch.column("text")), length, run)
@@ -173,21 +200,32 @@ def repeated_strings(source: DataFrame, length: int, run: int) -> DataFrame:
                 yield hashes[hashes == largest]
 
     sketch = source.sparkSession.sparkContext.broadcast(count_keys(source, keys_of))
+    frequent = source.sparkSession.sparkContext.broadcast(frequent_keys(source, length, run))
 
     def settle(parts: list[tuple]) -> pa.RecordBatch:
-        keys, ids, at, sums, sizes = (np.concatenate([p[i] for p in parts]) for i in range(5))
+        keys, ids, at, sums, sizes, alone = (np.concatenate([p[i] for p in parts]) for i in (0, 1, 2, 3, 4, 6))
         content = [s for p in parts for s in p[5]]
         order = np.lexsort((at, ids, sizes, sums))
-        keys, ids, at, sums, sizes = (x[order] for x in (keys, ids, at, sums, sizes))
+        keys, ids, at, sums, sizes, alone = (x[order] for x in (keys, ids, at, sums, sizes, alone))
         repeat, copy = np.zeros((2, len(order)), dtype=bool)
         repeat[1:] = (sums[1:] == sums[:-1]) & (sizes[1:] == sizes[:-1])
         # A stretch that is there twice at one place comes from a repeated row and repeats nothing.
         copy[1:] = repeat[1:] & (ids[1:] == ids[:-1]) & (at[1:] == at[:-1])
-        rows = pa.RecordBatch.from_arrays([
-            pa.array(np.where(repeat, mix(sums + ids.astype(np.uint64)), keys).view(np.int64)), pa.array(ids), pa.array(at),
-            pa.array(sizes - length + 1), pa.array([None if r else content[i] for r, i in zip(repeat.tolist(), order.tolist())], pa.binary())],
-            names=["key", "id", "at", "n", "stretch"])
-        return rows.filter(pa.array(~copy))
+        n, known = sizes - length + 1, np.flatnonzero(repeat & ~copy)
+        known = known[np.lexsort((at[known], ids[known]))]
+        # Neighbours that are both repeated are one run.
+        new = np.ones(len(known), dtype=bool)
+        new[1:] = (ids[known[1:]] != ids[known[:-1]]) | (at[known[1:]] != at[known[:-1]] + n[known[:-1]])
+        first = np.flatnonzero(new)
+        runs = np.add.reduceat(n[known], first) if len(first) else first
+        known, left = known[first], np.flatnonzero(~repeat)
+        rows = np.concatenate([left, known])
+        spread = mix(ids[known].astype(np.uint64) + at[known].astype(np.uint64))
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate([keys[left], spread]).view(np.int64)), pa.array(ids[rows]), pa.array(at[rows]),
+            pa.array(np.concatenate([n[left], runs])),
+            pa.array([content[i] for i in order[left].tolist()] + [None] * len(known), pa.binary()), pa.array(alone[rows])],
+            names=["key", "id", "at", "n", "stretch", "alone"])
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -200,13 +238,13 @@ def repeated_strings(source: DataFrame, length: int, run: int) -> DataFrame:
                 continue
             owner = owners(texts.bounds)[starts]
             new = np.ones(len(starts), dtype=bool)
-            new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1])
+            alone = maybe_repeated(frequent.value, keys)
+            new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1]) | alone[1:]
             first = np.flatnonzero(new)
             begin, end = starts[first], starts[np.append(first[1:], len(starts)) - 1] + length
-            raw = texts.data.tobytes()
-            waiting.append((keys[first], ids[owner[first]], begin - texts.bounds[owner[first]],
-                            range_hashes(texts.byte_values(), begin, end), end - begin,
-                            [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())]))
+            raw, sums, alone = texts.data.tobytes(), range_hashes(texts.byte_values(), begin, end), alone[first]
+            waiting.append((np.where(alone, sums, keys[first]), ids[owner[first]], begin - texts.bounds[owner[first]], sums,
+                            end - begin, [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], alone))
             size += int((end - begin).sum())
             if size >= FLUSH_BYTES:
                 yield settle(waiting)
@@ -214,15 +252,21 @@ def repeated_strings(source: DataFrame, length: int, run: int) -> DataFrame:
         if waiting:
             yield settle(waiting)
 
+    return source.mapInArrow(cut_out, "key long, id long, at long, n long, stretch binary, alone boolean")
+
+
+def repeated_strings(source: DataFrame, length: int, run: int) -> DataFrame:
+    """Runs (id, at, n) of string starts in ``source`` (id long, text) that occur earlier too."""
     def compare(table: pa.Table) -> pa.Table:
         ids, at, n = (table.column(c).to_numpy() for c in ("id", "at", "n"))
-        content = table.column("stretch").to_pylist()
+        content, alone = table.column("stretch").to_pylist(), table.column("alone").to_pylist()
         order = np.lexsort((at, ids))
         known, distinct, found = {}, [], [(ids[i], at[i], n[i]) for i in order.tolist() if content[i] is None]
         for i in order.tolist():
             if content[i] is not None:
                 if known.setdefault(content[i], i) == i:
-                    distinct.append(i)
+                    if not alone[i]:  # a string cut out alone has no equal within longer stretches
+                        distinct.append(i)
                 elif (ids[i], at[i]) != (ids[known[content[i]]], at[known[content[i]]]):
                     found.append((ids[i], at[i], n[i]))
         for i, again in zip(distinct, repeated_starts([content[i] for i in distinct], length, SHARD_BYTES)):
@@ -232,8 +276,7 @@ def repeated_strings(source: DataFrame, length: int, run: int) -> DataFrame:
 
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket = F.pmod(F.col("key"), F.lit(-(-total // BUCKET_BYTES) or 1))
-    rows = source.mapInArrow(cut_out, "key long, id long, at long, n long, stretch binary")
-    return rows.groupBy(bucket.alias("bucket")).applyInArrow(compare, "id long, at long, n long")
+    return open_stretches(source, length, run).groupBy(bucket.alias("bucket")).applyInArrow(compare, "id long, at long, n long")
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

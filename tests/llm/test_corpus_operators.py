@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.llm import shingle_join
+from keelson.llm import shingle_join, suffix_dedup
 from keelson.llm.exact_dedup import exact_duplicates
 from keelson.llm.mixing import mix_sources
 from keelson.llm.packing import pack_documents, pack_lengths
@@ -98,7 +98,9 @@ def test_repeated_passages(docs, rows):
         assert got[i]["kept"] == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
-def test_repeated_strings(docs, rows):
+@pytest.mark.parametrize("frequent_strings", [1 << 23, 60, 1])
+def test_repeated_strings(docs, rows, monkeypatch, frequent_strings):
+    monkeypatch.setattr(suffix_dedup, "FREQUENT_STRINGS", frequent_strings)
     seen, got = set(), by_id(remove_repeated_strings(docs, length=25))
     for i, text, *_ in sorted(rows):
         data, gone = (text or "").encode(), set()
@@ -110,6 +112,16 @@ def test_repeated_strings(docs, rows):
         assert bytes(got[i]["kept"]) == bytes(b for k, b in enumerate(data) if k not in gone)
 
 
+def test_frequent_phrase_is_spread(spark, monkeypatch):
+    """A phrase that all texts have, each with its own surroundings, doesn't bring them into one group."""
+    monkeypatch.setattr(suffix_dedup, "FREQUENT_STRINGS", 1000)
+    texts = [(i, hashlib.sha256(b"a%d" % i).hexdigest() + "the phrase of all texts" + hashlib.sha256(b"b%d" % i).hexdigest())
+             for i in range(500)]
+    stretches = suffix_dedup.open_stretches(spark.createDataFrame(texts, "id long, text string"), 60, 20)
+    largest = stretches.groupBy("key").agg(F.sum(F.octet_length("stretch")).alias("bytes")).agg(F.max("bytes")).first()[0]
+    assert 0 < largest < 5000
+
+
 @pytest.mark.parametrize("partitions", [1, 6])
 def test_repeated_rows_keep_their_strings(spark, partitions):
     text = "".join(map(chr, range(40, 120)))
