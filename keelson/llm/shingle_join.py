@@ -8,7 +8,8 @@
 2. Clusters. Documents that agree in a part form clusters; linked documents are always in one cluster.
 3. Signature trees. The texts of a cluster meet in one task, where a dual tree traversal compares
    exact shingle sets. A large cluster is split into chunks that share some common members. Of its
-   documents, those that agree in a part and are still in different groups then meet once more.
+   documents, those that agree in a part and are still in different groups then meet once more, block by
+   block, so that no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -238,6 +239,20 @@ def _linked(rows: DataFrame, n: int, percent: int) -> DataFrame:
     return rows.groupBy("cluster", "chunk").applyInArrow(link, "a long, b long")
 
 
+def _block_pairs(is_main: Column) -> Column:
+    """The chunks of a document when each pair of blocks has one, except for pairs of main blocks.
+
+    Documents with the main label of their cluster form ``mains`` blocks, all others ``others`` blocks.
+    """
+    mains, others = F.col("mains"), F.col("others")
+    block = F.pmod(F.xxhash64("id"), F.when(is_main, mains).otherwise(others))
+    main_blocks, other_blocks = F.sequence(F.lit(0).cast("long"), mains - 1), F.sequence(F.lit(0).cast("long"), others - 1)
+    among_others = F.transform(F.filter(other_blocks, lambda b: b != block),
+                               lambda b: others * (mains + F.least(b, block)) + F.greatest(b, block))
+    return F.when(is_main, F.transform(other_blocks, lambda b: b * mains + block)).otherwise(
+        F.concat(F.transform(main_blocks, lambda b: block * mains + b), among_others))
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id, ``n_shingles`` and ``component_id``, the smallest id that links reach.
@@ -253,14 +268,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     chunks = F.ceil(F.greatest(F.count("*") / CHUNK_DOCS, F.sum("bytes") / CHUNK_BYTES)).cast("int")
     sizes = cut_lineage(members.groupBy("cluster").agg(F.count("*").alias("docs"), chunks.alias("chunks")))
 
-    def dealt(rows: DataFrame, everywhere: Column) -> DataFrame:
-        """Rows with a chunk each; those that ``everywhere`` holds for go to all chunks of their cluster."""
-        own = F.array(F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
-        return cut_lineage(rows.select("id", "label", "cluster", F.explode(
-            F.when(everywhere, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(own)).alias("chunk")))
-
     shared = F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("docs") / SHARED_DOCS)) == 0
-    placed = dealt(members.withColumn("label", F.col("id")).join(sizes, "cluster"), shared)
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
+    placed = cut_lineage(members.join(sizes, "cluster").select("id", F.col("id").alias("label"), "cluster", F.explode(
+        F.when(shared, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(own)).alias("chunk")))
     links = cut_lineage(_linked(_texts_of(source, placed).join(placed, "id"), shingle_words, percent))
     groups = connected_components(links)
 
@@ -279,7 +290,17 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
         mixed = cut_lineage(mixed.groupBy("docs", "who", "check").agg(
             F.min("cluster").alias("cluster"), F.first("main").alias("main"), F.first("chunks").alias("chunks"))
             .select("cluster", "main", "chunks"))
-        placed = dealt(parts.join(mixed, "cluster"), F.col("label") != F.col("main"))
+        is_main = F.col("label") == F.col("main")
+
+        def blocks(of: Column) -> Column:
+            docs, size = F.count(F.when(of, 1)), F.coalesce(F.sum(F.when(of, F.col("bytes"))), F.lit(0))
+            return F.greatest(F.ceil(F.greatest(2 * docs / CHUNK_DOCS, 2 * size / CHUNK_BYTES)), F.lit(1)).cast("long")
+
+        # Two blocks fill a chunk. Clusters that fit into one chunk stay whole.
+        cut = parts.join(mixed.where("chunks > 1"), "cluster").groupBy("cluster").agg(
+            blocks(is_main).alias("mains"), blocks(~is_main).alias("others"))
+        mixed = mixed.join(cut, "cluster", "left").fillna(1, ["mains", "others"])
+        placed = cut_lineage(parts.join(mixed, "cluster").select("id", "label", "cluster", F.explode(_block_pairs(is_main)).alias("chunk")))
         if not placed.isEmpty():
             links = links.unionByName(_linked(_texts_of(source, placed).join(placed, "id"), shingle_words, percent))
             groups = connected_components(links)

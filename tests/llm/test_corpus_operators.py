@@ -86,6 +86,32 @@ def test_similar_documents(docs, rows, monkeypatch, chunk_docs):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_texts_of_one_template_meet_in_bounded_chunks(spark, monkeypatch):
+    """Texts just too different to be linked still meet pair by pair, but never all in one task."""
+    rng, seen, linked = random.Random(5), [], shingle_join._linked
+    template = [f"w{k}" for k in range(100)]
+    texts = []
+    for i in range(200):
+        own = list(template)
+        for k in rng.sample(range(100), 3):
+            own[k] = f"own{i}"
+        texts.append((i, " ".join(own)))
+
+    def watched(placed, *options):
+        seen.append(placed.groupBy("cluster", "chunk").agg(F.collect_set("id").alias("ids")).collect())
+        return linked(placed, *options)
+
+    monkeypatch.setattr(shingle_join, "CHUNK_DOCS", 20)
+    monkeypatch.setattr(shingle_join, "SHARED_DOCS", 2)
+    monkeypatch.setattr(shingle_join, "_linked", watched)
+    got = by_id(similar_documents(spark.createDataFrame(texts, "doc_id long, text string")))
+    sets = [{tuple(w[k:k + 4]) for k in range(97)} for w in (t.split() for _, t in texts)]
+    close = [(a, b) for a in range(200) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    assert all(got[a]["component_id"] == got[b]["component_id"] for a, b in close)
+    assert len({r["component_id"] for r in got.values()}) >= 200 - len(close)
+    assert len(seen) == 2 and max(len(r["ids"]) for r in seen[1]) <= 40
+
+
 def test_repeated_passages(docs, rows):
     first, got = {}, by_id(remove_repeated_passages(docs, window=7))
     for i, text, *_ in sorted(rows):
