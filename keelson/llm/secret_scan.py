@@ -1,7 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-A candidate is a long run of key-like characters with a digit in it. Most are no secrets, but numbers,
-addresses or checksums, so a random forest trained on labelled findings decides. It sees the length of
+A candidate is a long run of key-like characters with a digit in it, or any value that is assigned to a
+name such as ``password``. Most are no secrets, but numbers, addresses or checksums, so a random forest trained on labelled findings decides. It sees the length of
 the candidate, how its characters change between kinds, how much of it consists of dictionary words,
 the path of the text and the neighbouring words. Everything runs as DataFrame expressions.
 """
@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 
 from keelson.session import cut_lineage
 
-# A whole run of key-like characters, 16 or more and one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*+[0-9])[A-Za-z0-9+/_=.-]{16,}+"
+SECRET_WORDS = r"(?i)key|token|secret|passw|passphrase|pwd|auth|credential"
+# What follows a secret word and = or : up to the closing quote or, without quotes, the next space. The
+# first look back is a quick one that rules out most places.
+ASSIGNED = (r"(?<=[=:>][\x20\t]{0,8}[\"']?)(?<=(?:" + SECRET_WORDS + r")[\w-]{0,32}[\"']?[\x20\t]{0,8}[=:]{1,3}>?[\x20\t]{0,8}[\"']?)"
+            r"(?!(?<=[=:])[=:>])(?:(?<=\")[^\"\r\n]++|(?<=')[^'\r\n]++|(?<![\"'])[^\s\"']\S*+)")
+# A whole run of key-like characters, 16 or more and one of them a digit. It ends before an assignment.
+ASSIGNMENT = "(?:" + SECRET_WORDS + r")[\w-]{0,32}=++[^\s=]"
+KEY_LIKE = (r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*+[0-9])(?=[A-Za-z0-9+/_=.-]{16})(?:"
+            r"[A-Za-z0-9+/_=.-]{16,}?(?=" + ASSIGNMENT + r")|(?![A-Za-z0-9+/_=.-]*?" + ASSIGNMENT + r")[A-Za-z0-9+/_=.-]{16,}+)")
+CANDIDATE = f"{ASSIGNED}|{KEY_LIKE}"
 CONTEXT_CHARS = 200
-SECRET_WORDS = r"(?i)key|token|secret|passw|pwd|auth|credential"
 HARMLESS_WORDS = r"(?i)commit|sha|md5|hash|digest|checksum|revision|example|sample|test|id$"
 DICTIONARY_COUNT = 20
 WORD_BUCKETS = 16

@@ -261,6 +261,20 @@ def test_secret_scan(spark):
     assert all(got[i]["is_secret"] == (i % 2 == 1) for i in range(40, 80))
 
 
+def test_assigned_values_are_candidates(spark):
+    # All credentials are made up for this test.
+    texts = {"password = hunter": ["hunter"], "PASSWORD=Tr0ub4dor&3!xyz@q end": ["Tr0ub4dor&3!xyz@q"],
+             '{"api_key": "only letters here", "n": 1}': ["only letters here"], "pwd := 'a b$c' x": ["a b$c"],
+             "secret: p@ss, token => abc": ["p@ss,", "abc"], "0123456789abcdef0/token=a!b": ["0123456789abcdef0/", "a!b"],
+             "id=12345678901234 key": ["id=12345678901234"], "see 0123456789abKey==": ["0123456789abKey=="],
+             "plain words: nothing here = x": [], "password =": []}
+    docs = spark.createDataFrame([(i, t, "p") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {}
+    for r in find_candidates(docs).orderBy("id", "place").collect():
+        found.setdefault(r["id"], []).append(r["value"])
+    assert [found.get(i, []) for i in range(len(texts))] == list(texts.values())
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
