@@ -29,6 +29,16 @@ FLUSH_WINDOWS = 1 << 21
 NO_ID = (1 << 63) - 1
 
 
+def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, twin, text) of ``docs``; ``id`` and ``twin`` identify a document and give its place in the order.
+
+    ``twin`` is 0 or, for a null id, a hash of the text: these documents come last, in the order of their hashes.
+    """
+    own, text = F.col(id_col).cast("long"), F.col(text_col)
+    twin = F.when(own.isNull(), F.greatest(F.shiftrightunsigned(F.xxhash64(text), 1), F.lit(1))).otherwise(0)
+    return docs.select(F.coalesce(own, F.lit(NO_ID)).alias("id"), twin.cast("long").alias("twin"), text.alias("text"))
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each ``width`` consecutive values."""
     have = 1
@@ -73,31 +83,31 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 def _settle(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """Rows for the exact pass: each distinct window where the smallest id has it, with key and check,
     and the runs of windows that these already show to be repeated, without a check."""
-    key, check, ids, at = (np.concatenate(x) for x in zip(*parts))
-    order = np.lexsort((at, ids, check, key))
-    key, check, ids, at = key[order], check[order], ids[order], at[order]
+    key, check, ids, twins, at = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((at, twins, ids, check, key))
+    key, check, ids, twins, at = key[order], check[order], ids[order], twins[order], at[order]
     distinct = _changes(key, check)
-    smallest = ids[np.flatnonzero(distinct)][np.cumsum(distinct) - 1]
-    own = ids == smallest
+    smallest = np.flatnonzero(distinct)[np.cumsum(distinct) - 1]
+    own = (ids == ids[smallest]) & (twins == twins[smallest])
     first, n = _runs(distinct[own], at[own])
-    open_ = key[own][first], check[own][first], ids[own][first], at[own][first], n
-
-    ids, at = ids[~own], at[~own]
-    order = np.lexsort((at, ids))
-    ids, at = ids[order], at[order]
-    first, m = _runs(_changes(ids), at) if len(ids) else (np.zeros(0, np.int64),) * 2
-    ids, at = ids[first], at[first]
-    spread = mix(ids.astype(np.uint64) + at.astype(np.uint64))
+    open_ = key[own][first], check[own][first], ids[own][first], at[own][first], n, twins[own][first]
+
+    ids, twins, at = ids[~own], twins[~own], at[~own]
+    order = np.lexsort((at, twins, ids))
+    ids, twins, at = ids[order], twins[order], at[order]
+    first, m = _runs(_changes(ids, twins), at) if len(ids) else (np.zeros(0, np.int64),) * 2
+    ids, twins, at = ids[first], twins[first], at[first]
+    spread = mix(ids.astype(np.uint64) + twins.astype(np.uint64) + at.astype(np.uint64))
     unchecked = np.repeat([False, True], [len(n), len(m)])
     return pa.RecordBatch.from_arrays([
         pa.array(np.concatenate([open_[0], spread]).view(np.int64)),
         pa.array(np.concatenate([open_[1], np.zeros(len(m), np.int32)]), mask=unchecked),
-        pa.array(np.concatenate([open_[2], ids])), pa.array(np.concatenate([open_[3], at]).astype(np.int32)),
-        pa.array(np.concatenate([open_[4], m]).astype(np.int32))], names=["key", "check", "id", "at", "n"])
+        pa.array(np.concatenate([open_[2], ids])), pa.array(np.concatenate([open_[5], twins])), pa.array(np.concatenate([open_[3], at]).astype(np.int32)),
+        pa.array(np.concatenate([open_[4], m]).astype(np.int32))], names=["key", "check", "id", "twin", "at", "n"])
 
 
 def repeated_windows(source: DataFrame, window: int) -> DataFrame:
-    """Runs of windows (id, at, n) of ``source`` (id long, text) that a smaller id has too."""
+    """Runs of windows (id, twin, at, n) of ``source`` (id, twin, text) that an earlier document has too."""
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in slices(batches, "text"):
             texts = Texts(batch.column("text"))
@@ -114,13 +124,15 @@ def repeated_windows(source: DataFrame, window: int) -> DataFrame:
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n = [], 0
         for batch in slices(batches, "text"):
-            texts, ids = Texts(batch.column("text")), batch.column("id").to_numpy(zero_copy_only=False)
+            texts = Texts(batch.column("text"))
+            ids, twins = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "twin"))
             words, starts = texts.word_hashes(), window_starts(texts, window)
             starts = starts[maybe_repeated(sketch.value, window_keys(words, window, starts))]
             if len(starts):
                 owner = owners(texts.word_bounds)[starts]
                 check = range_hashes(mix(words), starts, starts + window).astype(np.uint32).view(np.int32)
-                waiting.append((range_hashes(words, starts, starts + window), check, ids[owner], starts - texts.word_bounds[owner]))
+                waiting.append((range_hashes(words, starts, starts + window), check, ids[owner], twins[owner],
+                                starts - texts.word_bounds[owner]))
                 n += len(starts)
             if n >= FLUSH_WINDOWS:
                 yield _settle(waiting)
@@ -128,20 +140,20 @@ def repeated_windows(source: DataFrame, window: int) -> DataFrame:
         if waiting:
             yield _settle(waiting)
 
-    rows = source.mapInArrow(candidates, "key long, check int, id long, at int, n int")
-    smallest = F.min("id").over(Window.partitionBy("key", "check"))
-    return rows.withColumn("smallest", smallest).where("check is null or id > smallest").select("id", "at", "n")
+    rows = source.mapInArrow(candidates, "key long, check int, id long, twin long, at int, n int")
+    smallest = F.min(F.struct("id", "twin")).over(Window.partitionBy("key", "check"))
+    return rows.withColumn("smallest", smallest).where("check is null or struct(id, twin) > smallest").select("id", "twin", "at", "n")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
     """Per row: id, ``n_words``, ``n_removed`` and ``kept``, the remaining words joined by one space.
 
-    Ids are whole numbers; a null id counts as the largest. Repeated rows, which share id and text, are
+    Ids are whole numbers; null ids count as the largest, in the order of a hash of their texts. Repeated rows, which share id and text, are
     one document: neither removes words of the other. Null texts have no words.
     """
-    source = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
-    runs = repeated_windows(source, window).groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+    source = identified(docs, id_col, text_col)
+    runs = repeated_windows(source, window).groupBy("id", "twin").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,6 +177,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
                                               pa.array(kept, pa.string())], names=["id", "n_words", "n_removed", "kept"])
 
-    joined = source.join(runs, "id", "left").select("id", "text", "runs")
+    joined = source.join(runs, ["id", "twin"], "left").select(F.when(F.col("twin") == 0, F.col("id")).alias("id"), "text", "runs")
     cleaned = joined.mapInArrow(cut, "id long, n_words long, n_removed long, kept string")
-    return cleaned.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col), "n_words", "n_removed", "kept")
+    return cleaned.select(F.col("id").alias(id_col), "n_words", "n_removed", "kept")

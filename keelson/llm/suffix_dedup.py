@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.arrays import Texts, mix, owners, range_hashes, slices
-from keelson.llm.passage_dedup import NO_ID, sliding_min
+from keelson.llm.passage_dedup import identified, sliding_min
 from keelson.llm.sketch import count_keys, maybe_repeated
 
 LENGTH = 100
@@ -185,7 +185,7 @@ def frequent_keys(source: DataFrame, length: int, run: int) -> np.ndarray:
 
 
 def open_stretches(source: DataFrame, length: int, run: int) -> DataFrame:
-    """Stretches (key, id, at, n, stretch, alone) of ``source`` whose ``n`` strings may occur in others with that key.
+    """Stretches (key, id, twin, at, n, stretch, alone) of ``source`` whose ``n`` strings may occur in others with that key.
 
     Those without a ``stretch`` are known to occur earlier.
     """
@@ -203,34 +203,35 @@ def open_stretches(source: DataFrame, length: int, run: int) -> DataFrame:
     frequent = source.sparkSession.sparkContext.broadcast(frequent_keys(source, length, run))
 
     def settle(parts: list[tuple]) -> pa.RecordBatch:
-        keys, ids, at, sums, sizes, alone = (np.concatenate([p[i] for p in parts]) for i in (0, 1, 2, 3, 4, 6))
+        keys, ids, at, sums, sizes, alone, twins = (np.concatenate([p[i] for p in parts]) for i in (0, 1, 2, 3, 4, 6, 7))
         content = [s for p in parts for s in p[5]]
-        order = np.lexsort((at, ids, sizes, sums))
-        keys, ids, at, sums, sizes, alone = (x[order] for x in (keys, ids, at, sums, sizes, alone))
+        order = np.lexsort((at, twins, ids, sizes, sums))
+        keys, ids, at, sums, sizes, alone, twins = (x[order] for x in (keys, ids, at, sums, sizes, alone, twins))
         repeat, copy = np.zeros((2, len(order)), dtype=bool)
         repeat[1:] = (sums[1:] == sums[:-1]) & (sizes[1:] == sizes[:-1])
         # A stretch that is there twice at one place comes from a repeated row and repeats nothing.
-        copy[1:] = repeat[1:] & (ids[1:] == ids[:-1]) & (at[1:] == at[:-1])
+        copy[1:] = repeat[1:] & (ids[1:] == ids[:-1]) & (twins[1:] == twins[:-1]) & (at[1:] == at[:-1])
         n, known = sizes - length + 1, np.flatnonzero(repeat & ~copy)
-        known = known[np.lexsort((at[known], ids[known]))]
+        known = known[np.lexsort((at[known], twins[known], ids[known]))]
         # Neighbours that are both repeated are one run.
         new = np.ones(len(known), dtype=bool)
-        new[1:] = (ids[known[1:]] != ids[known[:-1]]) | (at[known[1:]] != at[known[:-1]] + n[known[:-1]])
+        new[1:] = (ids[known[1:]] != ids[known[:-1]]) | (twins[known[1:]] != twins[known[:-1]]) | (at[known[1:]] != at[known[:-1]] + n[known[:-1]])
         first = np.flatnonzero(new)
         runs = np.add.reduceat(n[known], first) if len(first) else first
         known, left = known[first], np.flatnonzero(~repeat)
         rows = np.concatenate([left, known])
-        spread = mix(ids[known].astype(np.uint64) + at[known].astype(np.uint64))
+        spread = mix(ids[known].astype(np.uint64) + twins[known].astype(np.uint64) + at[known].astype(np.uint64))
         return pa.RecordBatch.from_arrays([
             pa.array(np.concatenate([keys[left], spread]).view(np.int64)), pa.array(ids[rows]), pa.array(at[rows]),
             pa.array(np.concatenate([n[left], runs])),
-            pa.array([content[i] for i in order[left].tolist()] + [None] * len(known), pa.binary()), pa.array(alone[rows])],
-            names=["key", "id", "at", "n", "stretch", "alone"])
+            pa.array([content[i] for i in order[left].tolist()] + [None] * len(known), pa.binary()), pa.array(alone[rows]),
+            pa.array(twins[rows])], names=["key", "id", "at", "n", "stretch", "alone", "twin"])
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in slices(batches, "text"):
-            texts, ids = Texts(batch.column("text")), batch.column("id").to_numpy(zero_copy_only=False)
+            texts = Texts(batch.column("text"))
+            ids, twins = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "twin"))
             starts, keys, _ = string_keys(texts, length, run)
             again = maybe_repeated(sketch.value, keys)
             starts, keys = starts[again], keys[again]
@@ -244,7 +245,7 @@ def open_stretches(source: DataFrame, length: int, run: int) -> DataFrame:
             begin, end = starts[first], starts[np.append(first[1:], len(starts)) - 1] + length
             raw, sums, alone = texts.data.tobytes(), range_hashes(texts.byte_values(), begin, end), alone[first]
             waiting.append((np.where(alone, sums, keys[first]), ids[owner[first]], begin - texts.bounds[owner[first]], sums,
-                            end - begin, [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], alone))
+                            end - begin, [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], alone, twins[owner[first]]))
             size += int((end - begin).sum())
             if size >= FLUSH_BYTES:
                 yield settle(waiting)
@@ -252,41 +253,42 @@ def open_stretches(source: DataFrame, length: int, run: int) -> DataFrame:
         if waiting:
             yield settle(waiting)
 
-    return source.mapInArrow(cut_out, "key long, id long, at long, n long, stretch binary, alone boolean")
+    return source.mapInArrow(cut_out, "key long, id long, at long, n long, stretch binary, alone boolean, twin long")
 
 
 def repeated_strings(source: DataFrame, length: int, run: int) -> DataFrame:
-    """Runs (id, at, n) of string starts in ``source`` (id long, text) that occur earlier too."""
+    """Runs (id, twin, at, n) of string starts in ``source`` (id, twin, text) that occur earlier too."""
     def compare(table: pa.Table) -> pa.Table:
-        ids, at, n = (table.column(c).to_numpy() for c in ("id", "at", "n"))
+        ids, twins, at, n = (table.column(c).to_numpy() for c in ("id", "twin", "at", "n"))
         content, alone = table.column("stretch").to_pylist(), table.column("alone").to_pylist()
-        order = np.lexsort((at, ids))
-        known, distinct, found = {}, [], [(ids[i], at[i], n[i]) for i in order.tolist() if content[i] is None]
+        order = np.lexsort((at, twins, ids))
+        known, distinct, found = {}, [], [(ids[i], twins[i], at[i], n[i]) for i in order.tolist() if content[i] is None]
         for i in order.tolist():
             if content[i] is not None:
                 if known.setdefault(content[i], i) == i:
                     if not alone[i]:  # a string cut out alone has no equal within longer stretches
                         distinct.append(i)
-                elif (ids[i], at[i]) != (ids[known[content[i]]], at[known[content[i]]]):
-                    found.append((ids[i], at[i], n[i]))
+                elif any(x[i] != x[known[content[i]]] for x in (ids, twins, at)):
+                    found.append((ids[i], twins[i], at[i], n[i]))
         for i, again in zip(distinct, repeated_starts([content[i] for i in distinct], length, SHARD_BYTES)):
-            found += [(ids[i], at[i] + a, m) for a, m in zip(*_runs(again))]
-        columns = np.array(found, dtype=np.int64).reshape(-1, 3).T
-        return pa.table({"id": columns[0], "at": columns[1], "n": columns[2]})
+            found += [(ids[i], twins[i], at[i] + a, m) for a, m in zip(*_runs(again))]
+        columns = np.array(found, dtype=np.int64).reshape(-1, 4).T
+        return pa.table(dict(zip(("id", "twin", "at", "n"), columns)))
 
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket = F.pmod(F.col("key"), F.lit(-(-total // BUCKET_BYTES) or 1))
-    return open_stretches(source, length, run).groupBy(bucket.alias("bucket")).applyInArrow(compare, "id long, at long, n long")
+    return open_stretches(source, length, run).groupBy(bucket.alias("bucket")).applyInArrow(compare, "id long, twin long, at long, n long")
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id, ``n_bytes``, ``n_removed``, ``n_spans`` of removed bytes and ``kept``, the other bytes.
 
     Texts count as UTF-8 and null texts as empty; what is kept may cut a character in two. Ids are
-    whole numbers and a null id counts as the largest. Rows that share an id must share the text.
+    whole numbers; null ids count as the largest, in the order of a hash of their texts. Rows that share any
+    other id must share the text.
     """
-    source = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
-    runs = repeated_strings(source, length, min(RUN, length)).groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+    source = identified(docs, id_col, text_col)
+    runs = repeated_strings(source, length, min(RUN, length)).groupBy("id", "twin").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -309,6 +311,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str =
             yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, columns), pa.array(kept, pa.binary())],
                                              names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = source.join(runs, "id", "left").select("id", "text", "runs")
+    joined = source.join(runs, ["id", "twin"], "left").select(F.when(F.col("twin") == 0, F.col("id")).alias("id"), "text", "runs")
     cleaned = joined.mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return cleaned.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")
+    return cleaned.select(F.col("id").alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")

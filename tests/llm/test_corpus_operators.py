@@ -143,11 +143,23 @@ def test_frequent_phrase_is_spread(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "FREQUENT_STRINGS", 1000)
     texts = [(i, hashlib.sha256(b"a%d" % i).hexdigest() + "the phrase of all texts" + hashlib.sha256(b"b%d" % i).hexdigest())
              for i in range(500)]
-    stretches = suffix_dedup.open_stretches(spark.createDataFrame(texts, "id long, text string"), 60, 20)
+    stretches = suffix_dedup.open_stretches(spark.createDataFrame(texts, "id long, text string").withColumn("twin", F.lit(0).cast("long")), 60, 20)
     largest = stretches.groupBy("key").agg(F.sum(F.octet_length("stretch")).alias("bytes")).agg(F.max("bytes")).first()[0]
     assert 0 < largest < 5000
 
 
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_texts_without_id_are_told_apart(spark, partitions):
+    """Of two texts without id that share a passage one keeps it, and a third loses nothing."""
+    shared, other = (" ".join(f"{c}{k}" for k in range(20)) for c in "so")
+    texts = [shared + " x", shared + " y", other]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").repartition(partitions)
+    for result in (remove_repeated_passages(docs, window=20), remove_repeated_strings(docs, length=len(shared))):
+        rows = result.collect()
+        kept = sorted(bytes(r["kept"]).decode().strip() if isinstance(r["kept"], (bytes, bytearray)) else r["kept"] for r in rows)
+        assert kept in (sorted([texts[0], "y", other]), sorted(["x", texts[1], other])) and {r["doc_id"] for r in rows} == {None}
+
+
 @pytest.mark.parametrize("partitions", [1, 6])
 def test_repeated_rows_keep_their_strings(spark, partitions):
     text = "".join(map(chr, range(40, 120)))
