@@ -48,9 +48,12 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 
 class Texts:
-    """The texts of one slice: bytes, document bounds and, on demand, words and their hashes."""
+    """The texts of one slice: bytes, document bounds and, on demand, words and their hashes.
 
-    def __init__(self, column: pa.Array):
+    ``separates`` flags the byte values that stand between words; by default the ASCII spaces.
+    """
+
+    def __init__(self, column: pa.Array, separates: np.ndarray = _IS_SPACE):
         column = column.fill_null("")
         wide = pa.types.is_large_string(column.type)
         bounds = np.frombuffer(column.buffers()[1], dtype=np.int64 if wide else np.int32)
@@ -59,6 +62,7 @@ class Texts:
         self.data = (np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]]
                      if data is not None and bounds[-1] > bounds[0] else np.zeros(0, dtype=np.uint8))
         self.bounds = bounds - bounds[0]
+        self._separates = separates
         self._words = None
 
     def __len__(self) -> int:
@@ -67,7 +71,7 @@ class Texts:
     def _find_words(self):
         if self._words is None:
             n = len(self.data)
-            word = ~_IS_SPACE[self.data]
+            word = ~self._separates[self.data]
             first = np.zeros(n + 1, dtype=bool)
             first[self.bounds] = True
             begins = word.copy()

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.collocations import collocations
 from keelson.llm.exact_dedup import exact_duplicates
 from keelson.llm.mixing import mix_sources
+from keelson.llm.neighbours import nearest_neighbours
 from keelson.llm.packing import pack_documents
 from keelson.llm.passage_dedup import remove_repeated_passages
 from keelson.llm.quality_model import score_quality
 from keelson.llm.quality_rules import apply_quality_rules
+from keelson.llm.ranked_search import search_documents
 from keelson.llm.sharding import shard_documents
 from keelson.llm.shingle_join import similar_documents
 from keelson.llm.suffix_dedup import remove_repeated_strings
@@ -80,3 +83,19 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of its exact copies stays."""
     return exact_duplicates(Tables(spark, folder).documents)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words that occur a hundred times or more."""
+    return collocations(Tables(spark, folder).documents)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    t = Tables(spark, folder)
+    return search_documents(t.documents, t.benchmark)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all vectors."""
+    return nearest_neighbours(Tables(spark, folder).embeddings, "vec_id % 50 = 0")
