@@ -1,11 +1,12 @@
 """Approximate nearest neighbours with a tree of k-means clusters, searched best bin first.
 
 1. A tree is fitted to a bounded sample: k-means splits the vectors of a node among its children until few are left.
-2. Every vector goes down the tree to a leaf. Leaves with many vectors are stored in several chunks.
+2. Every vector goes down the tree to a leaf.
 3. A query keeps the nodes it has seen in a priority queue and always opens the one whose centre is closest, so
    it visits leaves in the order of their promise. How many it visits is calibrated: for some queries the true
    neighbours are found among all vectors, and visits are widened until enough of these lie in a visited leaf.
-4. Queries meet the vectors of their leaves chunk by chunk, and the best of all chunks are kept.
+4. Leaves that follow each other in the tree are stored together in groups of bounded size. A query is sent once to
+   each group that holds leaves it visits, is compared with these leaves only, and returns with the best of them.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ from pyspark.sql import functions as F
 from keelson.session import new_run_folder
 
 NEIGHBOURS = 5
-RECALL = 0.97
+RECALL = 0.95
 SAMPLE_VECTORS = 1 << 16
 CALIBRATION_QUERIES = 256
 BRANCHES = 8
 LEAF_VECTORS = 256
 LEAF_SAMPLE = 16
-CHUNK_ROWS = 1 << 14
+GROUP_VECTORS = 1 << 16
+GROUP_QUERIES = 1 << 12
 SLACK = 1e-9
 
+NO_MATCHES = pa.RecordBatch.from_pydict({"query": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+
 
 def directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
@@ -123,6 +127,18 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["query", "id", "score"])
 
 
+def group_leaves(sizes: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """Per leaf its first group and the number of groups it fills, given how many vectors each leaf has."""
+    out, group, filled = {}, -1, GROUP_VECTORS
+    for leaf, n in sorted(sizes.items()):
+        parts = -(-n // GROUP_VECTORS)
+        if filled + n > GROUP_VECTORS:
+            group, filled = group + 1, 0
+        out[leaf] = group, parts
+        group, filled = group + parts - 1, filled + n if parts == 1 else GROUP_VECTORS
+    return out
+
+
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -182,34 +198,40 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, r
     queries = index.where("asks").dropDuplicates(["id"]).select("id", "vector")
     visits = _calibrated_visits(index, queries, tree, k, recall)
 
+    sizes = dict(tuple(r) for r in index.groupBy("leaf").count().collect())  # no more leaves than the sample allows
+    groups = group_leaves(sizes)
+
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaves = [shared.value.visit(p, visits) for p in directions(_matrix(batch.column("vector")))] if len(batch) else []
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))], names=["id", "vector", "leaves"])
+            to = [sorted({g for leaf in own if leaf in groups for g in range(groups[leaf][0], sum(groups[leaf]))}) for own in leaves]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32())), pa.array(to, pa.list_(pa.int64()))],
+                                             names=["id", "vector", "leaves", "groups"])
 
-    planned = queries.mapInArrow(plan, "id long, vector array<double>, leaves array<int>")
-    planned.write.parquet(f"{folder}/queries")
-    visiting = spark.read.parquet(f"{folder}/queries").select("id", "vector", F.explode("leaves").alias("leaf"))
+    queries.mapInArrow(plan, "id long, vector array<double>, leaves array<int>, groups array<long>").write.parquet(f"{folder}/queries")
+    asking = spark.read.parquet(f"{folder}/queries").withColumn("group", F.explode("groups")).drop("groups")
+    places = spark.createDataFrame([(leaf, *place) for leaf, place in groups.items()], "leaf int, first long, parts long")
+    stored = index.join(F.broadcast(places), "leaf").withColumn("group", F.col("first") + F.pmod(F.xxhash64("id"), "parts"))
 
-    # A leaf with many vectors or queries is cut into chunks of both; each pair of chunks is one group.
-    def chunks(of: DataFrame, name: str) -> DataFrame:
-        return of.groupBy("leaf").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias(name))
-
-    sizes = chunks(index, "row_chunks").join(chunks(visiting, "query_chunks"), "leaf")
-
-    def placed(of: DataFrame, own: str, other: str) -> DataFrame:
-        every = F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)
-        return of.join(sizes, "leaf").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s"))).withColumn(other, F.explode(every))
-
-    left, right = placed(visiting, "query_chunk", "row_chunk"), placed(index, "row_chunk", "query_chunk")
-    group, columns = ["leaf", "row_chunk", "query_chunk"], ["id", "vector"]
+    # Many queries of one group are cut into parts, each of which meets all vectors of the group.
+    parts = asking.groupBy("group").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("parts"))
+    asking = asking.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    stored = stored.drop("parts").join(parts, "group").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
 
     def search(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        if not len(asking) or not len(stored):
-            return pa.table({"query": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        return pa.Table.from_batches([best_matches(asking.column("id").to_numpy(), _matrix(asking.column("vector")),
-                                                   stored.column("id").to_numpy(), _matrix(stored.column("vector")), k)])
-
-    found = left.select(*group, *columns).groupBy(*group).cogroup(right.select(*group, *columns).groupBy(*group)).applyInArrow(
-        search, "query long, id long, score double")
+        own, points, leaves = asking.column("id").to_numpy(), _matrix(asking.column("vector")), asking.column("leaves").combine_chunks()
+        query, visited = np.repeat(np.arange(len(own)), leaves.value_lengths().to_numpy()), leaves.flatten().to_numpy()
+        ids, vectors, leaf = stored.column("id").to_numpy(), _matrix(stored.column("vector")), stored.column("leaf").to_numpy()
+        found = [NO_MATCHES]
+        for each in np.unique(leaf).tolist():
+            visitors, here = query[visited == each], leaf == each
+            if len(visitors):
+                found.append(best_matches(own[visitors], points[visitors], ids[here], vectors[here], k))
+        matches = pa.Table.from_batches(found).sort_by([("query", "ascending"), ("score", "descending"), ("id", "ascending")])
+        query = matches.column("query").to_numpy()
+        return matches.filter(pa.array(np.arange(len(query)) - np.searchsorted(query, query) < k))
+
+    key = ["group", "part"]
+    found = asking.select(*key, "id", "vector", "leaves").groupBy(*key).cogroup(
+        stored.select(*key, "id", "vector", "leaf").groupBy(*key)).applyInArrow(search, "query long, id long, score double")
     return _ranked(found, k).select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_col), "score")

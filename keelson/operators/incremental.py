@@ -13,14 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from keelson.sources.tables import read_if_exists
 
 
 def committed_runs(spark: SparkSession, landing: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{landing}/log")
-    except AnalysisException:
-        return None
+    return read_if_exists(spark, f"{landing}/log")
 
 
 def extract_increment(spark: SparkSession, source: DataFrame, landing: str, keys: list[str], ts_col: str,

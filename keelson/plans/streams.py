@@ -1,38 +1,45 @@
-"""Streaming jobs run to completion over the tables' files, and the daily inventory merge."""
+"""Streaming jobs run to completion over the tables' files, and the daily inventory merge.
+
+``out`` names the folder of a job's store and checkpoint; a job started again with the same one goes on from there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.operators.inventory import merge_listings
+from keelson.operators.inventory import merge_days, snapshot_store
 from keelson.session import new_run_folder
 from keelson.sources.tables import Tables
 from keelson.streaming import jobs as J
-from keelson.streaming.state import file_stream, read_upserted, run_to_completion, start_upsert_sink
-
+from keelson.streaming.state import file_stream, merge_available
 
-def _run(spark: SparkSession, updates: DataFrame, label: str, key: list[str], out: str | None) -> DataFrame:
-    out = out or new_run_folder(spark, label)
-    run_to_completion(lambda: start_upsert_sink(updates, f"{out}/state", f"{out}/checkpoint"))
-    return read_upserted(spark, f"{out}/state", key)
+BACKLOG_DAYS = 28  # merged together while a store catches up
 
 
 def readiness_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    polls = file_stream(spark, folder, "status_log")
-    return _run(spark, J.readiness_updates(polls), "readiness-stream", ["resource_id"], out)
+    out = out or new_run_folder(spark, "readiness-stream")
+    store = J.poll_store(spark, f"{out}/store")
+    merge_available(file_stream(spark, folder, "status_log"), store, f"{out}/checkpoint")
+    return J.readiness(store.read())
 
 
 def snapshot_listing_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    listings = file_stream(spark, folder, "snapshots")
-    return _run(spark, J.listing_updates(listings), "listing-stream", ["snapshot_id"], out)
+    """The inventory that :func:`snapshot_inventory_upsert` keeps, from a stream of listing rows."""
+    out = out or new_run_folder(spark, "listing-stream")
+    store = snapshot_store(spark, f"{out}/store")
+    merge_available(file_stream(spark, folder, "snapshots"), store, f"{out}/checkpoint")
+    return store.read().select("snapshot_id", "state", "listed_at")
 
 
 def backup_freshness_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    listings = file_stream(spark, folder, "snapshots")
-    return _run(spark, J.freshness_updates(listings), "freshness-stream", ["owner_name"], out)
+    out = out or new_run_folder(spark, "freshness-stream")
+    store = J.owned_snapshot_store(spark, f"{out}/store")
+    merge_available(J.owned_snapshots(file_stream(spark, folder, "snapshots")), store, f"{out}/checkpoint")
+    return J.freshness(store.read())
 
 
-def snapshot_inventory_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Merge the snapshot listings day by day into a stored inventory and return its final version."""
-    store = store or new_run_folder(spark, "snapshot-inventory")
-    return merge_listings(spark, Tables(spark, folder).snapshots, store)
+def snapshot_inventory_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge the snapshot listings into a stored inventory in order of their days, and return it."""
+    store = snapshot_store(spark, out or new_run_folder(spark, "snapshot-inventory"))
+    merge_days(Tables(spark, folder).snapshots, store, BACKLOG_DAYS)
+    return store.read()

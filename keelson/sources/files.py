@@ -43,26 +43,46 @@ def parquet_read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """One row per top-level column: position, name, Spark type string, nullability."""
-    rows = [(i, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
-    return spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
+def _required_columns(spark: SparkSession, file: str) -> set[str]:
+    """The top-level columns of a Parquet file that can't hold null."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+        return {f.getName() for f in fields if f.getRepetition().name() == "REQUIRED"}
+    finally:
+        reader.close()
 
 
 def parquet_schema_report(spark: SparkSession, path: str) -> DataFrame:
-    """The schema of a Parquet dataset as rows (read from the file footers)."""
-    return schema_report(spark, spark.read.parquet(path).schema)
+    """One row per top-level column of a Parquet dataset: position, name, Spark type string, nullability as stored.
+
+    Spark reads every column as nullable, so nullability comes from a file's footer. Like Spark's own schema, it
+    is taken from one file of the dataset.
+    """
+    stored = spark.read.parquet(path)
+    files = sorted(stored.inputFiles())
+    required = _required_columns(spark, files[0]) if files else set()
+    rows = [(i, f.name, f.dataType.simpleString(), f.name not in required) for i, f in enumerate(stored.schema.fields)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
 
 
 def csv_export(df: DataFrame, path: str, num_files: int = 1) -> None:
-    """Replace folder ``path`` with ``num_files`` headed CSV files holding ``df``.
+    """Replace folder ``path`` with exactly ``num_files`` headed CSV files holding ``df``.
 
     ``repartition`` (not ``coalesce``) sets the file count, so the work that
     produces ``df`` keeps its own parallelism and only the write is narrowed.
+    Spark writes no file for a partition without rows; headed files without rows make up for these.
     """
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
     df.repartition(num_files).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    written = len(df.sparkSession.read.text(path).inputFiles())
+    no_rows = df.sparkSession.createDataFrame([], df.schema).coalesce(1)
+    for _ in range(num_files - written):
+        no_rows.write.mode("append").options(**CSV_OPTIONS).csv(path)
 
 
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

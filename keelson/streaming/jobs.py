@@ -1,39 +1,41 @@
 """Streaming versions of the current-state rules.
 
-Each function turns a stream of raw rows into an update-mode aggregation
-whose final result equals the batch rule over all rows.
+Each job has a store that the stream's rows are merged into, and a view of it that equals the batch rule over all
+rows seen so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.polling import is_ready_poll
 from keelson.operators.snapshots import snapshot_owner
+from keelson.sources.keyed_store import KeyedStore
 
 
-def readiness_updates(polls: DataFrame) -> DataFrame:
-    """Latest poll per resource; late rows with a greater (ts, seq) still win, repeats change nothing."""
-    order = F.struct("ts", "seq", "received_at", "state")
-    agg = polls.groupBy("resource_id").agg(F.max_by(F.struct("kind", "ts", "state"), order).alias("r"))
-    return agg.select("resource_id", F.col("r.kind").alias("kind"), F.col("r.ts").alias("latest_ts"),
-                      F.col("r.state").alias("latest_state"),
-                      is_ready_poll(F.col("r.kind"), F.col("r.state")).alias("ready"))
+def poll_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The latest poll per resource; late rows with a greater (ts, seq) still win, repeats change nothing."""
+    schema = "resource_id string, kind string, ts timestamp, seq long, received_at timestamp, state string"
+    return KeyedStore(spark, path, schema, key=["resource_id"], order=["ts", "seq", "received_at", "state"])
 
 
-def listing_updates(listings: DataFrame) -> DataFrame:
-    """Current state per snapshot: the row with the greatest (listed_at, state)."""
-    agg = listings.groupBy("snapshot_id").agg(
-        F.max_by(F.struct("state", "listed_at"), F.struct("listed_at", "state")).alias("r"))
-    return agg.select("snapshot_id", F.col("r.state").alias("state"), F.col("r.listed_at").alias("listed_at"))
+def readiness(polls: DataFrame) -> DataFrame:
+    return polls.select("resource_id", "kind", F.col("ts").alias("latest_ts"), F.col("state").alias("latest_state"),
+                        is_ready_poll(F.col("kind"), F.col("state")).alias("ready"))
 
 
-def freshness_updates(listings: DataFrame) -> DataFrame:
-    """Per owner name: newest creation time and number of distinct snapshots seen so far."""
-    owned = (listings.select(snapshot_owner(F.col("kind"), F.col("instance_name"), F.col("name")).alias("owner_name"),
-                             "snapshot_id", "created_at")
-             .where(F.col("owner_name").isNotNull())
-             .dropDuplicates(["owner_name", "snapshot_id"]))
-    return owned.groupBy("owner_name").agg(F.max("created_at").alias("latest_created"),
-                                           F.count(F.lit(1)).alias("n_snapshots"))
+def owned_snapshot_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The snapshots of each owner name, each with its newest creation time."""
+    return KeyedStore(spark, path, "owner_name string, snapshot_id string, created_at timestamp",
+                      key=["owner_name", "snapshot_id"], order=["created_at"])
+
+
+def owned_snapshots(listings: DataFrame) -> DataFrame:
+    owner = snapshot_owner(F.col("kind"), F.col("instance_name"), F.col("name")).alias("owner_name")
+    return listings.select(owner, "snapshot_id", "created_at").where(F.col("owner_name").isNotNull())
+
+
+def freshness(owned: DataFrame) -> DataFrame:
+    """Per owner name: newest creation time and number of distinct snapshots."""
+    return owned.groupBy("owner_name").agg(F.max("created_at").alias("latest_created"), F.count(F.lit(1)).alias("n_snapshots"))

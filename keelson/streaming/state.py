@@ -1,24 +1,20 @@
-"""Keyed current-state streams with a restartable, idempotent sink.
+"""Streams that keep a keyed store current, restartable at any point.
 
-A stream is reduced with a stateful aggregation keyed by the entity id (no
-watermark: listings arrive in no particular order and a late row must still
-take effect, so state holds one row per entity, not per input row). In
-update mode each micro-batch emits only the keys it changed; ``foreachBatch``
-appends them to ``<out>/batch=<id>``. A replayed batch after a restart
-appends identical rows, and readers take, per key, the row of the greatest
-batch, so replays change nothing and no output folder is ever deleted.
+``foreachBatch`` merges each micro-batch into a :class:`~keelson.sources.keyed_store.KeyedStore` under its batch id. A
+batch replayed after a restart is merged once, and since the store keeps the greatest row per key, rows may come
+late and in any order. The store is all the state there is: the query itself keeps none.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from keelson.sources.keyed_store import KeyedStore
+
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,33 +38,19 @@ def _is_local_file(path: str) -> bool:
     return "://" not in path and os.path.isfile(local)
 
 
-def start_upsert_sink(updates: DataFrame, out_path: str, checkpoint_path: str,
-                      available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Start writing an update-mode aggregation to ``out_path`` as per-batch appends."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{out_path}/batch={batch_id}")
+def start_merging(rows: DataFrame, store: KeyedStore, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+    """Start merging the stream ``rows`` into ``store``; by default it ends once all present input is merged."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        store.merge(batch, [f"{checkpoint_path} {batch_id}"])
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_path))
-    if query_name:
-        writer = writer.queryName(query_name)
+    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def read_upserted(spark: SparkSession, out_path: str, key: list[str]) -> DataFrame:
-    """Current rows of an upsert sink: per key, the row written by the greatest batch."""
-    df = spark.read.parquet(out_path)
-    value_cols = [c for c in df.columns if c != "batch"]
-    return (df.groupBy(*key)
-            .agg(F.max_by(F.struct(*value_cols), F.col("batch")).alias("r"))
-            .select("r.*"))
-
-
-def run_to_completion(build: Callable[[], StreamingQuery]) -> None:
-    """Start a query and wait until it has processed all available input."""
-    q = build()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+def merge_available(rows: DataFrame, store: KeyedStore, checkpoint_path: str) -> None:
+    """Merge all present input of the stream, from where the last run ended."""
+    query = start_merging(rows, store, checkpoint_path)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))

@@ -47,9 +47,10 @@ def rows() -> list[tuple]:
                    (3250, [1.0]), (3300, []), (None, made[0][1])]
 
 
-@pytest.mark.parametrize("chunk", [1 << 14, 70])
-def test_neighbours_match_brute_force(spark, rows, monkeypatch, chunk):
-    monkeypatch.setattr(neighbours, "CHUNK_ROWS", chunk)
+@pytest.mark.parametrize("limit", [1 << 14, 300])
+def test_neighbours_match_brute_force(spark, rows, monkeypatch, limit):
+    monkeypatch.setattr(neighbours, "GROUP_VECTORS", limit)
+    monkeypatch.setattr(neighbours, "GROUP_QUERIES", limit // 20)
     df = spark.createDataFrame([(i, v, 1, "clash", 2) for i, v in rows], SCHEMA).repartition(5)
     got, want = answers(nearest_neighbours(df, "vec_id % 50 = 0", recall=1.0)), brute(rows, 5)
     assert got.keys() == want.keys()
@@ -82,6 +83,11 @@ def test_tree_visits_every_leaf_once():
     assert len(order) == len(set(order)) and homes <= set(order) and len(homes) > 20
 
 
+def test_groups_of_leaves_are_bounded(monkeypatch):
+    monkeypatch.setattr(neighbours, "GROUP_VECTORS", 10)
+    assert neighbours.group_leaves({3: 4, 5: 6, 6: 1, 8: 25, 9: 2}) == {3: (0, 1), 5: (0, 1), 6: (1, 1), 8: (2, 3), 9: (5, 1)}
+
+
 def test_best_matches_keeps_all_but_the_query():
     vectors = np.array([[1.0, 0.0]] * 20 + [[1.0, 0.1]])
     found = best_matches(np.array([3]), vectors[:1], np.arange(21), vectors, 5).to_pydict()

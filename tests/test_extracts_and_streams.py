@@ -5,16 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators.catalog import multiset_difference, reconcile
-from keelson.operators.inventory import merge_listings, read_inventory
+from keelson.operators.inventory import merge_days, snapshot_store
 from keelson.operators.snapshots import SNAPSHOT_STATE_COLUMNS, snapshot_current_state
 from keelson.sources import files as FS
+from keelson.sources.keyed_store import KeyedStore
 from keelson.sources.jdbc import jdbc_parallel_scan, partition_options, strip_sql_text
-from keelson.streaming import jobs as J
-from keelson.streaming.state import file_stream, read_upserted, run_to_completion, start_upsert_sink
+from keelson.streaming.state import file_stream, merge_available
 from tests.conftest import norm_rows
 
 UTC = dt.timezone.utc
@@ -108,6 +110,22 @@ def test_schema_report_lists_columns(spark, sf0001):
     assert any(r.data_type == "array<struct<Key:string,Value:string>>" for r in rep)
 
 
+def test_schema_report_tells_required_columns(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "a b.parquet")
+    schema = pa.schema([pa.field("id", pa.int64(), nullable=False), pa.field("name", pa.string())])
+    pq.write_table(pa.table({"id": [1], "name": ["x"]}, schema=schema), path)
+    assert [(r.column_name, r.nullable) for r in FS.parquet_schema_report(spark, path).collect()] == [("id", False), ("name", True)]
+
+
+@pytest.mark.parametrize("n_rows", [0, 2])
+def test_csv_export_writes_as_many_files_as_asked(spark, scratch_dir, n_rows):
+    df = spark.createDataFrame(awkward_rows(), AWKWARD).limit(n_rows)
+    FS.csv_export(df, scratch_dir, num_files=4)
+    files = [os.path.join(scratch_dir, f) for f in os.listdir(scratch_dir) if f.endswith(".csv")]
+    assert len(files) == 4 and all(open(f, encoding="utf-8").readline() == "i,s,t\n" for f in files)
+    assert FS.csv_read(spark, scratch_dir, df.schema).count() == n_rows
+
+
 def _split_into_parts(spark, src, folder, n):
     df = spark.read.parquet(src).withColumn("_part", F.pmod(F.xxhash64("snapshot_id"), F.lit(n)))
     for k in range(n):
@@ -122,6 +140,7 @@ def test_listing_stream_restarts_without_loss(spark, sf0001, scratch_dir):
     os.makedirs(inbox)
     schema = spark.read.parquet(src).schema
     out = os.path.join(scratch_dir, "out")
+    store = snapshot_store(spark, f"{out}/store")
 
     def move(k):
         for f in os.listdir(f"{staged}/part{k}"):
@@ -130,7 +149,7 @@ def test_listing_stream_restarts_without_loss(spark, sf0001, scratch_dir):
 
     def run():
         stream = file_stream(spark, os.path.dirname(inbox), "snapshots", schema)
-        run_to_completion(lambda: start_upsert_sink(J.listing_updates(stream), f"{out}/state", f"{out}/ckpt"))
+        merge_available(stream, store, f"{out}/ckpt")
 
     move(0)
     run()
@@ -138,24 +157,37 @@ def test_listing_stream_restarts_without_loss(spark, sf0001, scratch_dir):
     move(2)
     run()  # restart from the checkpoint with new files
     run()  # nothing new: replays change nothing
-    got = read_upserted(spark, f"{out}/state", ["snapshot_id"])
-    want = snapshot_current_state(spark.read.parquet(src)).select("snapshot_id", "state", "listed_at")
-    assert norm_rows(got.collect()) == norm_rows(want.collect())
-
-
-def test_inventory_merge_is_idempotent_and_resumes(spark, sf0001, scratch_dir):
-    snaps = spark.read.parquet(os.path.join(sf0001, "snapshots.parquet"))
-    store = os.path.join(scratch_dir, "inventory")
-    cutoff = dt.datetime(2026, 11, 1, tzinfo=UTC)
-    early = snaps.where(F.col("listed_at") < F.lit(cutoff))
-    merge_listings(spark, early.where(F.crc32(F.col("snapshot_id").cast("binary")) % 2 == 0), store)  # half of each day
-    merge_listings(spark, snaps, store, commit=False)  # stopped before its commit
-    assert read_inventory(spark, store).count() < early.select("snapshot_id").distinct().count()
-    final = merge_listings(spark, snaps, store)
-    again = merge_listings(spark, snaps, store)
+    want = snapshot_current_state(spark.read.parquet(src)).select(*SNAPSHOT_STATE_COLUMNS)
+    assert norm_rows(store.read().collect()) == norm_rows(want.collect())
+    assert len(store.merged_batches()) == 2
+
+
+def test_inventory_merges_days_in_order_and_resumes(spark, sf0001, scratch_dir):
+    snaps = spark.read.parquet(os.path.join(sf0001, "snapshots.parquet")).where("listed_at < timestamp '2026-09-12'")
+    store = snapshot_store(spark, os.path.join(scratch_dir, "inventory"))
+    on_time = snaps.where(F.crc32(F.col("snapshot_id").cast("binary")) % 5 > 0)
+    days = sorted({r["listed_at"].date() for r in on_time.select("listed_at").collect()})
+    assert merge_days(on_time, store, max_merges=3) == 3
+    merged = store.merged_batches()
+    assert {m[:10] for m in merged} == {str(d) for d in days[:3]}
+    store.merge(on_time, ["cut short"], commit=False)  # stopped before its commit: nobody sees it
+    assert store.read().agg(F.max("listed_at")).first()[0].date() == days[2]
+    assert merge_days(on_time, store, days_at_once=4) == -(-(len(days) - 3) // 4)
+    merge_days(snaps, store, days_at_once=50)  # late rows of days that were merged before
     want = snapshot_current_state(snaps).select(*SNAPSHOT_STATE_COLUMNS)
-    assert norm_rows(final.collect()) == norm_rows(want.collect())
-    assert norm_rows(again.collect()) == norm_rows(read_inventory(spark, store).collect())
+    assert norm_rows(store.read().collect()) == norm_rows(want.collect())
+    assert merge_days(snaps, store) == 0
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+    store = KeyedStore(spark, scratch_dir, "k string, at int, v string", key=["k"], order=["at", "v"], buckets=8)
+    store.merge(spark.createDataFrame([(str(i), 1, "old") for i in range(100)], "k string, at int, v string"), ["a"])
+    before = {f for f in store.read().inputFiles()}
+    store.merge(spark.createDataFrame([("7", 2, "new"), ("7", 0, "late"), ("7", 2, "new")], "k string, at int, v string"), ["b"])
+    assert len(before - set(store.read().inputFiles())) == 1
+    assert store.read().count() == 100 and [tuple(r) for r in store.read().where("v <> 'old'").collect()] == [("7", 2, "new")]
+    store.merge(spark.createDataFrame([("7", 3, "again")], "k string, at int, v string"), ["b"])  # a batch counts once
+    assert store.read().where("v = 'again'").isEmpty()
 
 
 def test_incremental_extract_survives_an_interrupted_run(spark, sf0001, scratch_dir):
