@@ -13,6 +13,7 @@ once per phrase. At the end the phrases found are counted under their text, so t
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -30,6 +31,7 @@ MAX_WORDS = 5
 TOP = 2000
 SHARDS = 3
 WAITING_KEYS = 1 << 22
+WAITING_NAMES = 1 << 20
 LATE = 0x20761D6478BD642F  # marks the keys of phrases that became frequent in the last cycle
 MIN_SKETCH_BITS, MAX_SKETCH_BITS = 20, 28
 
@@ -159,16 +161,30 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int, shards: i
 
 def _count_by_text(texts: DataFrame, known: Known, max_words: int) -> DataFrame:
     """(lang, phrase, size, n) of the phrases that ``known`` finds; size 0 has each language's number of words."""
+    def rows(total: Counter, names: dict[int, tuple[str, str | None, int]]) -> pa.RecordBatch:
+        columns = zip(*(names[key] + (n,) for key, n in total.items()))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            columns, [pa.string(), pa.string(), pa.int32(), pa.int64()])], names=["lang", "phrase", "size", "n"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, names = Counter(), {}
         for batch in slices(batches, "text"):
             phrases, langs = Phrases(batch), batch.column("lang").to_pylist()
             owner = owners(phrases.texts.word_bounds)
-            rows = [(lang, None, 0, n) for lang, n in zip(langs, phrases.texts.n_words().tolist())]
+            for lang, n in zip(langs, phrases.texts.n_words().tolist()):
+                names[lang] = lang, None, 0
+                total[lang] += n
             for size, at, keys, reached in phrases.grow(known, max_words):
-                _, first, n = np.unique(keys[reached], return_index=True, return_counts=True)
-                rows += [(langs[owner[i]], phrases.text(i, size), size, k) for i, k in zip(at[reached][first].tolist(), n.tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows), [pa.string(), pa.string(), pa.int32(), pa.int64()])], names=["lang", "phrase", "size", "n"])
+                found, first, n = np.unique(keys[reached], return_index=True, return_counts=True)
+                for key, i, k in zip(found.tolist(), at[reached][first].tolist(), n.tolist()):
+                    if key not in names:
+                        names[key] = langs[owner[i]], phrases.text(i, size), size
+                    total[key] += k
+            if len(names) >= WAITING_NAMES:
+                yield rows(total, names)
+                total, names = Counter(), {}
+        if total:
+            yield rows(total, names)
 
     return texts.mapInArrow(scan, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(
         F.sum("n").alias("n"))

@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Pair tables above this many rows are matched by a join instead of being
-# shipped to every task as a constant.
-MAX_INLINE_PAIRS = 10_000
+CHUNK_PAIRS = 100
 
 
 def _fold_positions(words: Column, first: Column, second: Column) -> Column:
@@ -122,47 +120,29 @@ def _fold_hits(hits: Column, first: Column, second: Column) -> Column:
     return F.coalesce(F.aggregate(hits, init, step)["best"], F.lit(-1))
 
 
-def _pair_distances_inline(lists: DataFrame, pairs: DataFrame, id_col: str, words_col: str) -> DataFrame:
-    first = _matchable(F.col("first_word"))
-    second = _matchable(F.col("second_word"))
-    pair_struct = F.struct(F.col("pair_id"), first.alias("first_word"), second.alias("second_word"))
-    all_pairs = pairs.select(F.sort_array(F.collect_list(pair_struct))).scalar()
-    pair_words = pairs.select(F.array_distinct(F.flatten(F.collect_list(F.array(first, second))))).scalar()
-    # Constants from the pair table are materialized as columns first: a
-    # subquery cannot be referenced from inside a lambda.
-    consts = lists.select(F.col(id_col), F.col(words_col), pair_words.alias("_pw"))
-    # One pass over each list keeps only the positions holding some pair word.
-    hits = F.filter(F.transform(F.col(words_col), lambda w, i: F.struct(i.alias("pos"), w.alias("w"))),
-                    lambda h: F.array_contains(F.col("_pw"), h["w"]))
-    with_hits = consts.select(F.col(id_col), hits.alias("_hits"))
-    # Generating one row per pair keeps the short hit array computed once per list.
-    per_pair = with_hits.select(F.col(id_col), F.col("_hits"), F.inline(all_pairs))
-    return per_pair.select(
-        F.col(id_col), F.col("pair_id").cast("int"),
-        _fold_hits(F.col("_hits"), F.col("first_word"), F.col("second_word")).cast("int").alias("min_distance"))
-
-
 def word_pair_distances(lists: DataFrame, pairs: DataFrame, id_col: str = "list_id",
                         words_col: str = "words") -> DataFrame:
     """Minimum distance for every (list row, pair row).
 
-    ``pairs`` has ``pair_id, first_word, second_word``. The pair table is
-    attached to every list as a constant array (a scalar subquery, no join)
-    and each list is folded once per pair, so the word lists are never
-    shuffled. Pair tables above ``MAX_INLINE_PAIRS`` rows are split by a hash
-    of ``pair_id`` into chunks of about that size, each handled the same way.
+    ``pairs`` has ``pair_id, first_word, second_word``. Pairs are gathered in chunks of about ``CHUNK_PAIRS``, one row
+    each, and lists meet these rows by an equality join on the chunk number. However many pairs there are, the
+    lists are read once; Spark broadcasts the chunks while they are small. A list is reduced to the positions of
+    a chunk's words first, and only these are folded for each pair.
     """
-    n_pairs = pairs.limit(MAX_INLINE_PAIRS + 1).count()
-    if n_pairs <= MAX_INLINE_PAIRS:
-        return _pair_distances_inline(lists, pairs, id_col, words_col)
-    n_chunks = -(-pairs.count() // MAX_INLINE_PAIRS)
-    chunk = F.pmod(F.xxhash64("pair_id"), F.lit(n_chunks))
-    parts = [_pair_distances_inline(lists, pairs.where(chunk == i), id_col, words_col)
-             for i in range(n_chunks)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    n_chunks = max(1, -(-pairs.count() // CHUNK_PAIRS))
+    pair = F.struct("pair_id", _matchable(F.col("first_word")).alias("first_word"), _matchable(F.col("second_word")).alias("second_word"))
+    chunks = (pairs.groupBy(F.pmod(F.xxhash64("pair_id"), F.lit(n_chunks)).cast("int").alias("_chunk"))
+              .agg(F.collect_list(pair).alias("_pairs"))
+              .withColumn("_words", F.array_distinct(F.concat("_pairs.first_word", "_pairs.second_word"))))
+    spread = lists.select(F.col(id_col), F.col(words_col).alias("_list"), F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk"))
+    hits = F.filter(F.transform("_list", lambda w, i: F.struct(i.alias("pos"), w.alias("w"))),
+                    lambda h: F.array_contains(F.col("_words"), h["w"]))
+    # Generating one row per pair keeps the short hit array computed once per list and chunk.
+    per_pair = spread.join(chunks, "_chunk").select(F.col(id_col), hits.alias("_hits"), "_pairs").select(
+        F.col(id_col), "_hits", F.inline("_pairs"))
+    return per_pair.select(
+        F.col(id_col), F.col("pair_id").cast("int"),
+        _fold_hits(F.col("_hits"), F.col("first_word"), F.col("second_word")).cast("int").alias("min_distance"))
 
 
 def word_frequencies(lists: DataFrame, words_col: str = "words") -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import snapshots as S
+from keelson.operators.ledger import ActionLedger
 from keelson.operators.lineage import copy_chain_origin as _copy_chain_origin
 from keelson.plans import AS_OF, BUSIEST_SERVER, OBSERVED_END, OBSERVED_START
 from keelson.session import new_run_folder
@@ -151,43 +153,43 @@ def daily_snapshot_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                        out: str | None = None) -> DataFrame:
     """The daily backup run over the whole fleet.
 
-    Decides, per server, whether today's snapshots exist, then writes the
-    backup, replication and purge action tables and the run report under
-    ``out`` (a fresh folder by default) and returns one summary row per server.
-    Snapshot existence and current snapshot rows are computed once and shared
-    by all rules.
+    Decides, per server, whether today's snapshots exist, then writes the backup, replication and purge action
+    tables and the run report to a folder of its own under ``out``, and returns one summary row per server.
+    Actions are recorded in the ledger of ``out``: run again on the same day, the job plans none of them anew.
+    Snapshot existence and current snapshot rows are computed once and shared by all rules.
     """
     t = Tables(spark, folder)
     out = out or new_run_folder(spark, "daily-snapshot-run")
+    run, ledger = f"{out}/run-{uuid.uuid4().hex}", ActionLedger(spark, f"{out}/ledger", as_of)
     instances, snapshots = t.instances, t.snapshots
     ex = S.snapshot_exists(instances, snapshots, as_of)
-    ex.write.parquet(f"{out}/exists")
-    ex = spark.read.parquet(f"{out}/exists")
+    ex.write.parquet(f"{run}/exists")
+    ex = spark.read.parquet(f"{run}/exists")
     current = S.current_rows(snapshots, ["snapshot_id", "kind", "region", "instance_name", "name",
                                          "snapshot_type", "state", "created_at", "listed_at"])
-    current.write.parquet(f"{out}/current_snapshots")
-    current = spark.read.parquet(f"{out}/current_snapshots")
-    actions = S.backup_actions(instances, snapshots, t.volumes, as_of, exists=ex)
-    actions.write.parquet(f"{out}/backup_actions")
-    S.replication_actions(instances, snapshots, as_of, current=current).write.parquet(f"{out}/replication_actions")
-    S.purge_actions(instances, snapshots, as_of, gated=True, exists=ex, current=current).write.parquet(
-        f"{out}/purge_actions")
-    S.run_report(ex, spark.read.parquet(f"{out}/backup_actions"), as_of).write.parquet(f"{out}/run_report")
-
-    def per_instance(path: str, cond) -> DataFrame:
-        return (spark.read.parquet(f"{out}/{path}").where(cond)
-                .groupBy("instance_id").agg(F.count(F.lit(1)).alias(path)))
+    current.write.parquet(f"{run}/current_snapshots")
+    current = spark.read.parquet(f"{run}/current_snapshots")
+    backups = ledger.record("backup", S.backup_actions(instances, snapshots, t.volumes, as_of, exists=ex),
+                            ["instance_id", "kind", "volume_id"], f"{run}/backup_actions")
+    copies = ledger.record("replication", S.replication_actions(instances, snapshots, as_of, current=current),
+                           ["instance_id", "snapshot_id"], f"{run}/replication_actions")
+    purges = S.purge_actions(instances, snapshots, as_of, gated=True, exists=ex, current=current).withColumn("action", F.lit("delete"))
+    purges = ledger.record("purge", purges, ["instance_id", "snapshot_id"], f"{run}/purge_actions")
+    S.run_report(ex, backups, as_of).write.parquet(f"{run}/run_report")
+
+    def per_instance(actions: DataFrame, action: str, name: str) -> DataFrame:
+        return actions.where(F.col("action") == action).groupBy("instance_id").agg(F.count(F.lit(1)).alias(name))
 
     flags = ex.groupBy("instance_id", "instance_name", "snapshot_name").agg(
         F.max(F.when(F.col("kind") == "db", F.col("exists"))).alias("db_exists"),
         F.max(F.when(F.col("kind") == "volume", F.col("exists"))).alias("volume_exists"))
     summary = (flags
-               .join(per_instance("backup_actions", F.col("action") == "create"), "instance_id", "left")
-               .join(per_instance("replication_actions", F.col("action") == "copy"), "instance_id", "left")
-               .join(per_instance("purge_actions", F.lit(True)), "instance_id", "left"))
+               .join(per_instance(backups, "create", "n_create"), "instance_id", "left")
+               .join(per_instance(copies, "copy", "n_copy"), "instance_id", "left")
+               .join(per_instance(purges, "delete", "n_purge"), "instance_id", "left"))
     return summary.select(
         "instance_id", "instance_name", "snapshot_name", "db_exists", "volume_exists",
         ((F.col("db_exists").cast("int") + F.col("volume_exists").cast("int")) * 2).cast("int").alias("status_code"),
-        F.coalesce(F.col("backup_actions"), F.lit(0)).cast("long").alias("n_create"),
-        F.coalesce(F.col("replication_actions"), F.lit(0)).cast("long").alias("n_copy"),
-        F.coalesce(F.col("purge_actions"), F.lit(0)).cast("long").alias("n_purge"))
+        F.coalesce("n_create", F.lit(0)).cast("long").alias("n_create"),
+        F.coalesce("n_copy", F.lit(0)).cast("long").alias("n_copy"),
+        F.coalesce("n_purge", F.lit(0)).cast("long").alias("n_purge"))

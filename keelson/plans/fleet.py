@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.operators import fleet as FL
 from keelson.operators import polling as P
 from keelson.plans import BUSIEST_SERVER, STACK_GROUP
+from keelson.sources.json_documents import parse_objects
+from keelson.sources.manifest import ACCOUNT
+from keelson.sources.nested import flatten_nested as _flatten_nested
 from keelson.sources.tables import Tables
 
 PRODUCTION_MARK = "-prd-"
@@ -84,3 +90,16 @@ def resource_readiness(spark: SparkSession, folder: str) -> DataFrame:
 
 def resource_wait_times(spark: SparkSession, folder: str) -> DataFrame:
     return P.resource_wait_times(Tables(spark, folder).status_log)
+
+
+def flatten_nested(spark: SparkSession, folder: str) -> DataFrame:
+    """All resource tags and all images that manifests name, as one searchable table of (source, id, positions, name, value)."""
+    t = Tables(spark, folder)
+    manifests = parse_objects(t.manifest_docs, "body", T.StructType([T.StructField("Accounts", T.ArrayType(ACCOUNT))]), "manifest")
+    tags = {"name": "Key", "value": "Value"}
+    parts = [("instances", t.instances, "tags[]", tags), ("volumes", t.volumes, "tags[]", tags), ("scaling_groups", t.scaling_groups, "tags[]", tags),
+             ("snapshots", t.snapshots, "tags[]", tags),
+             ("manifest_docs", manifests, "manifest.Accounts[].Regions[]", {"name": "RegionName", "value": "LatestAmiId"})]
+    flat = [_flatten_nested(df, path, fields, {"source": F.lit(name), "id": F.col(df.columns[0]).cast("string")})
+            for name, df, path, fields in parts]
+    return reduce(DataFrame.unionByName, flat)

@@ -42,7 +42,7 @@ def json_scan(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[D
     """
     files = spark.read.format("binaryFile").load(folder)
     text = F.col("content").cast("string")
-    read = files.select(F.col("_metadata.file_name").alias("file"), F.input_file_name().alias("path"),
+    read = files.select(F.element_at(F.split("path", "/"), -1).alias("file"), F.input_file_name().alias("path"),
                         F.when(F.is_valid_utf8(text), text).alias("text"))
     good = parse_objects(read, "text", schema, "document").where("document is not null").drop("text")
     # Spark's readers leave empty files out, but its listing has them.

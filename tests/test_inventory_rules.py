@@ -192,3 +192,35 @@ def test_latest_image_lookup_last_entry_wins_and_bad_documents_are_skipped(spark
     assert got == {"i1": ("second", "img-b"), "i2": (None, None)}
     drift = I.image_drift(I.latest_image_lookup(i, docs)).collect()
     assert [(r.instance_id, r.latest_image_id) for r in drift] == [("i1", "img-b")]
+
+
+def test_daily_run_plans_each_action_once(spark, sf0001, scratch_dir):
+    from keelson.operators.ledger import ActionLedger
+    from keelson.plans import AS_OF, backups
+
+    first = backups.daily_snapshot_run(spark, sf0001, out=scratch_dir).collect()
+    sums = [sum(r[c] for r in first) for c in ("n_create", "n_copy", "n_purge")]
+    rules = [backups.backup_actions(spark, sf0001).where("action = 'create'"),
+             backups.replication_actions(spark, sf0001).where("action = 'copy'"), backups.purge_actions(spark, sf0001)]
+    assert sums == [r.count() for r in rules] and min(sums) > 0
+    again = backups.daily_snapshot_run(spark, sf0001, out=scratch_dir).collect()
+    unplanned = [{**r.asDict(), "n_create": 0, "n_copy": 0, "n_purge": 0} for r in first]
+    assert sorted(map(str, (r.asDict() for r in again))) == sorted(map(str, unplanned))
+    ledger = ActionLedger(spark, f"{scratch_dir}/ledger", AS_OF)
+    assert [ledger.planned(r).count() for r in ("backup", "replication", "purge")] == sums
+    next_day = backups.daily_snapshot_run(spark, sf0001, as_of=AS_OF + dt.timedelta(days=1), out=scratch_dir)
+    assert next_day.agg({"n_create": "sum"}).first()[0] > 0
+
+
+def test_ledger_goes_on_after_a_stopped_run(spark, scratch_dir):
+    from keelson.operators.ledger import ActionLedger
+
+    ledger, schema = ActionLedger(spark, f"{scratch_dir}/ledger", dt.date(2026, 1, 1)), "server string, volume string, action string"
+    planned = spark.createDataFrame([("a", None, "create"), ("a", "v", "create"), ("b", "w", "wait")], schema)
+    ledger.record("backup", planned, ["server", "volume"], f"{scratch_dir}/1")
+    planned.write.parquet(f"{scratch_dir}/2")  # the next rule's table, written by a run that stopped before its log row
+    assert ledger.planned("copy") is None
+    now_ready = planned.replace("wait", "copy")
+    again = ledger.record("backup", now_ready, ["server", "volume"], f"{scratch_dir}/3")
+    assert sorted(r["action"] for r in again.collect()) == ["copy", "skip", "skip"]
+    assert ledger.record("copy", now_ready, ["server", "volume"], f"{scratch_dir}/4").where("action = 'skip'").isEmpty()

@@ -76,15 +76,16 @@ def test_pair_distances_match_brute_force_and_mirror(spark):
     assert all(by[(i, 1)] == by[(i, 2)] for i, _ in rows)
 
 
-def test_pair_distances_large_pair_table_uses_chunks(spark, monkeypatch):
-    monkeypatch.setattr(W, "MAX_INLINE_PAIRS", 3)
+def test_many_pairs_read_the_lists_once(spark, scratch_dir):
     rows = random_lists(seed=5, n=10)
-    pairs = [(k, a, b) for k, (a, b) in enumerate([("the", "of"), ("of", "a"), ("a", "The"), ("the", "the"),
-                                                    ("of.", "séla"), ("a", "of"), ("the", "a")])]
-    lists = spark.createDataFrame(rows, "list_id long, words array<string>")
-    p = spark.createDataFrame(pairs, "pair_id int, first_word string, second_word string")
-    got = sorted(tuple(r) for r in W.word_pair_distances(lists, p).collect())
-    assert got == sorted((i, k, brute_min(ws, a, b)) for i, ws in rows for k, a, b in pairs)
+    words = ["the", "of", "a", "The", "of.", "séla", "zzz"]
+    pairs = [(k, words[k % 7], words[k // 7 % 7]) for k in range(25_000)]
+    spark.createDataFrame(rows, "list_id long, words array<string>").write.parquet(f"{scratch_dir}/lists")
+    lists = spark.read.parquet(f"{scratch_dir}/lists")
+    found = W.word_pair_distances(lists, spark.createDataFrame(pairs, "pair_id int, first_word string, second_word string"))
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().toString().count("parquet") == 1
+    least = [(i, {(a, b): brute_min(ws, a, b) for a in words for b in words}) for i, ws in rows]
+    assert sorted(tuple(r) for r in found.collect()) == sorted((i, k, own[a, b]) for i, own in least for k, a, b in pairs)
 
 
 def test_frequencies_positions_and_cooccurrence(spark):
