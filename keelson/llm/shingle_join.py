@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.arrays import Texts, mix, owners, range_hashes, slices
-from keelson.llm.components import connected_components
+from keelson.llm.components import connected_components, smallest_linked
 from keelson.llm.signature_tree import link_sets
 from keelson.llm.sketch import count_keys, maybe_repeated
 from keelson.session import cut_lineage
@@ -117,20 +117,24 @@ def first_keys(keys: np.ndarray, groups: np.ndarray, least: np.ndarray) -> tuple
 
 
 def _settle(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Per distinct key the smallest id, and, without a key, which ids a task has already seen together."""
+    """Per distinct key one id that stands for its documents, and, without a key, which id stands for a document.
+
+    Documents that a task has seen together are known by the smallest id of their group, so that each of
+    them adds a single link, however many keys it shares.
+    """
     keys, ids = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
     new = np.ones(len(keys), dtype=bool)
     new[1:] = keys[1:] != keys[:-1]
-    smallest = ids[np.flatnonzero(new)][np.cumsum(new) - 1]
-    pairs = np.unique(np.stack([ids[~new], smallest[~new]], axis=1), axis=0)
-    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    n, m = int(new.sum()), len(pairs)
-    key = np.concatenate([keys[new], mix(pairs[:, 0].astype(np.uint64))]).view(np.int64)
+    members, groups = smallest_linked(ids, ids[np.flatnonzero(new)][np.cumsum(new) - 1])
+    keys, firsts = keys[new], groups[np.searchsorted(members, ids[new])]
+    own = members != groups
+    n, m = len(keys), int(own.sum())
+    key = np.concatenate([keys, mix(members[own].astype(np.uint64))]).view(np.int64)
     return pa.RecordBatch.from_arrays([
-        pa.array(key), pa.array(np.concatenate([ids[new], pairs[:, 0]])),
-        pa.array(np.concatenate([ids[new], pairs[:, 1]]), mask=np.repeat([True, False], [n, m]))], names=["key", "id", "with"])
+        pa.array(key), pa.array(np.concatenate([firsts, members[own]])),
+        pa.array(np.concatenate([firsts, groups[own]]), mask=np.repeat([True, False], [n, m]))], names=["key", "id", "with"])
 
 
 def clusters(source: DataFrame, n: int, percent: int) -> tuple[DataFrame, Broadcast]:
