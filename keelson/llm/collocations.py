@@ -8,13 +8,14 @@ needn't wait for a whole pass over the shorter ones.
 
 Tasks learn which phrases have reached the threshold from a sketch of bounded size. It may let phrases through
 that haven't: they get true counts of single shards, which can't lift them to the threshold. Each shard counts
-once per phrase. At the end the phrases found are counted under their text, so that no result rests on a hash.
+once per phrase. Phrases are known by 64-bit hashes while they are counted, and get their texts at the end.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -32,6 +33,7 @@ TOP = 2000
 SHARDS = 3
 WAITING_KEYS = 1 << 22
 WAITING_NAMES = 1 << 20
+NAMED_SHARE = 1 / 16
 LATE = 0x20761D6478BD642F  # marks the keys of phrases that became frequent in the last cycle
 MIN_SKETCH_BITS, MAX_SKETCH_BITS = 20, 28
 
@@ -117,8 +119,8 @@ def _membership(keys: DataFrame, n: int) -> Callable[[int], Known]:
     return lambda tag: lambda found: maybe_repeated(sketch.value, found ^ np.uint64(tag))
 
 
-def frequent_phrases(texts: DataFrame, min_count: int, max_words: int, shards: int, folder: str) -> tuple[DataFrame, int]:
-    """(id, size) of all phrases that occur ``min_count`` times, and how many they are.
+def frequent_phrases(texts: DataFrame, min_count: int, max_words: int, shards: int, folder: str) -> DataFrame:
+    """(id, size, n) of all phrases that occur ``min_count`` times, with their counts.
 
     ``texts`` (language, text, shard) holds the shards 0 to ``shards`` - 1. Of each phrase in sight, ``n`` is its
     count in the shards flagged in ``seen``; ``last`` is the last scan that met it, and ``since`` the first one that
@@ -151,7 +153,7 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int, shards: i
         n, newest = parts.agg(F.count("*"), F.max("since")).first()
         # Phrases are still being counted while a part of theirs was reached within the last cycle.
         if scan + 1 >= shards and (newest is None or newest + shards <= scan + 1):
-            return frequent.select(F.col("phrase").alias("id"), "size"), frequent.count()
+            return frequent.select(F.col("phrase").alias("id"), "size", "n")
         if n:
             is_late = F.col("since") > scan + 1 - shards
             marks = F.array("phrase", F.when(is_late, F.col("phrase").bitwiseXOR(F.lit(LATE))))
@@ -159,40 +161,65 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int, shards: i
             known, late = tests(0), tests(LATE)
 
 
-def _count_by_text(texts: DataFrame, known: Known, max_words: int) -> DataFrame:
-    """(lang, phrase, size, n) of the phrases that ``known`` finds; size 0 has each language's number of words."""
-    def rows(total: Counter, names: dict[int, tuple[str, str | None, int]]) -> pa.RecordBatch:
-        columns = zip(*(names[key] + (n,) for key, n in total.items()))
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            columns, [pa.string(), pa.string(), pa.int32(), pa.int64()])], names=["lang", "phrase", "size", "n"])
+def _name(texts: DataFrame, known: Known, wanted: Known, share: float, max_words: int) -> DataFrame:
+    """(phrase, lang, text, size) of ``wanted`` phrases, from ``share`` of the places where they stand, and, without a
+    phrase, the number of words per language."""
+    fields = [pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int64()]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), fields)], names=["phrase", "lang", "text", "size", "words"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, names = Counter(), {}
+        named: set[int] = set()
+        total = Counter()
         for batch in slices(batches, "text"):
-            phrases, langs = Phrases(batch), batch.column("lang").to_pylist()
-            owner = owners(phrases.texts.word_bounds)
+            phrases, langs, rows = Phrases(batch), batch.column("lang").to_pylist(), []
             for lang, n in zip(langs, phrases.texts.n_words().tolist()):
-                names[lang] = lang, None, 0
                 total[lang] += n
+            owner, random = owners(phrases.texts.word_bounds), np.random.default_rng(len(phrases.words))
             for size, at, keys, reached in phrases.grow(known, max_words):
-                found, first, n = np.unique(keys[reached], return_index=True, return_counts=True)
-                for key, i, k in zip(found.tolist(), at[reached][first].tolist(), n.tolist()):
-                    if key not in names:
-                        names[key] = langs[owner[i]], phrases.text(i, size), size
-                    total[key] += k
-            if len(names) >= WAITING_NAMES:
-                yield rows(total, names)
-                total, names = Counter(), {}
+                chosen = np.flatnonzero(reached & (random.random(len(keys)) < share))
+                chosen = chosen[wanted(keys[chosen])]
+                new, first = np.unique(keys[chosen].view(np.int64), return_index=True)
+                for key, i in zip(new.tolist(), at[chosen[first]].tolist()):
+                    if key not in named:
+                        named.add(key)
+                        rows.append((key, langs[owner[i]], phrases.text(i, size), size, None))
+            if rows:
+                yield batch_of(rows)
+            if len(named) >= WAITING_NAMES:
+                named = set()
         if total:
-            yield rows(total, names)
+            yield batch_of([(None, lang, None, 0, n) for lang, n in total.items()])
+
+    return texts.mapInArrow(scan, "phrase long, lang string, text string, size int, words long")
 
-    return texts.mapInArrow(scan, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(
-        F.sum("n").alias("n"))
 
+def name_phrases(texts: DataFrame, found: DataFrame, max_words: int, folder: str) -> DataFrame:
+    """(lang, phrase, size, n) of the phrases ``found`` (id, size, n), with their text; size 0 has each language's words.
 
-def rank_collocations(counts: DataFrame, min_count: int, top: int, absorb_percent: int = 100) -> DataFrame:
+    Frequent phrases stand in nearly every task, so each place names its phrase with a small chance only. A
+    second scan names the few phrases that were missed.
+    """
+    names, missing = [], found
+    for share in (NAMED_SHARE, 1.0):
+        marks = found.select("id").unionByName(missing.select(F.col("id").bitwiseXOR(F.lit(LATE)).alias("id")))
+        tests = _membership(marks, 2 * found.count())
+        path = f"{folder}/{len(names)}"
+        _name(texts, tests(0), tests(LATE), share, max_words).write.parquet(path)
+        names.append(texts.sparkSession.read.parquet(path))
+        missing = missing.join(names[-1].select(F.col("phrase").alias("id")), "id", "left_anti")
+        if missing.isEmpty():
+            break
+    named = reduce(DataFrame.unionByName, names).where("phrase is not null").dropDuplicates(["phrase"]).withColumnRenamed("phrase", "key")
+    totals = names[0].where("phrase is null").groupBy("lang", F.col("text").alias("phrase"), "size").agg(F.sum("words").alias("n"))
+    return found.select(F.col("id").alias("key"), "n").join(named, "key").select(
+        "lang", F.col("text").alias("phrase"), "size", "n").unionByName(totals)
+
+
+def rank_collocations(counts: DataFrame, top: int, absorb_percent: int = 100) -> DataFrame:
     """Score and rank phrases, given ``counts`` (lang, phrase, size, n) of all frequent ones and of all words (size 0)."""
-    phrases = counts.where((F.col("size") > 0) & (F.col("n") >= min_count))
+    phrases = counts.where("size > 0")
     of = phrases.select("lang", "phrase", "n")
     candidates = phrases.where("size > 1").withColumnRenamed("n", "a")
     words = F.split("phrase", " ")
@@ -232,7 +259,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
                 (F.monotonically_increasing_id() % shards).cast("int").alias("shard")).write.partitionBy("shard").parquet(f"{folder}/texts")
     texts = docs.sparkSession.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts").select(
         "lang", "text", "shard", F.xxhash64("lang").alias("language"))
-    found, n = frequent_phrases(texts, min_count, max_words, shards, f"{folder}/scans")
-    counts = _count_by_text(texts, _membership(found.select("id"), n)(0), max_words)
-    counts.where((F.col("size") == 0) | (F.col("n") >= min_count)).write.parquet(f"{folder}/counts")
-    return rank_collocations(docs.sparkSession.read.parquet(f"{folder}/counts"), min_count, top)
+    found = frequent_phrases(texts, min_count, max_words, shards, f"{folder}/scans")
+    counts = name_phrases(texts, found, max_words, f"{folder}/names")
+    counts.write.parquet(f"{folder}/counts")
+    return rank_collocations(docs.sparkSession.read.parquet(f"{folder}/counts"), top)
