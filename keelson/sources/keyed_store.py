@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keelson.sources.tables import read_if_exists
 
-BUCKETS = 64
+BUCKETS = 16
 LOG_SCHEMA = "version long, folder string, touched array<int>, buckets int, batches array<string>"
 
 
