@@ -1,4 +1,4 @@
-"""Image rollout, its checks and backup tags on a small fleet made up for the test, with results worked out by hand."""
+"""Image rollout, its checks, backup tags and reports on small tables made up for the test, with results worked out by hand."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pytest
 
 from keelson.operators import images as I
 from keelson.operators import snapshots as S
+from keelson.operators.catalog import roundtrip_differences
 from keelson.sources.manifest import manifest_ingest
 
 TAGS = "tags array<struct<Key:string,Value:string>>"
@@ -76,3 +77,20 @@ def test_backup_tags_replace_old_ones_and_keep_others(spark, fleet):
         f"snapshot_id string, kind string, name string, {TAGS}, listed_at timestamp, state string")
     got = S.apply_tags(fleet["instances"], snapshots).collect()
     assert [tuple(r) for r in got] == [("s1", {"Team": "x", "INSTANCE_GROUP": "G", "ENV_LEVEL": "prd", "APP_OWNER": "me", "Name": "a-save-20261201"})]
+
+
+def test_snapshot_age_quartiles(spark):
+    midnight = dt.datetime(2026, 12, 31, tzinfo=dt.timezone.utc)
+    rows = [("east", "db", midnight - dt.timedelta(days=d)) for d in range(1, 102)] + [("west", "volume", midnight)]
+    got = S.snapshot_age_quantiles(spark.createDataFrame(rows, "region string, kind string, created_at timestamp"), "2026-12-31")
+    quartiles = {r["region"]: [r["p25"], r["p50"], r["p75"]] for r in got.collect()}
+    assert quartiles["west"] == [0, 0, 0]
+    assert all(abs(p - want) <= 1 for p, want in zip(quartiles["east"], (26, 51, 76)))
+
+
+def test_differences_after_a_round_trip_are_reported_per_row(spark):
+    source = spark.createDataFrame([("a", None), ("a", None), ("b", "x")], "name string, note string")
+    back = spark.createDataFrame([("a", None), ("a", ""), ("b", "x")], "name string, note string")
+    got = roundtrip_differences(source, back, ["name"])
+    assert sorted(tuple(r) for r in got.collect()) == [("csv_only", "a", 1), ("source_only", "a", 1)]
+    assert roundtrip_differences(source, source, ["name"]).isEmpty()
