@@ -40,12 +40,32 @@ def roundtrip_differences(source: DataFrame, readback: DataFrame, report_cols: l
 
 
 def reconcile(source: DataFrame, landed: DataFrame) -> DataFrame:
-    """One row: row counts of both sides and whether their row multisets are identical."""
-    counts = (source.agg(F.count(F.lit(1)).alias("source_rows"))
-              .join(landed.agg(F.count(F.lit(1)).alias("landed_rows")), how="inner"))
-    diffs = multiset_difference(source, landed).agg(F.count(F.lit(1)).alias("differing"))
-    return counts.join(diffs, how="inner").select(
-        "source_rows", "landed_rows", (F.col("differing") == 0).alias("matches"))
+    """One row: row counts of both sides and whether their row multisets are identical. Each side is read once."""
+    cols = source.columns
+    sides = source.select(*cols, F.lit(1).alias("_s"), F.lit(0).alias("_l")).unionByName(
+        landed.select(*cols, F.lit(0).alias("_s"), F.lit(1).alias("_l")))
+    rows = sides.groupBy(*cols).agg(F.sum("_s").alias("_s"), F.sum("_l").alias("_l"))
+    return rows.agg(F.coalesce(F.sum("_s"), F.lit(0)).alias("source_rows"), F.coalesce(F.sum("_l"), F.lit(0)).alias("landed_rows"),
+                    (F.count_if(F.col("_s") != F.col("_l")) == 0).alias("matches"))
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Per top-level column: position, name, type, rows of the table, nulls and the exact number of different values.
+
+    A column is unique and filled when ``distinct_count`` equals ``row_count``. Nulls aren't counted as values;
+    lists are equal when they hold equal elements in the same order. Columns of maps can't be compared and fail.
+    All columns are profiled in one pass, and repeats are dropped before the shuffle.
+    """
+    columns = [F.col(f"`{name}`") for name in df.columns]
+    counts = df.agg(F.count(F.lit(1)).alias("row_count"),
+                    F.array(*[F.count(c) for c in columns]).alias("filled"),
+                    F.array(*[F.count_distinct(c) for c in columns]).alias("different"))
+    facts = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"))
+             for i, f in enumerate(df.schema.fields)]
+    return counts.select("row_count", "filled", "different", F.inline(F.array(*facts))).select(
+        "position", "column_name", "data_type", "row_count",
+        (F.col("row_count") - F.col("filled")[F.col("position")]).alias("null_count"),
+        F.col("different")[F.col("position")].alias("distinct_count"))
 
 
 def catalog_stats_report(catalog: DataFrame, as_of: dt.date | str, stale_days: int = 30) -> DataFrame:

@@ -8,7 +8,7 @@ equi-joins, so it scales with the fleet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.tags import first_tag_value
@@ -60,6 +60,34 @@ def image_drift(lookup: DataFrame) -> DataFrame:
             .select("instance_id", "current_image_id", "latest_image_id"))
 
 
+def image_outdated_since(instances: DataFrame, manifest_docs: DataFrame) -> DataFrame:
+    """Per server on an outdated image: since when the manifests name another one, and how many it has missed.
+
+    The time runs from the first document that names another image after the last one that named the
+    server's own. Documents that name no image for the server's account and region change nothing, but if the
+    newest document names none, the server isn't outdated.
+    """
+    parsed = parse_manifests(manifest_docs)
+    place = ["account_number", "region_name"]
+    named = (manifest_rows(parsed).groupBy("doc_id", "fetched_at", *place)
+             .agg(F.max_by("latest_image_id", F.struct("account_pos", "region_pos")).alias("image"))
+             .where(F.col("image").isNotNull()))
+    latest = (named.join(_latest_document(parsed), F.col("doc_id") == F.col("latest_doc"), "left_semi")
+              .select(*place, F.col("image").alias("latest_image_id")))
+    # Only documents that change the image are kept, so a place has as many entries as it had images.
+    before = F.lag("image").over(Window.partitionBy(*place).orderBy("fetched_at", "doc_id"))
+    changes = (named.withColumn("before", before).where(~F.col("image").eqNullSafe(F.col("before")))
+               .groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("fetched_at", "doc_id", "image"))).alias("changes")))
+    history = latest.join(changes, place)
+    servers = instances.select("instance_id", "account_number", F.col("region").alias("region_name"), "current_image_id")
+    outdated = servers.join(history, place).where(~F.col("current_image_id").eqNullSafe(F.col("latest_image_id")))
+    last_own = F.array_max(F.transform("changes", lambda change, i: F.when(change["image"] == F.col("current_image_id"), i + 1).otherwise(0)))
+    missed = outdated.withColumn("missed", F.slice("changes", last_own + 1, F.size("changes")))
+    return missed.select("instance_id", "current_image_id", "latest_image_id",
+                         F.col("missed")[0]["fetched_at"].alias("outdated_since"),
+                         F.size(F.array_distinct("missed.image")).alias("images_missed"))
+
+
 def image_usage(images: DataFrame, instances: DataFrame) -> DataFrame:
     """Servers running each image, including images nobody runs."""
     used = instances.groupBy(F.col("current_image_id").alias("img")).agg(F.count(F.lit(1)).alias("instances"))

@@ -119,22 +119,14 @@ def backup_actions(instances: DataFrame, snapshots: DataFrame, volumes: DataFram
     the source region whose ``SNAP_AUTOMATE`` tag names the server is snapshotted.
     """
     ex = exists if exists is not None else snapshot_exists(instances, snapshots, as_of)
-    null_volume = F.lit(None).cast("string").alias("volume_id")
-    db = (ex.where(F.col("kind") == "db")
-          .select("instance_id", "kind", null_volume,
-                  F.when(F.col("exists"), "skip").otherwise("create").alias("action"),
-                  "snapshot_name", "source_region"))
-    vol = ex.where(F.col("kind") == "volume")
-    skipped = vol.where(F.col("exists")).select("instance_id", "kind", null_volume, F.lit("skip").alias("action"),
-                                                "snapshot_name", "source_region")
-    tagged = automated_volumes(volumes, "SNAP_AUTOMATE")
-    to_create = vol.where(~F.col("exists"))
-    created = (to_create.join(tagged, (tagged.owner == to_create.instance_name)
-                              & (tagged.region == to_create.source_region))
-               .select("instance_id", "kind", "volume_id", F.lit("create").alias("action"),
-                       "snapshot_name", "source_region")
-               .dropDuplicates(["instance_id", "volume_id"]))
-    return db.unionByName(skipped).unionByName(created)
+    tagged = automated_volumes(volumes, "SNAP_AUTOMATE").withColumnRenamed("region", "volume_region")
+    # Only volume rows without a snapshot meet volumes, so one join plans all three kinds of action.
+    wants_volumes = (ex["kind"] == "volume") & ~ex["exists"]
+    planned = ex.join(tagged, wants_volumes & (tagged["owner"] == ex["instance_name"])
+                      & (tagged["volume_region"] == ex["source_region"]), "left")
+    return (planned.where(~wants_volumes | F.col("volume_id").isNotNull())
+            .select("instance_id", "kind", "volume_id", F.when(F.col("exists"), "skip").otherwise("create").alias("action"),
+                    "snapshot_name", "source_region"))
 
 
 # ---------------------------------------------------------------- replication
@@ -229,6 +221,31 @@ def purge_by_instance_retention(instances: DataFrame, snapshots: DataFrame, as_o
                     F.col("retention_days").cast("int")))
 
 
+def retention_what_if(instances: DataFrame, snapshots: DataFrame, sizes: DataFrame, as_of: dt.date | str,
+                      longest: int = 60) -> DataFrame:
+    """What the ungated purge would delete and keep under each retention of 0 to ``longest`` days.
+
+    One row per retention, region and kind with snapshots that the purge covers. A snapshot counts once,
+    however many servers it fits; one without a known size adds nothing to the sums in GiB.
+    """
+    as_of = as_date(as_of)
+    covered = _purge_candidates(instances, snapshots, as_of, [], None).dropDuplicates(["snapshot_id"])
+    # Snapshots are counted by age first. Each retention then sums a few ages instead of all snapshots.
+    age = F.least(F.greatest(F.datediff(F.lit(as_of), utc_date(F.col("created_at"))), F.lit(0)), F.lit(longest + 1))
+    ages = (covered.join(sizes.select("snapshot_id", "size_gib"), "snapshot_id", "left")
+            .groupBy("region", "kind", age.alias("age"))
+            .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("size_gib"), F.lit(0)).alias("gib")))
+    periods = ages.select("*", F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("retention_days"))
+    expired = F.col("age") > F.col("retention_days")
+
+    def total(column: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(column)).otherwise(0)).cast("long")
+
+    return periods.groupBy("retention_days", "region", "kind").agg(
+        total("n", expired).alias("deleted"), total("n", ~expired).alias("kept"),
+        total("gib", expired).alias("deleted_gib"), total("gib", ~expired).alias("kept_gib"))
+
+
 def expired_snapshot_summary(purge: DataFrame) -> DataFrame:
     """Per server and region: how many snapshots a purge deletes, and the oldest."""
     return purge.groupBy("instance_id", "region").agg(
@@ -321,17 +338,21 @@ def copy_gaps(instances: DataFrame, snapshots: DataFrame, as_of: dt.date | str,
     as_of = as_date(as_of)
     cur = current if current is not None else current_rows(
         snapshots, ["snapshot_id", "kind", "region", "name", "state", "source_snapshot_id", "listed_at"])
+    # Sources and copies meet under the id of the source, so that current rows are read once.
+    todays = is_ready(F.col("kind"), F.col("state")) & F.col("name").endswith(SAVE_MARKER + yyyymmdd(as_of))
+    nothing = F.lit(None).cast("string")
+    source = F.struct(F.when(todays, F.col("snapshot_id")).alias("id"), F.col("name").alias("name"),
+                      F.col("region").alias("region"), nothing.alias("copied_to"))
+    copy = F.struct(F.col("source_snapshot_id").alias("id"), nothing.alias("name"), nothing.alias("region"),
+                    F.col("region").alias("copied_to"))
+    ends = cur.select("kind", F.inline(F.filter(F.array(source, copy), lambda end: end["id"].isNotNull())))
+    sources = (ends.groupBy(F.col("id").alias("snapshot_id"), "kind")
+               .agg(F.max("name").alias("name"), F.max("region").alias("region"), F.collect_set("copied_to").alias("copied_to"))
+               .where(F.col("name").isNotNull()))
     inst = named_instances(instances, as_of)
-    src = cur.where(is_ready(F.col("kind"), F.col("state")))
-    src = inst.join(src, (src.name == inst.snapshot_name) & (src.region == inst.source_region)).select(
-        "instance_id", "snapshot_id", "kind", "target_region")
-    copies = (cur.where(F.col("source_snapshot_id").isNotNull())
-              .select(F.col("source_snapshot_id").alias("c_src"), F.col("kind").alias("c_kind"),
-                      F.col("region").alias("c_region"))
-              .distinct())
-    gaps = src.join(copies, (copies.c_src == src.snapshot_id) & (copies.c_kind == src.kind)
-                    & (copies.c_region == src.target_region), "left_anti")
-    return gaps.select("instance_id", "snapshot_id", "kind")
+    return (inst.join(sources, (sources["name"] == inst["snapshot_name"]) & (sources["region"] == inst["source_region"]))
+            .where(~F.array_contains("copied_to", F.col("target_region")))
+            .select("instance_id", "snapshot_id", "kind"))
 
 
 def copy_lag(snapshots: DataFrame, current: DataFrame | None = None) -> DataFrame:

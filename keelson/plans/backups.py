@@ -47,6 +47,11 @@ def purge_by_instance_retention(spark: SparkSession, folder: str) -> DataFrame:
     return S.purge_by_instance_retention(t.instances, t.snapshots, AS_OF)
 
 
+def retention_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return S.retention_what_if(t.instances, t.snapshots, t.snapshot_sizes, AS_OF)
+
+
 def expired_snapshot_summary(spark: SparkSession, folder: str) -> DataFrame:
     return S.expired_snapshot_summary(purge_actions_ungated(spark, folder))
 

@@ -8,7 +8,7 @@ landed files gets.
 from __future__ import annotations
 
 import datetime as dt
-import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from keelson.sources.jdbc import strip_sql_text
 from keelson.sources.tables import Tables, read_table
 
 CATALOG_REPORT_COLUMNS = ["table_name", "owner", "comments"]
+FLEET_TABLES = ["instances", "volumes", "scaling_groups", "db_instances", "snapshots", "snapshot_sizes", "status_log",
+                "images", "manifest_docs", "word_lists", "word_pairs", "catalog_tables"]
 SNAPSHOTS_WITH_SIZES = """
 SELECT s.snapshot_id, s.kind, s.region, s.name, s.state, s.created_at, s.encrypted, s.description, z.size_gib
 FROM snapshots s LEFT JOIN snapshot_sizes z ON z.snapshot_id = s.snapshot_id
@@ -75,7 +77,7 @@ def spool_export(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 
 def query_extract_landing(spark: SparkSession, folder: str, sql: str = SNAPSHOTS_WITH_SIZES, out: str | None = None) -> DataFrame:
-    """Run SQL text over the snapshot tables, land the result, log what landed, and export it as one CSV file."""
+    """Run SQL text over the snapshot tables, land the result, write a report of it beside it, and export it as one CSV file."""
     out = out or new_run_folder(spark, "query-extract")
     # The tables are views of a session of their own, so that the caller's views stay as they are.
     session = spark.newSession()
@@ -83,10 +85,20 @@ def query_extract_landing(spark: SparkSession, folder: str, sql: str = SNAPSHOTS
     for table in ("snapshots", "snapshot_sizes"):
         read_table(session, folder, table).createOrReplaceTempView(table)
     report, exported = FS.land_and_export(session.sql(strip_sql_text(sql)), f"{out}/landed", f"{out}/csv")
-    logging.getLogger(__name__).info("landed extract: %s", report.first())
+    report.write.json(f"{out}/report")
     return exported
 
 
+def all_tables_landing(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Land every table of the fleet database as ``<out>/<table>``, replacing it, and profile the landed columns."""
+    out = out or new_run_folder(spark, "all-tables")
+    profiles = []
+    for table in FLEET_TABLES:
+        FS.parquet_write(read_table(spark, folder, table), f"{out}/{table}", "overwrite")
+        profiles.append(C.profile_columns(FS.parquet_read(spark, f"{out}/{table}")).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def extract_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return C.row_count(read_table(spark, folder, "catalog_tables"))
 

@@ -92,6 +92,10 @@ def resource_wait_times(spark: SparkSession, folder: str) -> DataFrame:
     return P.resource_wait_times(Tables(spark, folder).status_log)
 
 
+def wait_history(spark: SparkSession, folder: str) -> DataFrame:
+    return P.wait_history(Tables(spark, folder).status_log)
+
+
 def flatten_nested(spark: SparkSession, folder: str) -> DataFrame:
     """All resource tags and all images that manifests name, as one searchable table of (source, id, positions, name, value)."""
     t = Tables(spark, folder)

@@ -39,6 +39,11 @@ def image_drift(spark: SparkSession, folder: str) -> DataFrame:
     return I.image_drift(I.latest_image_lookup(t.instances, t.manifest_docs))
 
 
+def image_outdated_since(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return I.image_outdated_since(t.instances, t.manifest_docs)
+
+
 def image_usage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return I.image_usage(t.images, t.instances)

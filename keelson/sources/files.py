@@ -119,6 +119,40 @@ def text_write(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("overwrite").text(path)
 
 
+# Texts that a field of each type may hold in a delimited file.
+FIELD_PATTERNS = {T.StringType(): r"(?s).*", T.LongType(): r"-?[0-9]+",
+                  T.TimestampType(): r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"}
+
+
+def delimited_read(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+                   null_marker: str = "null") -> tuple[DataFrame, DataFrame]:
+    """Typed rows of unquoted delimited text, and the lines that don't fit, unchanged.
+
+    Lines end at line feeds only and are judged one by one. A line fits if it has one field per column, each
+    equal to ``null_marker`` (null) or a text of the column's type: any text, a whole number in the range of
+    bigint, or a UTC time ``yyyy-MM-dd HH:mm:ss``. Text keeps its white space, and empty text isn't null.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"), F.split("value", f"\\Q{sep}\\E", -1).alias("fields"))
+    values, fits = [], F.size("fields") == len(schema.fields)
+    for i, field in enumerate(schema.fields):
+        text = F.get("fields", F.lit(i))
+        zoned = F.concat(text, F.lit("Z")) if isinstance(field.dataType, T.TimestampType) else text
+        typed = F.when((text != null_marker) & text.rlike(f"\\A(?:{FIELD_PATTERNS[field.dataType]})\\z"), zoned.try_cast(field.dataType))
+        values.append(typed.alias(field.name))
+        fits = fits & ((text == null_marker) | typed.isNotNull())
+    return lines.where(fits).select(*values), lines.where(~fits).select("line")
+
+
+def delimited_import(spark: SparkSession, path: str, schema: T.StructType, landing: str, quarantine: str,
+                     sep: str = ",", null_marker: str = "null") -> DataFrame:
+    """Land delimited text as Parquet in a new path and its unfit lines as text in ``quarantine``; returns what landed."""
+    good, bad = delimited_read(spark, path, schema, sep, null_marker)
+    parquet_write(good, landing)
+    text_write(bad, quarantine)
+    return parquet_read(spark, landing)
+
+
 def spool_lines(df: DataFrame, line: Column, order_by: list[Column], linesize: int = 1000) -> DataFrame:
     """Caller-built report lines, trailing spaces trimmed, ordered; what is wider than ``linesize`` is wrapped.
 
