@@ -27,9 +27,9 @@ ASSIGNMENT = "(?:" + SECRET_WORDS + r")[\w-]{0,32}=++[^\s=]"
 KEY_LIKE = (r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*+[0-9])(?=[A-Za-z0-9+/_=.-]{16})(?:"
             r"[A-Za-z0-9+/_=.-]{16,}?(?=" + ASSIGNMENT + r")|(?![A-Za-z0-9+/_=.-]*?" + ASSIGNMENT + r")[A-Za-z0-9+/_=.-]{16,}+)")
 CANDIDATE = f"{ASSIGNED}|{KEY_LIKE}"
-CONTEXT_CHARS = 200
+CONTEXT_CHARS = 200  # how far from a candidate its neighbouring words are looked for
 HARMLESS_WORDS = r"(?i)commit|sha|md5|hash|digest|checksum|revision|example|sample|test|id$"
-DICTIONARY_COUNT = 20
+DICTIONARY_SHARE = 2e-6  # the share of all words from which on a run of letters counts as a word
 WORD_BUCKETS = 16
 TREES, DEPTH, SEED = 40, 8, 11
 FEATURES = ["length", "runs", "kinds_digit", "kinds_upper", "distinct_chars", "vowel_changes", "covered", "path_depth",
@@ -52,10 +52,15 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return found.select("id", "path", "place", F.col("f.value"), F.col("f.before"), F.col("f.after"))
 
 
-def dictionary(docs: DataFrame, text_col: str = "text", min_count: int = DICTIONARY_COUNT) -> DataFrame:
-    """Words of three or more letters that the texts use often."""
+def dictionary(docs: DataFrame, text_col: str = "text", min_share: float = DICTIONARY_SHARE) -> DataFrame:
+    """Words of three or more letters that make up ``min_share`` of all such words and stand there more than once.
+
+    A share means the same in a corpus of any size, where a fixed count would let in ever more letter runs.
+    """
     words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit("[a-z]{3,}"), F.lit(0))).alias("run"))
-    return words.groupBy("run").count().where(F.col("count") >= min_count).select("run")
+    counts = cut_lineage(words.groupBy("run").count())
+    total = counts.agg(F.sum("count").alias("total"))
+    return counts.join(total, (F.col("count") > 1) & (F.col("count") >= F.col("total") * min_share)).select("run")
 
 
 def describe(candidates: DataFrame, common: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def describe(candidates: DataFrame, common: DataFrame) -> DataFrame:
     value, size = F.col("value"), F.length("value")
     runs = candidates.select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("run"))
     covered = runs.distinct().join(common, "run").groupBy("value").agg(F.sum(F.length("run")).alias("known"))
-    nearest = F.regexp_extract("before", r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*$", 0)
+    nearest = F.regexp_extract("before", r"(\w+\W+)?\w+\W*$", 0)
 
     def bucket(word: Column) -> Column:
         return F.pmod(F.xxhash64(F.lower(word)), F.lit(WORD_BUCKETS))
@@ -88,16 +93,22 @@ def train_forest(described: DataFrame, labelled: DataFrame) -> PipelineModel:
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 path_col: str = "source") -> DataFrame:
-    """Per candidate: id, ``place``, ``value``, ``score`` and ``is_secret`` (a score of 0.5 or more).
+                 path_col: str = "source", labelled_docs: DataFrame | None = None) -> DataFrame:
+    """Per candidate in ``docs``: id, ``place``, ``value``, ``score`` and ``is_secret`` (a score of 0.5 or more).
 
-    ``labelled`` (id, place, is_secret) are findings that someone has judged. Without any, every candidate
-    is reported with a null score. Repeated rows are scanned and reported once each.
+    ``labelled`` (id, place, is_secret) are findings that someone has judged, in ``labelled_docs`` or, without
+    these, in ``docs`` itself. Without any findings, every candidate is reported with a null score. Repeated rows
+    are scanned and reported once each.
     """
-    candidates = cut_lineage(find_candidates(docs, id_col, text_col, path_col))
-    described = cut_lineage(describe(candidates, dictionary(docs, text_col)))
+    common = dictionary(docs, text_col)
+
+    def described(texts: DataFrame) -> DataFrame:
+        return cut_lineage(describe(cut_lineage(find_candidates(texts, id_col, text_col, path_col)), common))
+
+    found = described(docs)
     if labelled.isEmpty():
-        scored = described.withColumn("score", F.lit(None).cast("double"))
+        scored = found.withColumn("score", F.lit(None).cast("double"))
     else:
-        scored = train_forest(described, labelled).transform(described).withColumn("score", vector_to_array("probability")[1])
+        forest = train_forest(found if labelled_docs is None else described(labelled_docs), labelled)
+        scored = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.select(F.col("id").alias(id_col), "place", "value", "score", F.coalesce(F.col("score") >= 0.5, F.lit(True)).alias("is_secret"))

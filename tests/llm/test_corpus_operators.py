@@ -20,7 +20,7 @@ from keelson.llm.packing import pack_documents, pack_lengths
 from keelson.llm.passage_dedup import remove_repeated_passages
 from keelson.llm.quality_model import score_quality
 from keelson.llm.quality_rules import apply_quality_rules, at_most
-from keelson.llm.secret_scan import find_candidates, scan_secrets
+from keelson.llm.secret_scan import dictionary, find_candidates, scan_secrets
 from keelson.llm.sharding import longest_first, shard_documents
 from keelson.llm.shingle_join import similar_documents
 from keelson.llm.suffix_dedup import remove_repeated_strings, repeated_starts
@@ -309,3 +309,23 @@ def test_linked_sets_share_a_sent_key(percent):
         keys, groups, least = shingle_join.part_keys(np.concatenate([a, b]), np.array([0, size, size + other]), percent)
         sent, groups = shingle_join.first_keys(keys, groups, least)
         assert set(sent[groups % 2 == 0]) & set(sent[groups % 2 == 1])
+
+
+def test_secret_scan_learns_from_other_texts(spark):
+    """Judged lines train the forest only; the scanned texts alone are reported. All values are made up for the test."""
+    def line(i):
+        value = hashlib.sha1(str(i).encode()).hexdigest()
+        return f'token = "{value}"' if i % 2 else f"commit {value}"
+
+    schema = "doc_id long, text string, source string"
+    judged = spark.createDataFrame([(i, line(i), "") for i in range(60)], schema)
+    docs = spark.createDataFrame([(i, f"some words\n{line(i + 100)}\nand more", None) for i in range(10)] + [(10, None, "x")], schema)
+    labelled = spark.createDataFrame([(i, 0, i % 2) for i in range(60)], "id long, place int, is_secret int")
+    got = {r["doc_id"]: r["is_secret"] for r in scan_secrets(docs, labelled, labelled_docs=judged).collect()}
+    assert got == {i: i % 2 == 1 for i in range(10)}
+
+
+def test_dictionary_takes_a_share_of_all_words(spark):
+    docs = spark.createDataFrame([("the the the cat",), ("the rare one one",)] * 2 + [(None,)], "text string")
+    assert {r[0] for r in dictionary(docs, min_share=0.3).collect()} == {"the"}
+    assert {r[0] for r in dictionary(docs.limit(2), min_share=0.0).collect()} == {"the", "one"}
