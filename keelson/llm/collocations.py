@@ -1,6 +1,6 @@
 """Collocations: phrases whose words stand together more often than chance, by dynamic itemset counting.
 
-The texts are cut into pieces at punctuation and dealt into shards. The shards are scanned in turn, again and
+The texts are cut into pieces at punctuation, hashed word by word and dealt into shards. The shards are scanned in turn, again and
 again, and phrases of all lengths are counted in the same scans. A longer phrase is counted from the scan
 after both phrases that make it up (all but its last word, all but its first) have reached the threshold,
 until it has met every shard once. So most phrases that can't be frequent are never counted, and long ones
@@ -8,7 +8,8 @@ needn't wait for a whole pass over the shorter ones.
 
 Tasks learn which phrases have reached the threshold from a sketch of bounded size. It may let phrases through
 that haven't: they get true counts of single shards, which can't lift them to the threshold. Each shard counts
-once per phrase. Phrases are known by 64-bit hashes while they are counted, and get their texts at the end.
+once per phrase. Phrases are known by 64-bit hashes while they are counted. At the end only the frequent words are
+looked up in the texts; each phrase is put together from the shorter phrase it begins with and its last word.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count
+from math import log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +34,9 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
 SHARDS = 3
-WAITING_KEYS = 1 << 22
+WAITING_KEYS = 1 << 21
 WAITING_NAMES = 1 << 20
-NAMED_SHARE = 1 / 16
+NAMED_PLACES = 16
 LATE = 0x20761D6478BD642F  # marks the keys of phrases that became frequent in the last cycle
 MIN_SKETCH_BITS, MAX_SKETCH_BITS = 20, 28
 
@@ -42,38 +45,53 @@ _ENDS_PIECE[list(b".,;:!?\n\v\f\r")] = True
 _SEPARATES = _ENDS_PIECE.copy()
 _SEPARATES[list(b" \t")] = True
 _JOIN = np.uint64(0xD1342543DE82EF95)
+_LAST = np.uint64(1)  # set in the hash of a word that ends a piece
 
 Known = Callable[[np.ndarray], np.ndarray]
 
 
-class Phrases:
-    """The phrases of one slice of texts, known by their first word's place and a key of language and words."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        self.texts = Texts(batch.column("text"), _SEPARATES)
-        owner = owners(self.texts.word_bounds)
-        languages = batch.column("language").to_numpy().view(np.uint64)
-        self.words = self.texts.word_hashes(lower_ascii=True) ^ mix(languages)[owner]
-        self.pieces = np.cumsum(_ENDS_PIECE[self.texts.data])[self.texts.word_starts] + owner
-
-    def grow(self, known: Known, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per length: places and keys of the phrases whose two parts are ``known``, and whether they are so too."""
-        at, keys = np.arange(len(self.words)), self.words
-        for size in range(1, max_words + 1):
-            reached = known(keys)
-            yield size, at, keys, reached
-            begins = np.zeros(len(self.words) + 1, dtype=bool)
-            begins[at[reached]] = True
-            both = reached & begins[at + 1]
-            at, keys = at[both], keys[both]
-            whole = self.pieces[at] == self.pieces[np.minimum(at + size, len(self.words) - 1)]
-            whole &= at + size < len(self.words)
-            at, keys = at[whole], keys[whole]
-            keys = mix(keys * _JOIN + self.words[at + size])
-
-    def text(self, at: int, size: int) -> str:
-        starts, stops, data = self.texts.word_starts, self.texts.word_ends, self.texts.data
-        return b" ".join(data[starts[i]:stops[i]].tobytes() for i in range(at, at + size)).lower().decode()
+def _hashed_words(texts: Texts, languages: pa.Array) -> np.ndarray:
+    """A hash of language and word per word; its lowest bit tells whether a piece ends there."""
+    owner = owners(texts.word_bounds)
+    pieces = np.cumsum(_ENDS_PIECE[texts.data])[texts.word_starts] + owner
+    words = (texts.word_hashes(lower_ascii=True) ^ mix(languages.to_numpy().view(np.uint64))[owner]) & ~_LAST
+    return words | np.append(pieces[1:] != pieces[:-1], True)[:len(words)]
+
+
+def _hash_texts(docs: DataFrame, shards: int) -> DataFrame:
+    """(shard, words): the hashed words of about a megabyte of text per row."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, batch in enumerate(slices(batches, "text"), TaskContext.get().partitionId()):
+            words = _hashed_words(Texts(batch.column("text"), _SEPARATES), batch.column("language"))
+            yield pa.RecordBatch.from_arrays([pa.array([i % shards], pa.int32()), pa.array([words.tobytes()], pa.binary())],
+                                             names=["shard", "words"])
+
+    return docs.select("text", "language").mapInArrow(scan, "shard int, words binary")
+
+
+def _grow(hashed: np.ndarray, known: Known, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per length: places, keys and heads (keys without the last word) of the phrases whose two parts are ``known``,
+    and whether they are so too."""
+    words, goes_on = hashed & ~_LAST, hashed & _LAST == 0
+    at, keys, heads = np.arange(len(words)), words, np.zeros(len(words), dtype=np.uint64)
+    for size in range(1, max_words + 1):
+        reached = known(keys)
+        yield size, at, keys, heads, reached
+        begins = np.zeros(len(words) + 1, dtype=bool)
+        begins[at[reached]] = True
+        longer = np.flatnonzero(reached & begins[at + 1])
+        longer = longer[goes_on[at[longer] + size - 1]]
+        at, heads = at[longer], keys[longer]
+        keys = mix(heads * _JOIN + words[at + size])
+
+
+def _last_words(phrases: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """The last word's key of each phrase, given the key of what stands before it."""
+    x = phrases ^ (phrases >> np.uint64(31)) ^ (phrases >> np.uint64(62))
+    x = x * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    x = x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))
+    x = x * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    return (x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))) - heads * _JOIN
 
 
 def _nothing(keys: np.ndarray) -> np.ndarray:
@@ -81,30 +99,36 @@ def _nothing(keys: np.ndarray) -> np.ndarray:
 
 
 def _count_shard(shard: DataFrame, known: Known, late: Known, with_words: bool, max_words: int) -> DataFrame:
-    """(phrase, size, n) per task: the phrases of ``shard`` that are being counted."""
-    def tally(keys: np.ndarray, size: int) -> pa.RecordBatch:
-        keys, n = np.unique(keys, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), size), pa.int32()),
-                                           pa.array(n, pa.int64())], names=["phrase", "size", "n"])
+    """(phrase, head, size, n) per task: the phrases of ``shard`` that are being counted."""
+    def tally(found: list[tuple[np.ndarray, np.ndarray]], size: int) -> pa.RecordBatch:
+        keys, heads = (np.concatenate(c) for c in zip(*found))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        n = np.diff(np.append(first, len(keys)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys[first].view(np.int64)), pa.array(heads[order[first]].view(np.int64)),
+             pa.array(np.full(len(n), size), pa.int32()), pa.array(n, pa.int64())], names=["phrase", "head", "size", "n"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[np.ndarray]] = {size: [] for size in range(1, max_words + 1)}
-        for batch in slices(batches, "text"):
-            phrases = Phrases(batch)
-            counted = np.full(len(phrases.words), with_words)
-            for size, at, keys, reached in phrases.grow(known, max_words):
-                waiting[size].append(keys[counted[at]])
-                newly = np.zeros(len(phrases.words) + 1, dtype=bool)
+        waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {size: [] for size in range(1, max_words + 1)}
+        for row in (row for batch in batches for row in batch.column("words")):
+            hashed = np.frombuffer(row.as_buffer(), dtype=np.uint64)
+            counted = np.full(len(hashed), with_words)
+            for size, at, keys, heads, reached in _grow(hashed, known, max_words):
+                own = counted[at]
+                waiting[size].append((keys[own], heads[own]))
+                newly = np.zeros(len(hashed) + 1, dtype=bool)
                 newly[at[reached]] = late(keys[reached])
                 counted = newly[:-1] | newly[1:]
-                if sum(map(len, waiting[size])) >= WAITING_KEYS:
-                    yield tally(np.concatenate(waiting[size]), size)
+                if sum(len(keys) for keys, _ in waiting[size]) >= WAITING_KEYS:
+                    yield tally(waiting[size], size)
                     waiting[size] = []
-        for size, keys in waiting.items():
-            if keys:
-                yield tally(np.concatenate(keys), size)
+        for size, found in waiting.items():
+            if found:
+                yield tally(found, size)
 
-    return shard.mapInArrow(scan, "phrase long, size int, n long")
+    return shard.select("words").mapInArrow(scan, "phrase long, head long, size int, n long")
 
 
 def _membership(keys: DataFrame, n: int) -> Callable[[int], Known]:
@@ -119,25 +143,25 @@ def _membership(keys: DataFrame, n: int) -> Callable[[int], Known]:
     return lambda tag: lambda found: maybe_repeated(sketch.value, found ^ np.uint64(tag))
 
 
-def frequent_phrases(texts: DataFrame, min_count: int, max_words: int, shards: int, folder: str) -> DataFrame:
-    """(id, size, n) of all phrases that occur ``min_count`` times, with their counts.
+def frequent_phrases(hashed: DataFrame, min_count: int, max_words: int, shards: int, folder: str) -> DataFrame:
+    """(id, head, size, n) of all phrases that occur ``min_count`` times, with their counts.
 
-    ``texts`` (language, text, shard) holds the shards 0 to ``shards`` - 1. Of each phrase in sight, ``n`` is its
+    ``hashed`` (shard, words) holds the shards 0 to ``shards`` - 1. Of each phrase in sight, ``n`` is its
     count in the shards flagged in ``seen``; ``last`` is the last scan that met it, and ``since`` the first one that
     knows it as frequent.
     """
-    spark = texts.sparkSession
-    state = spark.createDataFrame([], "phrase long, size int, n long, seen int, last int, since int")
+    spark = hashed.sparkSession
+    state = spark.createDataFrame([], "phrase long, head long, size int, n long, seen int, last int, since int")
     known = late = _nothing
     for scan in count():
-        found = _count_shard(texts.where(F.col("shard") == scan % shards), known, late, scan < shards, max_words)
+        found = _count_shard(hashed.where(F.col("shard") == scan % shards), known, late, scan < shards, max_words)
         bit = F.lit(1 << scan % shards)
         none = F.lit(None).cast("int")
         both = state.withColumn("more", F.lit(0).cast("long")).unionByName(found.select(
-            "phrase", "size", F.lit(0).cast("long").alias("n"), F.lit(0).alias("seen"), F.lit(scan).alias("last"),
+            "phrase", "head", "size", F.lit(0).cast("long").alias("n"), F.lit(0).alias("seen"), F.lit(scan).alias("last"),
             none.alias("since"), F.col("n").alias("more")))
         merged = both.groupBy("phrase", "size").agg(
-            F.max("n").alias("n"), F.max("seen").alias("seen"), F.max("last").alias("last"), F.min("since").alias("since"),
+            F.max("head").alias("head"), F.max("n").alias("n"), F.max("seen").alias("seen"), F.max("last").alias("last"), F.min("since").alias("since"),
             F.sum("more").alias("more"))
         is_new = (F.col("more") > 0) & (F.col("seen").bitwiseAND(bit) == 0)
         merged = merged.withColumn("n", F.col("n") + F.when(is_new, F.col("more")).otherwise(0)).withColumn(
@@ -145,7 +169,7 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int, shards: i
         reached = F.col("n") >= min_count
         # A phrase that no scan of the last cycle counted has met all shards.
         merged.where(reached | (F.col("last") > scan - shards) & (F.col("seen") < (1 << shards) - 1)).select(
-            "phrase", "size", "n", "seen", "last", F.coalesce("since", F.when(reached, scan + 1)).cast("int").alias("since")
+            "phrase", "head", "size", "n", "seen", "last", F.coalesce("since", F.when(reached, scan + 1)).cast("int").alias("since")
         ).write.parquet(f"{folder}/{scan}")
         state = spark.read.parquet(f"{folder}/{scan}")
         frequent = state.where("since is not null")
@@ -153,7 +177,7 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int, shards: i
         n, newest = parts.agg(F.count("*"), F.max("since")).first()
         # Phrases are still being counted while a part of theirs was reached within the last cycle.
         if scan + 1 >= shards and (newest is None or newest + shards <= scan + 1):
-            return frequent.select(F.col("phrase").alias("id"), "size", "n")
+            return frequent.select(F.col("phrase").alias("id"), "head", "size", "n")
         if n:
             is_late = F.col("since") > scan + 1 - shards
             marks = F.array("phrase", F.when(is_late, F.col("phrase").bitwiseXOR(F.lit(LATE))))
@@ -161,60 +185,87 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int, shards: i
             known, late = tests(0), tests(LATE)
 
 
-def _name(texts: DataFrame, known: Known, wanted: Known, share: float, max_words: int) -> DataFrame:
-    """(phrase, lang, text, size) of ``wanted`` phrases, from ``share`` of the places where they stand, and, without a
-    phrase, the number of words per language."""
-    fields = [pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int64()]
+def _name(texts: DataFrame, wanted: list[Known]) -> DataFrame:
+    """(id, lang, text) of frequent words, from some of the places where they stand, and, without an id, the number of
+    words per language. A word in the first k tests of ``wanted`` is named at one of 4 ** (k - 1) places."""
+    fields = [pa.int64(), pa.string(), pa.string(), pa.int64()]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), fields)], names=["phrase", "lang", "text", "size", "words"])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), fields)], names=["id", "lang", "text", "words"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named: set[int] = set()
         total = Counter()
         for batch in slices(batches, "text"):
-            phrases, langs, rows = Phrases(batch), batch.column("lang").to_pylist(), []
-            for lang, n in zip(langs, phrases.texts.n_words().tolist()):
+            texts, langs, rows = Texts(batch.column("text"), _SEPARATES), batch.column("lang").to_pylist(), []
+            for lang, n in zip(langs, texts.n_words().tolist()):
                 total[lang] += n
-            owner, random = owners(phrases.texts.word_bounds), np.random.default_rng(len(phrases.words))
-            for size, at, keys, reached in phrases.grow(known, max_words):
-                chosen = np.flatnonzero(reached & (random.random(len(keys)) < share))
-                chosen = chosen[wanted(keys[chosen])]
-                new, first = np.unique(keys[chosen].view(np.int64), return_index=True)
-                for key, i in zip(new.tolist(), at[chosen[first]].tolist()):
-                    if key not in named:
-                        named.add(key)
-                        rows.append((key, langs[owner[i]], phrases.text(i, size), size, None))
+            keys = _hashed_words(texts, batch.column("language")) & ~_LAST
+            at = np.flatnonzero(wanted[0](keys))
+            chance = np.random.default_rng(len(keys)).random(len(at))
+            for k, more_frequent in enumerate(wanted[1:], 1):
+                chosen = (chance < 4.0 ** -k) | ~more_frequent(keys[at])
+                at, chance = at[chosen], chance[chosen]
+            new, first = np.unique(keys[at].view(np.int64), return_index=True)
+            owner = np.searchsorted(texts.word_bounds, at[first], side="right") - 1
+            for key, i, doc in zip(new.tolist(), at[first].tolist(), owner.tolist()):
+                if key not in named:
+                    named.add(key)
+                    word = texts.data[texts.word_starts[i]:texts.word_ends[i]].tobytes().lower().decode()
+                    rows.append((key, langs[doc], word, None))
             if rows:
                 yield batch_of(rows)
             if len(named) >= WAITING_NAMES:
                 named = set()
         if total:
-            yield batch_of([(None, lang, None, 0, n) for lang, n in total.items()])
+            yield batch_of([(None, lang, None, n) for lang, n in total.items()])
 
-    return texts.mapInArrow(scan, "phrase long, lang string, text string, size int, words long")
+    return texts.mapInArrow(scan, "id long, lang string, text string, words long")
 
 
-def name_phrases(texts: DataFrame, found: DataFrame, max_words: int, folder: str) -> DataFrame:
-    """(lang, phrase, size, n) of the phrases ``found`` (id, size, n), with their text; size 0 has each language's words.
+def name_words(texts: DataFrame, words: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(id, lang, text) of ``words`` (id, n), and (lang, n) with each language's number of words.
 
-    Frequent phrases stand in nearly every task, so each place names its phrase with a small chance only. A
-    second scan names the few phrases that were missed.
+    A frequent word stands in nearly every task. So each place names its word with a chance that leaves
+    ``NAMED_PLACES`` places or more to be expected. A second scan names the few words that were missed, if any.
     """
-    names, missing = [], found
-    for share in (NAMED_SHARE, 1.0):
-        marks = found.select("id").unionByName(missing.select(F.col("id").bitwiseXOR(F.lit(LATE)).alias("id")))
-        tests = _membership(marks, 2 * found.count())
+    spark, names, missing = texts.sparkSession, [], words
+    n_words, most = words.agg(F.count("*"), F.max("n")).first()
+    levels = 1 + max(0, int(log((most or 1) / NAMED_PLACES, 4)))
+    while True:
+        marks = F.array(*[F.when(F.col("n") >= (NAMED_PLACES * 4 ** k if k else 0), F.col("id").bitwiseXOR(F.lit(2 * k))) for k in range(levels)])
+        tests = _membership(missing.select(F.explode(F.array_compact(marks)).alias("id")), 2 * n_words)
         path = f"{folder}/{len(names)}"
-        _name(texts, tests(0), tests(LATE), share, max_words).write.parquet(path)
-        names.append(texts.sparkSession.read.parquet(path))
-        missing = missing.join(names[-1].select(F.col("phrase").alias("id")), "id", "left_anti")
+        _name(texts, [tests(2 * k) for k in range(levels)]).write.parquet(path)
+        names.append(spark.read.parquet(path))
+        missing = missing.join(names[-1], "id", "left_anti")
+        levels = 1
         if missing.isEmpty():
             break
-    named = reduce(DataFrame.unionByName, names).where("phrase is not null").dropDuplicates(["phrase"]).withColumnRenamed("phrase", "key")
-    totals = names[0].where("phrase is null").groupBy("lang", F.col("text").alias("phrase"), "size").agg(F.sum("words").alias("n"))
-    return found.select(F.col("id").alias("key"), "n").join(named, "key").select(
-        "lang", F.col("text").alias("phrase"), "size", "n").unionByName(totals)
+    totals = names[0].where("id is null").groupBy("lang").agg(F.sum("words").alias("n"))
+    return reduce(DataFrame.unionByName, names).where("id is not null").dropDuplicates(["id"]).select("id", "lang", "text"), totals
+
+
+def name_phrases(texts: DataFrame, found: DataFrame, max_words: int, folder: str) -> DataFrame:
+    """(lang, phrase, size, n) of the phrases ``found`` (id, head, size, n), with their text; size 0 has each language's words."""
+    spark = texts.sparkSession
+    words, totals = name_words(texts, found.where("size = 1").select("id", "n"), f"{folder}/words")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, heads = (batch.column(c).to_numpy().view(np.uint64) for c in ("id", "head"))
+            yield batch.append_column("word", pa.array(_last_words(keys, heads).view(np.int64)))
+
+    longer = found.where("size > 1").select("id", "head", "size", "n").mapInArrow(split, "id long, head long, size int, n long, word long")
+    last = words.select(F.col("id").alias("word"), F.col("text").alias("last"))
+    found.where("size = 1").join(words, "id").select("id", "lang", F.col("text").alias("phrase"), "size", "n").write.parquet(f"{folder}/phrases-1")
+    for size in range(2, max_words + 1):
+        begun = spark.read.parquet(f"{folder}/phrases-{size - 1}").select(F.col("id").alias("head"), "lang", F.col("phrase").alias("begin"))
+        longer.where(F.col("size") == size).join(begun, "head").join(last, "word").select(
+            "id", "lang", F.concat_ws(" ", "begin", "last").alias("phrase"), "size", "n").write.parquet(f"{folder}/phrases-{size}")
+    named = spark.read.parquet(*[f"{folder}/phrases-{size}" for size in range(1, max_words + 1)])
+    return named.select("lang", "phrase", "size", "n").unionByName(
+        totals.select("lang", F.lit(None).cast("string").alias("phrase"), F.lit(0).alias("size"), "n"))
 
 
 def rank_collocations(counts: DataFrame, top: int, absorb_percent: int = 100) -> DataFrame:
@@ -255,11 +306,11 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     rows count each time. A table without frequent phrases gives no rows.
     """
     folder = new_run_folder(docs.sparkSession, "collocations")
-    docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                (F.monotonically_increasing_id() % shards).cast("int").alias("shard")).write.partitionBy("shard").parquet(f"{folder}/texts")
-    texts = docs.sparkSession.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts").select(
-        "lang", "text", "shard", F.xxhash64("lang").alias("language"))
-    found = frequent_phrases(texts, min_count, max_words, shards, f"{folder}/scans")
+    texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = texts.withColumn("language", F.xxhash64("lang"))
+    _hash_texts(texts, shards).write.partitionBy("shard").parquet(f"{folder}/hashed")
+    hashed = docs.sparkSession.read.schema("words binary, shard int").parquet(f"{folder}/hashed")
+    found = frequent_phrases(hashed, min_count, max_words, shards, f"{folder}/scans")
     counts = name_phrases(texts, found, max_words, f"{folder}/names")
     counts.write.parquet(f"{folder}/counts")
     return rank_collocations(docs.sparkSession.read.parquet(f"{folder}/counts"), top)

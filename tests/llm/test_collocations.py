@@ -66,3 +66,9 @@ def test_no_phrase_is_frequent(spark):
     docs = spark.createDataFrame([(1, "a b c", "en")], "doc_id long, text string, lang string")
     assert collocations(docs).collect() == []
     assert collocations(docs.limit(0)).collect() == []
+
+
+def test_words_missed_at_first_get_their_names(spark, rows, monkeypatch):
+    monkeypatch.setattr("keelson.llm.collocations.NAMED_PLACES", 0.25)
+    got = collocations(spark.createDataFrame(rows, SCHEMA).repartition(3), min_count=7)
+    assert sorted(tuple(r) for r in got.collect()) == brute(rows, 7, 2000)
