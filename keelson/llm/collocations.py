@@ -8,7 +8,8 @@ needn't wait for a whole pass over the shorter ones.
 
 Tasks learn which phrases have reached the threshold from a sketch of bounded size. It may let phrases through
 that haven't: they get true counts of single shards, which can't lift them to the threshold. Each shard counts
-once per phrase. Phrases are known by 64-bit hashes while they are counted. At the end only the frequent words are
+once per phrase. Phrases are known by 64-bit hashes while they are counted, and their counts travel as packed arrays,
+one per range of hashes; the number of ranges grows with the corpus. At the end only the frequent words are
 looked up in the texts; each phrase is put together from the shorter phrase it begins with and its last word.
 """
 
@@ -37,6 +38,8 @@ SHARDS = 3
 WAITING_KEYS = 1 << 21
 WAITING_NAMES = 1 << 20
 NAMED_PLACES = 16
+RANGE_WORDS = 1 << 21  # words of the corpus per range of hashes
+MIN_RANGE_BITS = 8
 LATE = 0x20761D6478BD642F  # marks the keys of phrases that became frequent in the last cycle
 MIN_SKETCH_BITS, MAX_SKETCH_BITS = 20, 28
 
@@ -47,6 +50,11 @@ _SEPARATES[list(b" \t")] = True
 _JOIN = np.uint64(0xD1342543DE82EF95)
 _LAST = np.uint64(1)  # set in the hash of a word that ends a piece
 
+# A phrase's count in one shard, and its count in all shards flagged in ``seen``. ``last`` is the last scan that met it;
+# ``since`` is the first scan that knows it as frequent, or 0.
+_FOUND = np.dtype([("phrase", "<u8"), ("head", "<u8"), ("size", "u1"), ("n", "<i8")])
+_COUNTED = np.dtype([*_FOUND.descr, ("seen", "<u4"), ("last", "<i4"), ("since", "<i4")])
+
 Known = Callable[[np.ndarray], np.ndarray]
 
 
@@ -59,14 +67,14 @@ def _hashed_words(texts: Texts, languages: pa.Array) -> np.ndarray:
 
 
 def _hash_texts(docs: DataFrame, shards: int) -> DataFrame:
-    """(shard, words): the hashed words of about a megabyte of text per row."""
+    """(shard, n, words): the ``n`` hashed words of about a megabyte of text per row."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, batch in enumerate(slices(batches, "text"), TaskContext.get().partitionId()):
             words = _hashed_words(Texts(batch.column("text"), _SEPARATES), batch.column("language"))
-            yield pa.RecordBatch.from_arrays([pa.array([i % shards], pa.int32()), pa.array([words.tobytes()], pa.binary())],
-                                             names=["shard", "words"])
+            yield pa.RecordBatch.from_arrays([pa.array([i % shards], pa.int32()), pa.array([len(words)], pa.int64()),
+                                              pa.array([words.tobytes()], pa.binary())], names=["shard", "n", "words"])
 
-    return docs.select("text", "language").mapInArrow(scan, "shard int, words binary")
+    return docs.select("text", "language").mapInArrow(scan, "shard int, n long, words binary")
 
 
 def _grow(hashed: np.ndarray, known: Known, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -98,17 +106,27 @@ def _nothing(keys: np.ndarray) -> np.ndarray:
     return np.zeros(len(keys), dtype=bool)
 
 
-def _count_shard(shard: DataFrame, known: Known, late: Known, with_words: bool, max_words: int) -> DataFrame:
-    """(phrase, head, size, n) per task: the phrases of ``shard`` that are being counted."""
-    def tally(found: list[tuple[np.ndarray, np.ndarray]], size: int) -> pa.RecordBatch:
-        keys, heads = (np.concatenate(c) for c in zip(*found))
+def _unpack(column: pa.ChunkedArray | pa.Array, kind: np.dtype) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(row.as_buffer(), kind) for row in column if row.is_valid)])
+
+
+def _count_shard(shard: DataFrame, known: Known, late: Known, with_words: bool, max_words: int, range_bits: int) -> DataFrame:
+    """(range, found) per task: the phrases of ``shard`` that are being counted, packed by ranges of their keys."""
+    limits = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
+
+    def tally(waiting: list[tuple[np.ndarray, np.ndarray]], size: int) -> pa.RecordBatch:
+        keys, heads = (np.concatenate(c) for c in zip(*waiting))
         order = np.argsort(keys)
         keys = keys[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-        n = np.diff(np.append(first, len(keys)))
+        found = np.zeros(len(first), _FOUND)
+        found["phrase"], found["head"], found["size"] = keys[first], heads[order[first]], size
+        found["n"] = np.diff(np.append(first, len(keys)))
+        bounds = np.append(np.searchsorted(keys[first], limits), len(first))
+        filled = np.flatnonzero(np.diff(bounds))
         return pa.RecordBatch.from_arrays(
-            [pa.array(keys[first].view(np.int64)), pa.array(heads[order[first]].view(np.int64)),
-             pa.array(np.full(len(n), size), pa.int32()), pa.array(n, pa.int64())], names=["phrase", "head", "size", "n"])
+            [pa.array(filled, pa.int32()), pa.array([found[bounds[i]:bounds[i + 1]].tobytes() for i in filled], pa.binary())],
+            names=["range", "found"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {size: [] for size in range(1, max_words + 1)}
@@ -128,62 +146,100 @@ def _count_shard(shard: DataFrame, known: Known, late: Known, with_words: bool,
             if found:
                 yield tally(found, size)
 
-    return shard.select("words").mapInArrow(scan, "phrase long, head long, size int, n long")
+    return shard.select("words").mapInArrow(scan, "range int, found binary")
+
+
+def _merge_counts(scan: int, shards: int, min_count: int, max_words: int) -> Callable[[pa.Table], pa.Table]:
+    """Adds what a scan found in its shard to the counts so far, for one range of keys."""
+    bit = np.uint32(1 << scan % shards)
+
+    def merge(table: pa.Table) -> pa.Table:
+        new = _unpack(table["found"], _FOUND)
+        new = new[np.argsort(new["phrase"])]
+        old = np.concatenate([_unpack(table[c], _COUNTED) for c in ("frequent", "open")])
+        old = old[np.argsort(old["phrase"])]
+        first = np.flatnonzero(np.append(True, new["phrase"][1:] != new["phrase"][:-1])[:len(new)])
+        n = np.add.reduceat(new["n"], first) if len(new) else new["n"]
+        new = new[first]
+        at = np.searchsorted(old["phrase"], new["phrase"])
+        met = at < len(old)
+        met[met] = old["phrase"][at[met]] == new["phrase"][met]
+        old["last"][at[met]] = scan
+        adds = met.copy()
+        adds[met] = old["seen"][at[met]] & bit == 0
+        old["n"][at[adds]] += n[adds]
+        old["seen"][at[adds]] |= bit
+        fresh = np.zeros(int((~met).sum()), _COUNTED)
+        for field in ("phrase", "head", "size"):
+            fresh[field] = new[field][~met]
+        fresh["n"], fresh["seen"], fresh["last"] = n[~met], bit, scan
+        counted = np.concatenate([old, fresh])
+        counted["since"][(counted["since"] == 0) & (counted["n"] >= min_count)] = scan + 1
+        frequent = counted["since"] > 0
+        # A phrase that no scan of the last cycle counted has met all shards.
+        open_ = ~frequent & (counted["last"] > scan - shards) & (counted["seen"] != (1 << shards) - 1)
+        parts = counted["since"][frequent & (counted["size"] < max_words)]
+        return pa.table({"range": table["range"][:1], "frequent": pa.array([counted[frequent].tobytes()], pa.binary()),
+                         "open": pa.array([counted[open_].tobytes()], pa.binary()), "n_parts": pa.array([len(parts)], pa.int64()),
+                         "newest": pa.array([parts.max(initial=0)], pa.int32())})
+
+    return merge
+
 
+def _ids(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("id").to_numpy().view(np.uint64)
 
-def _membership(keys: DataFrame, n: int) -> Callable[[int], Known]:
-    """Tests for keys of ``keys`` (id) in tasks; they find all of them and, rarely, another one."""
+
+def _membership(source: DataFrame, n: int, keys_of: Callable[[pa.RecordBatch], np.ndarray] = _ids) -> Callable[[int], Known]:
+    """Tests for the ``n`` keys in ``source``, to be used in tasks; they find all of them and, rarely, another one."""
     bits = min(max((32 * n).bit_length(), MIN_SKETCH_BITS), MAX_SKETCH_BITS)
 
     def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            yield np.repeat(batch.column("id").to_numpy().view(np.uint64), 2)
+            yield np.repeat(keys_of(batch), 2)
 
-    sketch = keys.sparkSession.sparkContext.broadcast(count_keys(keys, twice, bits))
+    sketch = source.sparkSession.sparkContext.broadcast(count_keys(source, twice, bits))
     return lambda tag: lambda found: maybe_repeated(sketch.value, found ^ np.uint64(tag))
 
 
 def frequent_phrases(hashed: DataFrame, min_count: int, max_words: int, shards: int, folder: str) -> DataFrame:
     """(id, head, size, n) of all phrases that occur ``min_count`` times, with their counts.
 
-    ``hashed`` (shard, words) holds the shards 0 to ``shards`` - 1. Of each phrase in sight, ``n`` is its
-    count in the shards flagged in ``seen``; ``last`` is the last scan that met it, and ``since`` the first one that
-    knows it as frequent.
+    ``hashed`` (shard, n, words) holds the shards 0 to ``shards`` - 1.
     """
     spark = hashed.sparkSession
-    state = spark.createDataFrame([], "phrase long, head long, size int, n long, seen int, last int, since int")
+    n_words = hashed.agg(F.sum("n")).first()[0] or 0
+    range_bits = max(MIN_RANGE_BITS, (n_words // RANGE_WORDS).bit_length())
+    columns = "range int, frequent binary, open binary, n_parts long, newest int"
+    state = spark.createDataFrame([], columns)
     known = late = _nothing
     for scan in count():
-        found = _count_shard(hashed.where(F.col("shard") == scan % shards), known, late, scan < shards, max_words)
-        bit = F.lit(1 << scan % shards)
-        none = F.lit(None).cast("int")
-        both = state.withColumn("more", F.lit(0).cast("long")).unionByName(found.select(
-            "phrase", "head", "size", F.lit(0).cast("long").alias("n"), F.lit(0).alias("seen"), F.lit(scan).alias("last"),
-            none.alias("since"), F.col("n").alias("more")))
-        merged = both.groupBy("phrase", "size").agg(
-            F.max("head").alias("head"), F.max("n").alias("n"), F.max("seen").alias("seen"), F.max("last").alias("last"), F.min("since").alias("since"),
-            F.sum("more").alias("more"))
-        is_new = (F.col("more") > 0) & (F.col("seen").bitwiseAND(bit) == 0)
-        merged = merged.withColumn("n", F.col("n") + F.when(is_new, F.col("more")).otherwise(0)).withColumn(
-            "seen", F.when(is_new, F.col("seen").bitwiseOR(bit)).otherwise(F.col("seen")))
-        reached = F.col("n") >= min_count
-        # A phrase that no scan of the last cycle counted has met all shards.
-        merged.where(reached | (F.col("last") > scan - shards) & (F.col("seen") < (1 << shards) - 1)).select(
-            "phrase", "head", "size", "n", "seen", "last", F.coalesce("since", F.when(reached, scan + 1)).cast("int").alias("since")
-        ).write.parquet(f"{folder}/{scan}")
+        found = _count_shard(hashed.where(F.col("shard") == scan % shards), known, late, scan < shards, max_words, range_bits)
+        both = state.select("range", "frequent", "open").unionByName(found, allowMissingColumns=True)
+        both.groupBy("range").applyInArrow(_merge_counts(scan, shards, min_count, max_words), columns).write.parquet(f"{folder}/{scan}")
         state = spark.read.parquet(f"{folder}/{scan}")
-        frequent = state.where("since is not null")
-        parts = frequent.where(F.col("size") < max_words)
-        n, newest = parts.agg(F.count("*"), F.max("since")).first()
+        n, newest = state.agg(F.sum("n_parts"), F.max("newest")).first()
         # Phrases are still being counted while a part of theirs was reached within the last cycle.
-        if scan + 1 >= shards and (newest is None or newest + shards <= scan + 1):
-            return frequent.select(F.col("phrase").alias("id"), "head", "size", "n")
+        if scan + 1 >= shards and (newest or 0) + shards <= scan + 1:
+            break
         if n:
-            is_late = F.col("since") > scan + 1 - shards
-            marks = F.array("phrase", F.when(is_late, F.col("phrase").bitwiseXOR(F.lit(LATE))))
-            tests = _membership(parts.select(F.explode(F.array_compact(marks)).alias("id")), 2 * n)
+            def parts(batch: pa.RecordBatch, late_from: int = scan + 2 - shards) -> np.ndarray:
+                own = _unpack(batch.column("frequent"), _COUNTED)
+                own = own[own["size"] < max_words]
+                return np.concatenate([own["phrase"], own["phrase"][own["since"] >= late_from] ^ np.uint64(LATE)])
+
+            tests = _membership(state.select("frequent"), 2 * n, parts)
             known, late = tests(0), tests(LATE)
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = _unpack(batch.column("frequent"), _COUNTED)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own["phrase"].view(np.int64)), pa.array(own["head"].view(np.int64)), pa.array(own["size"], pa.int32()),
+                 pa.array(own["n"])], names=["id", "head", "size", "n"])
+
+    return state.select("frequent").mapInArrow(rows, "id long, head long, size int, n long")
+
 
 def _name(texts: DataFrame, wanted: list[Known]) -> DataFrame:
     """(id, lang, text) of frequent words, from some of the places where they stand, and, without an id, the number of
@@ -309,7 +365,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("language", F.xxhash64("lang"))
     _hash_texts(texts, shards).write.partitionBy("shard").parquet(f"{folder}/hashed")
-    hashed = docs.sparkSession.read.schema("words binary, shard int").parquet(f"{folder}/hashed")
+    hashed = docs.sparkSession.read.schema("n long, words binary, shard int").parquet(f"{folder}/hashed")
     found = frequent_phrases(hashed, min_count, max_words, shards, f"{folder}/scans")
     counts = name_phrases(texts, found, max_words, f"{folder}/names")
     counts.write.parquet(f"{folder}/counts")
