@@ -96,7 +96,8 @@ class CachedEncoder:
     """Token ids of whole texts, from a byte-level BPE file, looking up each repeated word only once.
 
     A byte-level tokenizer never joins a word with white space after it, so a text can be encoded as
-    runs of white space with the word that follows. Known runs are found by a 64-bit hash.
+    runs of white space with the word that follows. Known runs are found by a 64-bit hash. Texts that hold
+    an added token, such as an end mark, are encoded whole, as the file says.
     """
 
     def __init__(self, path: str):
@@ -104,6 +105,8 @@ class CachedEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.whole = Tokenizer.from_file(path)
+        self.added = [token.content.encode() for token in self.whole.get_added_tokens_decoder().values()]
         if "ByteLevel" not in repr(self.tokenizer.pre_tokenizer) or self.tokenizer.normalizer is not None:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
         vocab = self.tokenizer.get_vocab(with_added_tokens=False)
@@ -142,6 +145,17 @@ class CachedEncoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice, and the bounds of each text in them."""
+        ids, bounds = self._encode_runs(texts)
+        raw = texts.data.tobytes()
+        if not any(token in raw for token in self.added):
+            return ids, bounds
+        own = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        for i, (a, b) in enumerate(zip(texts.bounds[:-1].tolist(), texts.bounds[1:].tolist())):
+            if any(raw.find(token, a, b) >= 0 for token in self.added):
+                own[i] = np.array(self.whole.encode(raw[a:b].decode(), add_special_tokens=False).ids, dtype=np.uint32)
+        return np.concatenate(own), np.cumsum([0, *map(len, own)])
+
+    def _encode_runs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         data, n = texts.data, len(texts.data)
         odd = self._unicode_spaces(data)
         starts = np.unique(np.concatenate([texts.bounds, texts.word_ends]))

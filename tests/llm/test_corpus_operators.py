@@ -10,13 +10,15 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from keelson.llm import shingle_join, suffix_dedup
+from keelson.llm.arrays import Texts
 from keelson.llm.exact_dedup import exact_duplicates
 from keelson.llm.mixing import mix_sources
-from keelson.llm.packing import pack_documents, pack_lengths
+from keelson.llm.packing import CachedEncoder, pack_documents, pack_lengths
 from keelson.llm.passage_dedup import remove_repeated_passages
 from keelson.llm.quality_model import score_quality
 from keelson.llm.quality_rules import apply_quality_rules, at_most
@@ -235,6 +237,16 @@ def test_packing_round_trip(docs, rows):
         assert at <= capacity
 
 
+def test_added_tokens_keep_their_ids():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["one two", "", "a <|endoftext|> b", "<|endoftext|>", None, "cut <|endof", "text|> here", "é  x<|endoftext|>\n"]
+    ids, bounds = CachedEncoder(path).encode(Texts(pa.array(texts, pa.string())))
+    plain = Tokenizer.from_file(path)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [
+        plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_pack_lengths_holds_every_item():
     rng = random.Random(1)
     for _ in range(100):
