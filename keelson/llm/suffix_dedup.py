@@ -4,14 +4,15 @@ Every byte that lies in a string of ``length`` bytes which also starts earlier,
 smaller id or further up in the same one, is removed.
 
 1. Selection. Each such string is known by the smallest hash of the short runs inside it. A count-min
-   sketch of these keys tells which strings may occur again; stretches of neighbouring strings with
-   one key are cut out of the texts. A task settles equal stretches among its own documents first.
+   sketch tells which strings may occur again: it counts that run together with the text on one side of
+   it, which also lies within the string. Stretches of neighbouring strings with one key are cut out of
+   the texts. A task settles equal stretches among its own documents first.
    A sample shows which keys too many strings have for one task. Strings with such a key are cut out one
    by one instead, and each is spread by the hash of all its bytes.
-2. Shards. Stretches are spread by their key, so equal strings meet. For each shard a suffix array is
-   built by Larsson-Sadakane refinement, and common prefixes by Kasai's method show which strings are
-   equal. More stretches than one shard may hold are split into several, and the strings of later
-   shards are looked up in the earlier ones by binary search.
+2. Shards. Stretches are spread by their key, so equal strings meet. For each shard the suffixes that begin
+   with a whole string are sorted by Larsson-Sadakane refinement, up to the length of a string; those that
+   are still equal then begin with equal strings. More stretches than one shard may hold are split into
+   several, and the strings of later shards are looked up in the earlier ones by binary search.
 """
 
 from __future__ import annotations
@@ -25,102 +26,93 @@ from pyspark.sql import functions as F
 
 from keelson.llm.arrays import Texts, mix, owners, range_hashes, slices
 from keelson.llm.passage_dedup import identified, sliding_min
-from keelson.llm.sketch import count_keys, maybe_repeated
+from keelson.llm.sketch import CELL_BITS, count_keys, maybe_repeated
 
 LENGTH = 100
 RUN = 20
 FLUSH_BYTES = 24 << 20
 SHARD_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
-LANES = 8192
 FREQUENT_STRINGS = 1 << 23
 SAMPLED_STRINGS = 1 << 13
 FREQUENT_BITS = 22
+BYTES_PER_CELL = 12
+MOST_CELL_BITS = 29
 
 
-def string_keys(texts: Texts, length: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where a whole string of one document starts, the key of each, and the hashes of all runs."""
-    bytes_ = texts.byte_values()
+def string_groups(texts: Texts, length: int, run: int) -> tuple[np.ndarray, ...]:
+    """Groups of neighbouring strings: first start, number of strings, place and hash of their smallest run, and core.
+
+    The core is the hash of that run with bytes before or after it that all strings of the group hold.
+    A run of a third of the string or more is a core by itself. Equal strings have equal runs and cores.
+    """
+    bytes_, side = texts.byte_values(), max(0, min((length - run) // 2, length - 3 * run))
     owner = owners(texts.bounds)
     starts = np.arange(max(0, len(bytes_) - length + 1))
     starts = starts[owner[starts] == owner[starts + length - 1]]
     if not len(starts):
-        return starts, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return starts, starts, starts, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     inner = np.arange(len(bytes_) - run + 1)
-    hashes = range_hashes(bytes_, inner, inner + run)
-    return starts, sliding_min(hashes, length - run + 1)[starts], hashes
+    hashes, low = range_hashes(bytes_, inner, inner + run), np.uint64((1 << 32) - 1)
+    # Of equal runs the first one counts, so that the choice depends on the string alone.
+    place = (sliding_min(hashes & ~low | inner.astype(np.uint64), length - run + 1)[starts] & low).astype(np.int64)
+    before = starts + side <= place
+    new = np.ones(len(starts), dtype=bool)
+    new[1:] = (place[1:] != place[:-1]) | (before[1:] != before[:-1])
+    first = np.flatnonzero(new)
+    place = place[first]
+    core = place - side * before[first]
+    return starts[first], np.diff(np.append(first, len(starts))), place, hashes[place], range_hashes(bytes_, core, core + run + side)
+
 
+def _each(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers first[i] .. first[i] + n[i] - 1 of all i."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
 
-def suffix_array(words: np.ndarray) -> np.ndarray:
-    """All suffixes in order; ``words`` has the 8 bytes at each position.
 
-    Each round sorts only the groups that are still equal, by the rank of what follows, and doubles
-    the number of bytes that the ranks stand for.
+def suffix_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of the suffixes at ``starts`` by their first ``length`` bytes; equal strings have equal ranks.
+
+    Each round sorts only the groups that are still equal, by the rank of what follows, and up to doubles
+    the number of bytes that the ranks stand for. Suffixes whose ranks no string needs any more are left out.
     """
-    n, order, known = len(words), np.argsort(words), 8
-    keys, rank = words[order], np.zeros(len(words) + 1, dtype=np.int64)
-    place = np.arange(n)
-    while True:
+    n, known = len(data), [min(8, length)]
+    while known[-1] < length:
+        known.append(min(2 * known[-1], length))
+    needed = [np.zeros(n, dtype=bool)]
+    needed[0][starts] = True
+    for less, more in zip(known[-2::-1], known[:0:-1]):
+        wider = needed[0].copy()
+        wider[more - less:] |= needed[0][:n - more + less]
+        needed.insert(0, wider)
+    # UTF-8 has no byte 255, so that 0 can mark the end of the text.
+    padded = np.concatenate([data + np.uint8(1), np.zeros(8, np.uint8)])
+    words = np.zeros(n, dtype=np.uint64)
+    for i in range(known[0]):
+        words = words << np.uint64(8) | padded[i:i + n]
+    order = np.flatnonzero(needed[0])
+    keys, rank, place = words[order], np.zeros(n + 1, dtype=np.int64), np.arange(len(order))
+    for i, need in enumerate(needed):
+        by_key = np.argsort(keys)
+        order, keys = order[by_key], keys[by_key]
         new = np.ones(len(keys), dtype=bool)
         new[1:] = keys[1:] != keys[:-1]
         first = np.flatnonzero(new)
-        rank[order[place]] = place[first][np.cumsum(new) - 1] + 1
-        unsorted = np.repeat(np.diff(np.append(first, len(keys))) > 1, np.diff(np.append(first, len(keys))))
-        place = place[unsorted]
-        if not len(place):
-            return order
-        suffixes = order[place]
-        keys = rank[suffixes] << 32 | rank[np.minimum(suffixes + known, n)]
-        by_key = np.argsort(keys)
-        order[place], keys, known = suffixes[by_key], keys[by_key], 2 * known
-
-
-def common_prefixes(words: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """Common prefix, up to ``most`` bytes, of each suffix in ``order`` with the one before it.
-
-    Kasai's rule, that the next suffix of the text shares at most one byte less, is followed in many
-    stretches of the text at once.
-    """
-    n = len(order)
-    before, common = np.full(n, n, dtype=np.int64), np.zeros(n, dtype=np.int64)
-    before[order[1:]] = order[:-1]
-    padded = np.concatenate([words, np.zeros(most + 9, np.uint64)])
-    width = -(-n // LANES)
-    starts = np.arange(0, n, width)
-    shared = np.zeros(len(starts), dtype=np.int64)
-    for step in range(width):
-        at = starts + step
-        lanes = np.flatnonzero(at < n)
-        shared = np.maximum(shared - 1, 0)
-        shared[lanes[before[at[lanes]] == n]] = 0
-        lanes = lanes[(before[at[lanes]] < n) & (shared[lanes] < most)]
-        while len(lanes):
-            differ = padded[at[lanes] + shared[lanes]] ^ padded[before[at[lanes]] + shared[lanes]]
-            equal = np.where(differ == 0, 8, 0) + sum((differ >> np.uint64(64 - 8 * k)) == 0 for k in range(1, 8)) * (differ != 0)
-            shared[lanes] = np.minimum(shared[lanes] + equal, most)
-            lanes = lanes[(equal == 8) & (shared[lanes] < most)]
-        real = at < n
-        common[at[real]] = np.minimum(shared[real], most)
-    return common[order]
+        sizes = np.diff(np.append(first, len(keys)))
+        rank[order] = np.repeat(place[first], sizes) + 1
+        if i + 1 < len(needed):
+            left = np.repeat(sizes > 1, sizes) & needed[i + 1][order]
+            order, place = order[left], place[left]
+            keys = rank[order] << 32 | rank[np.minimum(order + known[i + 1] - known[i], n)]
+    return rank[starts]
 
 
 def first_places(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """For each string start, the smallest start of an equal string in ``data``."""
-    # UTF-8 has no byte 255, so that 0 can mark the end of the text.
-    padded = np.concatenate([data + np.uint8(1), np.zeros(8, np.uint8)])
-    words = np.zeros(len(data), dtype=np.uint64)
-    for i in range(8):
-        words = words << np.uint64(8) | padded[i:i + len(data)]
-    order = suffix_array(words)
-    group = np.cumsum(common_prefixes(words, order, length) < length) - 1
-    is_start = np.zeros(len(data), dtype=bool)
-    is_start[starts] = True
-    place = np.where(is_start[order], order, len(data))
-    new = np.ones(len(group), dtype=bool)
-    new[1:] = group[1:] != group[:-1]
-    first = np.zeros(len(data), dtype=np.int64)
-    first[order] = np.minimum.reduceat(place, np.flatnonzero(new))[np.cumsum(new) - 1]
-    return first[starts]
+    """For each string start, in ascending order, the smallest start of an equal string in ``data``."""
+    ranks = suffix_ranks(data, starts, length)
+    first = np.zeros(len(data) + 1, dtype=np.int64)
+    first[ranks[::-1]] = starts[::-1]
+    return first[ranks]
 
 
 def repeated_starts(stretches: list[bytes], length: int, shard_bytes: int) -> list[np.ndarray]:
@@ -170,9 +162,10 @@ def frequent_keys(source: DataFrame, length: int, run: int) -> np.ndarray:
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = Texts(batch.column("text"))
-            starts, keys, _ = string_keys(texts, length, run)
+            begin, n, _, keys, _ = string_groups(texts, length, run)
+            starts = _each(begin, n)
             sums = range_hashes(texts.byte_values(), starts, starts + length)
-            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys, sums)], names=["key", "string"])
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (np.repeat(keys, n), sums)], names=["key", "string"])
 
     def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -191,15 +184,11 @@ def open_stretches(source: DataFrame, length: int, run: int) -> DataFrame:
     """
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in slices(batches, "text"):
-            starts, keys, hashes = string_keys(Texts(batch.column("text")), length, run)
-            if len(starts):
-                # Count the places of the smallest runs: equal strings have them at different places.
-                chosen = np.zeros(len(hashes) + length, dtype=np.uint64)
-                chosen[starts + length - run] = keys
-                largest = ~sliding_min(~chosen, length - run + 1)[:len(hashes)]
-                yield hashes[hashes == largest]
-
-    sketch = source.sparkSession.sparkContext.broadcast(count_keys(source, keys_of))
+            yield string_groups(Texts(batch.column("text")), length, run)[-1]
+
+    total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(MOST_CELL_BITS, max(CELL_BITS, (total // BYTES_PER_CELL).bit_length()))
+    sketch = source.sparkSession.sparkContext.broadcast(count_keys(source, keys_of, bits))
     frequent = source.sparkSession.sparkContext.broadcast(frequent_keys(source, length, run))
 
     def settle(parts: list[tuple]) -> pa.RecordBatch:
@@ -209,6 +198,8 @@ def open_stretches(source: DataFrame, length: int, run: int) -> DataFrame:
         keys, ids, at, sums, sizes, alone, twins = (x[order] for x in (keys, ids, at, sums, sizes, alone, twins))
         repeat, copy = np.zeros((2, len(order)), dtype=bool)
         repeat[1:] = (sums[1:] == sums[:-1]) & (sizes[1:] == sizes[:-1])
+        same = np.flatnonzero(repeat)
+        repeat[same] = [content[a] == content[b] for a, b in zip(order[same].tolist(), order[same - 1].tolist())]
         # A stretch that is there twice at one place comes from a repeated row and repeats nothing.
         copy[1:] = repeat[1:] & (ids[1:] == ids[:-1]) & (twins[1:] == twins[:-1]) & (at[1:] == at[:-1])
         n, known = sizes - length + 1, np.flatnonzero(repeat & ~copy)
@@ -232,20 +223,21 @@ def open_stretches(source: DataFrame, length: int, run: int) -> DataFrame:
         for batch in slices(batches, "text"):
             texts = Texts(batch.column("text"))
             ids, twins = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "twin"))
-            starts, keys, _ = string_keys(texts, length, run)
-            again = maybe_repeated(sketch.value, keys)
-            starts, keys = starts[again], keys[again]
-            if not len(starts):
-                continue
-            owner = owners(texts.bounds)[starts]
-            new = np.ones(len(starts), dtype=bool)
+            begin, n, place, keys, cores = string_groups(texts, length, run)
             alone = maybe_repeated(frequent.value, keys)
-            new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1]) | alone[1:]
-            first = np.flatnonzero(new)
-            begin, end = starts[first], starts[np.append(first[1:], len(starts)) - 1] + length
-            raw, sums, alone = texts.data.tobytes(), range_hashes(texts.byte_values(), begin, end), alone[first]
-            waiting.append((np.where(alone, sums, keys[first]), ids[owner[first]], begin - texts.bounds[owner[first]], sums,
-                            end - begin, [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], alone, twins[owner[first]]))
+            again = maybe_repeated(sketch.value, cores)
+            begin, n, place, keys, alone = (x[again] for x in (begin, n, place, keys, alone))
+            if not len(begin):
+                continue
+            # Both groups around one run make one stretch.
+            first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            begin, n, keys, alone = begin[first], np.add.reduceat(n, first), keys[first], alone[first]
+            parts = np.where(alone, n, 1)
+            n, keys, alone, begin = np.repeat(np.where(alone, 1, n), parts), np.repeat(keys, parts), np.repeat(alone, parts), _each(begin, parts)
+            end, owner = begin + n + length - 1, np.searchsorted(texts.bounds, begin, side="right") - 1
+            raw, sums = texts.data.tobytes(), range_hashes(texts.byte_values(), begin, end)
+            waiting.append((np.where(alone, sums, keys), ids[owner], begin - texts.bounds[owner], sums,
+                            end - begin, [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], alone, twins[owner]))
             size += int((end - begin).sum())
             if size >= FLUSH_BYTES:
                 yield settle(waiting)
@@ -258,7 +250,11 @@ def open_stretches(source: DataFrame, length: int, run: int) -> DataFrame:
 
 def repeated_strings(source: DataFrame, length: int, run: int) -> DataFrame:
     """Runs (id, twin, at, n) of string starts in ``source`` (id, twin, text) that occur earlier too."""
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
         ids, twins, at, n = (table.column(c).to_numpy() for c in ("id", "twin", "at", "n"))
         content, alone = table.column("stretch").to_pylist(), table.column("alone").to_pylist()
         order = np.lexsort((at, twins, ids))
@@ -273,11 +269,12 @@ def repeated_strings(source: DataFrame, length: int, run: int) -> DataFrame:
         for i, again in zip(distinct, repeated_starts([content[i] for i in distinct], length, SHARD_BYTES)):
             found += [(ids[i], twins[i], at[i] + a, m) for a, m in zip(*_runs(again))]
         columns = np.array(found, dtype=np.int64).reshape(-1, 4).T
-        return pa.table(dict(zip(("id", "twin", "at", "n"), columns)))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "twin", "at", "n"])
 
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bucket = F.pmod(F.col("key"), F.lit(-(-total // BUCKET_BYTES) or 1))
-    return open_stretches(source, length, run).groupBy(bucket.alias("bucket")).applyInArrow(compare, "id long, twin long, at long, n long")
+    # A number of partitions that grows with the texts keeps each of them small.
+    stretches = open_stretches(source, length, run).repartition(-(-total // BUCKET_BYTES) or 1, "key")
+    return stretches.mapInArrow(compare, "id long, twin long, at long, n long")
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

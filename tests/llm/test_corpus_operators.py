@@ -140,6 +140,29 @@ def test_repeated_strings(docs, rows, monkeypatch, frequent_strings):
         assert bytes(got[i]["kept"]) == bytes(b for k, b in enumerate(data) if k not in gone)
 
 
+def test_long_repeated_strings(spark):
+    """Strings of the usual length, repeated with edits around them; the letters are made up for the test."""
+    rng, seen = random.Random(3), set()
+    parts = ["".join(rng.choice("ab c") for _ in range(rng.randint(60, 260))) for _ in range(12)] + ["a" * 150, "ab" * 90, "é" * 70]
+    texts = [(i, "".join(rng.choice(parts)[rng.randrange(30):] for _ in range(4))) for i in range(80)]
+    got = by_id(remove_repeated_strings(spark.createDataFrame(texts, "doc_id long, text string").repartition(5)))
+    for i, text in texts:
+        data, gone = text.encode(), set()
+        for k in range(len(data) - 99):
+            if data[k:k + 100] in seen:
+                gone |= set(range(k, k + 100))
+            seen.add(data[k:k + 100])
+        assert bytes(got[i]["kept"]) == bytes(b for k, b in enumerate(data) if k not in gone)
+
+
+def test_short_shared_phrases_are_not_compared(spark):
+    """Texts that share a phrase much shorter than a string can't repeat one another, and stay out of the comparison."""
+    texts = [(i, hashlib.sha512(b"a%d" % i).hexdigest() + "the phrase of all texts" + hashlib.sha512(b"b%d" % i).hexdigest())
+             for i in range(500)]
+    docs = spark.createDataFrame(texts, "id long, text string").withColumn("twin", F.lit(0).cast("long"))
+    assert suffix_dedup.open_stretches(docs, 100, 20).count() == 0
+
+
 def test_frequent_phrase_is_spread(spark, monkeypatch):
     """A phrase that all texts have, each with its own surroundings, doesn't bring them into one group."""
     monkeypatch.setattr(suffix_dedup, "FREQUENT_STRINGS", 1000)
