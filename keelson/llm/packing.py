@@ -120,7 +120,8 @@ class CachedEncoder:
         self.pool, self.used = np.zeros(1 << 16, dtype=np.uint32), 0
 
     def _encode(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=np.uint32)
+        # The fast call leaves out the places of tokens in the text.
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
     def _learn(self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, leading: np.ndarray) -> None:
         """Add runs; those that begin with white space are encoded together, the others alone."""
@@ -158,15 +159,17 @@ class CachedEncoder:
     def _encode_runs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         data, n = texts.data, len(texts.data)
         odd = self._unicode_spaces(data)
-        starts = np.unique(np.concatenate([texts.bounds, texts.word_ends]))
-        starts = starts[starts < n]
+        cut = np.zeros(n + 1, dtype=bool)
+        cut[texts.word_ends] = True
         # A Unicode space before an ASCII one belongs to the same white space: don't cut between them.
-        starts = starts[~odd[starts] | np.isin(starts, texts.bounds)]
+        cut &= ~odd
+        cut[texts.bounds] = True
+        starts = np.flatnonzero(cut[:n])
         ends = np.append(starts[1:], n)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         keys = range_hashes(texts.byte_values(), starts, ends)
-        distinct, first = np.unique(keys, return_index=True)
+        distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
         if len(self.keys) + len(distinct) > CACHE_WORDS:
             self._clear()
         new = first[self._missing(distinct)]
@@ -175,7 +178,7 @@ class CachedEncoder:
             # After white space at the end of a text another run would change it: encode that alone.
             leading &= ~np.isin(data[ends[new] - 1], np.frombuffer(b" \t\n\v\f\r", np.uint8)) & ~odd[ends[new]]
             self._learn(data, keys[new], starts[new], ends[new], leading)
-        found = np.searchsorted(self.keys, keys)
+        found = np.searchsorted(self.keys, distinct)[which]
         sizes = self.size[found]
         until = np.cumsum(sizes)
         ids = self.pool[np.repeat(self.at[found] - until + sizes, sizes) + np.arange(until[-1])]
