@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,18 +55,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     A column is unique and filled when ``distinct_count`` equals ``row_count``. Nulls aren't counted as values;
     lists are equal when they hold equal elements in the same order. Columns of maps can't be compared and fail.
-    All columns are profiled in one pass, and repeats are dropped before the shuffle.
+    Each column is read and grouped by itself, so that a task holds different values of one column only.
     """
-    columns = [F.col(f"`{name}`") for name in df.columns]
-    counts = df.agg(F.count(F.lit(1)).alias("row_count"),
-                    F.array(*[F.count(c) for c in columns]).alias("filled"),
-                    F.array(*[F.count_distinct(c) for c in columns]).alias("different"))
-    facts = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"))
-             for i, f in enumerate(df.schema.fields)]
-    return counts.select("row_count", "filled", "different", F.inline(F.array(*facts))).select(
-        "position", "column_name", "data_type", "row_count",
-        (F.col("row_count") - F.col("filled")[F.col("position")]).alias("null_count"),
-        F.col("different")[F.col("position")].alias("distinct_count"))
+    profiles = []
+    for i, f in enumerate(df.schema.fields):
+        values = df.select(F.col(f"`{f.name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        profiles.append(values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        ).select(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                 "row_count", "null_count", "distinct_count"))
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def catalog_stats_report(catalog: DataFrame, as_of: dt.date | str, stale_days: int = 30) -> DataFrame:

@@ -118,3 +118,12 @@ def test_outdated_since_the_first_other_image(spark):
     assert sorted(got) == [("never", "z", "d", at(0), 4), ("old", "a", "d", at(3), 3)]
     none_at_last = spark.createDataFrame(docs + [(100, at(100), body(None))], schema)
     assert I.image_outdated_since(instances, none_at_last).count() == 0
+
+
+def test_columns_are_profiled_one_by_one(spark):
+    """No row is repeated for each column, which would fill a task with the values of all of them."""
+    df = spark.createDataFrame([(1, "a", [1, None]), (1, None, [1, None]), (2, "", None)], "n int, `s.t` string, value array<int>")
+    got = profile_columns(df)
+    assert "Expand" not in got._jdf.queryExecution().toString()
+    assert sorted(map(tuple, got.collect())) == [
+        (0, "n", "int", 3, 0, 2), (1, "s.t", "string", 3, 1, 2), (2, "value", "array<int>", 3, 1, 1)]
