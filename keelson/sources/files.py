@@ -8,10 +8,16 @@ values and writes timestamps to the microsecond with their UTC offset.
 
 from __future__ import annotations
 
+import os
+import shutil
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.sources.csv_text import append_files, csv_records, mounted_path
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -30,8 +36,9 @@ CSV_OPTIONS = {
 # to the null marker into null, so the marker must differ from the empty
 # string: a NUL character, which the writer never produces for an empty field.
 CSV_READ_NULL_MARKER = "\u0000"
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": "",
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n", "mode": "FAILFAST", "emptyValue": "",
                     "nullValue": CSV_READ_NULL_MARKER}
+ROWS_PER_PART = 1_000_000
 
 
 def parquet_write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -75,9 +82,12 @@ def csv_export(df: DataFrame, path: str, num_files: int = 1) -> None:
     ``repartition`` (not ``coalesce``) sets the file count, so the work that
     produces ``df`` keeps its own parallelism and only the write is narrowed.
     Spark writes no file for a partition without rows; headed files without rows make up for these.
+    A single file on a mounted file system is written by many tasks; other stores allow one task per file.
     """
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
+    if num_files == 1 and mounted_path(df.sparkSession, path):
+        return _write_one_file(df, path, "csv", CSV_OPTIONS)
     df.repartition(num_files).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     written = len(df.sparkSession.read.text(path).inputFiles())
     no_rows = df.sparkSession.createDataFrame([], df.schema).coalesce(1)
@@ -85,9 +95,31 @@ def csv_export(df: DataFrame, path: str, num_files: int = 1) -> None:
         no_rows.write.mode("append").options(**CSV_OPTIONS).csv(path)
 
 
+def _write_one_file(df: DataFrame, path: str, source: str, options: dict[str, str]) -> None:
+    """Replace folder ``path`` on a mount with one file of the rows of ``df`` in their order.
+
+    Tasks write parts beside ``path``, then a task per part copies it to its place in the file.
+    """
+    spark = df.sparkSession
+    parts = f"{path.rstrip('/')}-parts-{uuid.uuid4().hex}"
+    df.write.format(source).options(**{**options, "header": "false", "maxRecordsPerFile": ROWS_PER_PART}).save(parts)
+    no_rows = spark.createDataFrame([], df.schema).coalesce(1)
+    no_rows.write.format(source).mode("overwrite").options(**options).save(path)
+    folder, parts = mounted_path(spark, path), mounted_path(spark, parts)
+    name = next(f for f in os.listdir(folder) if f.startswith("part-"))
+    # The file grows under a hidden name, so that readers see it whole; the checksum of its header alone is void.
+    os.rename(f"{folder}/{name}", f"{folder}/_{name}")
+    if os.path.exists(f"{folder}/.{name}.crc"):
+        os.remove(f"{folder}/.{name}.crc")
+    append_files(spark, parts, f"{folder}/_{name}")
+    os.rename(f"{folder}/_{name}", f"{folder}/{name}")
+    shutil.rmtree(parts)
+
+
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`csv_export` with the source schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read a folder written by :func:`csv_export` with the source schema; large files are read in splits."""
+    columns = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+    return csv_records(spark, path).select(F.from_csv("text", columns.toDDL(), CSV_READ_OPTIONS).alias("row")).select("row.*")
 
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
@@ -166,6 +198,8 @@ def spool_lines(df: DataFrame, line: Column, order_by: list[Column], linesize: i
 def spool_write(lines: DataFrame, path: str) -> None:
     """Write the result of :func:`spool_lines` as one text file in its order, replacing folder ``path``."""
     order = [F.col(c) for c in lines.columns if c != "line"]
+    if mounted_path(lines.sparkSession, path):
+        return _write_one_file(lines.orderBy(*order, "line").select("line"), path, "text", {})
     lines.repartition(1).sortWithinPartitions(*order, "line").select("line").write.mode("overwrite").text(path)
 
 

@@ -44,6 +44,27 @@ def test_csv_round_trip_is_exact(spark, scratch_dir):
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
 
 
+def test_one_csv_file_is_written_and_read_by_many_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(FS, "ROWS_PER_PART", 3)
+    long_text = '"first"\n' + "\n".join(f'line {i}, "quoted"\r' for i in range(40)) + "\n\n"
+    rows = [*awkward_rows(), (10, long_text, None), (11, '"\n"', None), (12, "\n", None)] * 2
+    df = spark.createDataFrame(rows, AWKWARD).withColumnRenamed("s", "text\nof the row").repartition(3)
+    path = os.path.join(scratch_dir, "a b")
+    FS.csv_export(df, path)
+    assert os.listdir(scratch_dir) == ["a b"] and len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for split_bytes in ("20", "150"):
+            spark.conf.set("spark.sql.files.openCostInBytes", "0")
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+            back = FS.csv_read(spark, path, df.schema)
+            assert back.rdd.getNumPartitions() > 10
+            assert norm_rows(back.collect()) == norm_rows(rows)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_parquet_write_refuses_existing_path(spark, scratch_dir):
     df = spark.createDataFrame(awkward_rows(), AWKWARD)
     path = os.path.join(scratch_dir, "landed")
@@ -78,6 +99,17 @@ def test_spool_trims_orders_and_wraps(spark, scratch_dir):
     assert FS.spool_lines(wide, F.col("v"), [F.col("k")]).first().line == "\n".join(["é" * 1000, "é" * 1000, "z" * 1000, "z"])
 
 
+def test_spooled_lines_keep_their_order_when_many_tasks_write(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(FS, "ROWS_PER_PART", 7)
+    df = spark.range(200).select(F.format_string("%03d", "id").alias("k")).repartition(5)
+    path = os.path.join(scratch_dir, "spool")
+    FS.spool_write(FS.spool_lines(df, F.col("k"), [F.col("k")]), path)
+    names = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(names) == 1
+    with open(os.path.join(path, names[0])) as fh:
+        assert fh.read() == "".join(f"{i:03d}\n" for i in range(200))
+
+
 def test_query_result_is_landed_reported_and_exported(spark, scratch_dir):
     df = spark.createDataFrame(awkward_rows(), AWKWARD)
     landing, csv = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "csv")
